@@ -92,3 +92,58 @@ def stage_arrivals(
     else:
         rows = assign_row_ids(rows, ARRIVAL_COLUMNS, ID_COLUMN)
     return decode_arrivals(rows, lookups)
+
+
+# Reference SQL (DuckDB, over the raw tables registered as views under their
+# names) for the staging arrivals without ids; the reports' reference SQL
+# builds on it. DuckDB rounds when it casts a double to an integer, so values
+# are truncated first.
+TYPED_ARRIVALS_SQL = """
+SELECT
+  TRY_CAST(trunc(i94yr) AS INTEGER) AS year,
+  TRY_CAST(trunc(i94mon) AS INTEGER) AS month,
+  TRY_CAST(trunc(i94res) AS INTEGER) AS resident_country_code,
+  arrdate AS arrival_date,
+  i94addr AS address,
+  depdate AS departure_date,
+  TRY_CAST(trunc(i94bir) AS INTEGER) AS age,
+  TRY_CAST(trunc(i94visa) AS INTEGER) AS visa_code,
+  TRY_CAST(trunc(biryear) AS INTEGER) AS birth_year,
+  gender,
+  airline,
+  TRY_CAST(trunc(i94mode) AS INTEGER) AS mode
+FROM arrival_records
+"""
+
+FILLED_ARRIVALS_SQL = f"""
+SELECT year, month, resident_country_code, arrival_date,
+  coalesce(address, 'not provided') AS address, departure_date, age, visa_code, birth_year,
+  coalesce(gender, 'not provided') AS gender, coalesce(airline, 'not provided') AS airline, mode
+FROM ({TYPED_ARRIVALS_SQL}) typed
+"""
+
+DISTINCT_ARRIVALS_SQL = f"SELECT DISTINCT * FROM ({FILLED_ARRIVALS_SQL}) filled"
+
+STAGED_ARRIVALS_SQL = f"""
+SELECT r.year, r.month, r.resident_country_code,
+  CASE WHEN r.arrival_date BETWEEN -100000 AND 100000
+       THEN DATE '1960-01-01' + TRY_CAST(floor(r.arrival_date) AS INTEGER) END AS arrival_date,
+  r.address,
+  CASE WHEN r.departure_date BETWEEN -100000 AND 100000
+       THEN DATE '1960-01-01' + TRY_CAST(floor(r.departure_date) AS INTEGER) END AS departure_date,
+  r.age, r.visa_code, r.birth_year, r.gender, r.airline,
+  coalesce(CAST(r.mode AS VARCHAR), '4') AS mode,
+  CASE WHEN r.resident_country_code IS NULL THEN 'not provided'
+       ELSE coalesce(rtrim(c.label), 'invalid code ' || CAST(r.resident_country_code AS VARCHAR)) END
+    AS resident_country,
+  CASE WHEN r.visa_code IS NULL THEN 'not provided' ELSE rtrim(v.label) END AS visa_type,
+  CASE WHEN r.address = 'not provided' THEN 'not provided'
+       ELSE coalesce(rtrim(s.label), 'invalid code ' || r.address) END AS state_address,
+  CASE WHEN coalesce(CAST(r.mode AS VARCHAR), '4') = '4' THEN 'not provided'
+       ELSE coalesce(rtrim(m.label), 'invalid code ' || CAST(r.mode AS VARCHAR)) END AS transport_mode
+FROM ({DISTINCT_ARRIVALS_SQL}) r
+LEFT JOIN country_codes c ON lower(c.code) = CAST(r.resident_country_code AS VARCHAR)
+LEFT JOIN visa_codes v ON lower(v.code) = CAST(r.visa_code AS VARCHAR)
+LEFT JOIN state_codes s ON lower(s.code) = lower(r.address)
+LEFT JOIN mode_codes m ON lower(m.code) = CAST(r.mode AS VARCHAR)
+"""

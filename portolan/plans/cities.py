@@ -28,3 +28,26 @@ def stage_cities(raw: DataFrame, check_ids: bool = True) -> DataFrame:
     if check_ids:
         return with_unique_row_ids(rows, CITY_COLUMNS, ID_COLUMN)
     return assign_row_ids(rows, CITY_COLUMNS, ID_COLUMN)
+
+
+# Reference SQL (DuckDB, over the raw extract registered as a view under its
+# name) for the typed city columns and for staging cities without ids.
+TYPED_CITIES_SQL = """
+SELECT city, state, CAST(median_age AS FLOAT) AS median_age,
+  CAST(male_population AS BIGINT) AS male_population,
+  CAST(female_population AS BIGINT) AS female_population,
+  CAST(total_population AS BIGINT) AS total_population,
+  CAST(number_of_veterans AS BIGINT) AS num_of_veterans,
+  CAST(foreign_born AS BIGINT) AS no_of_immigrants,
+  CAST(average_household_size AS FLOAT) AS avg_household_size,
+  state_code, race
+FROM city_demographics
+"""
+
+STAGED_CITIES_SQL = f"""
+SELECT DISTINCT coalesce(city, 'not provided') AS city, coalesce(state, 'not provided') AS state,
+  median_age, male_population, female_population, total_population, num_of_veterans,
+  no_of_immigrants, avg_household_size,
+  coalesce(state_code, 'not provided') AS state_code, coalesce(race, 'not provided') AS race
+FROM ({TYPED_CITIES_SQL}) typed
+"""

@@ -131,3 +131,78 @@ def load_arrivals_month_slice(spark: SparkSession, data_dir: str, year: int = 20
                        & (F.col("i94mon") >= month) & (F.col("i94mon") < month + 1))
     return A.stage_arrivals(wanted, lookups_for(spark, data_dir), check_ids=True)
 
+
+
+# Reference SQL (DuckDB, over the raw tables registered as views under their names).
+_MODE_TEXT = "coalesce(CAST(TRY_CAST(trunc(i94mode) AS INTEGER) AS VARCHAR), '4')"
+
+
+def _day_text(col: str) -> str:
+    return (
+        f"coalesce(strftime(CASE WHEN {col} BETWEEN -100000 AND 100000 THEN "
+        f"DATE '1960-01-01' + TRY_CAST(floor({col}) AS INTEGER) END, '%Y-%m-%d'), 'not provided')"
+    )
+
+
+SCAN_ARRIVAL_FILES_SQL = "SELECT * FROM arrival_records"
+
+RENAME_RAW_COLUMNS_SQL = """
+SELECT cicid, i94yr AS year, i94mon AS month, i94cit, i94res AS resident_country_code, i94port,
+  arrdate AS arrival_date, i94mode AS mode, i94addr AS address, depdate AS departure_date,
+  i94bir AS age, i94visa AS visa_code, dtadfile, visapost, entdepa, entdepd, matflag,
+  biryear AS birth_year, dtaddto, gender, airline, admnum, fltno, visatype
+FROM arrival_records
+"""
+
+CAST_ARRIVAL_COLUMNS_SQL = A.TYPED_ARRIVALS_SQL
+CAST_CITY_COLUMNS_SQL = C.TYPED_CITIES_SQL
+FILL_MISSING_TEXT_SQL = A.FILLED_ARRIVALS_SQL
+DISTINCT_ARRIVAL_ROWS_SQL = A.DISTINCT_ARRIVALS_SQL
+
+DEFAULT_MODE_CODE_SQL = f"SELECT DISTINCT i94mode, {_MODE_TEXT} AS mode FROM arrival_records"
+
+DECODE_TRANSPORT_MODE_SQL = f"""
+WITH m AS (SELECT DISTINCT {_MODE_TEXT} AS mode FROM arrival_records)
+SELECT m.mode, CASE WHEN m.mode = '4' THEN 'not provided'
+                    ELSE coalesce(rtrim(d.label), 'invalid code ' || m.mode) END AS transport_mode
+FROM m LEFT JOIN mode_codes d ON lower(d.code) = m.mode
+"""
+
+DECODE_RESIDENT_COUNTRY_SQL = """
+WITH c AS (SELECT DISTINCT TRY_CAST(trunc(i94res) AS INTEGER) AS resident_country_code FROM arrival_records)
+SELECT c.resident_country_code,
+  CASE WHEN c.resident_country_code IS NULL THEN 'not provided'
+       ELSE coalesce(rtrim(d.label), 'invalid code ' || CAST(c.resident_country_code AS VARCHAR)) END
+    AS resident_country
+FROM c LEFT JOIN country_codes d ON lower(d.code) = CAST(c.resident_country_code AS VARCHAR)
+"""
+
+DECODE_VISA_TYPE_SQL = """
+WITH c AS (SELECT DISTINCT TRY_CAST(trunc(i94visa) AS INTEGER) AS visa_code FROM arrival_records)
+SELECT c.visa_code, CASE WHEN c.visa_code IS NULL THEN 'not provided' ELSE rtrim(d.label) END AS visa_type
+FROM c LEFT JOIN visa_codes d ON lower(d.code) = CAST(c.visa_code AS VARCHAR)
+"""
+
+DECODE_STATE_ADDRESS_SQL = """
+WITH a AS (SELECT DISTINCT coalesce(i94addr, 'not provided') AS address FROM arrival_records)
+SELECT a.address, CASE WHEN a.address = 'not provided' THEN 'not provided'
+                       ELSE coalesce(rtrim(d.label), 'invalid code ' || a.address) END AS state_address
+FROM a LEFT JOIN state_codes d ON lower(d.code) = lower(a.address)
+"""
+
+DECODE_DAY_OFFSETS_SQL = f"SELECT DISTINCT arrdate, {_day_text('arrdate')} AS arrival_text FROM arrival_records"
+
+PARSE_DATES_LENIENT_SQL = f"""
+SELECT departure_text, TRY_CAST(departure_text AS DATE) AS departure_date
+FROM (SELECT DISTINCT {_day_text('depdate')} AS departure_text FROM arrival_records)
+"""
+
+VALIDATE_CODE_DICTIONARIES_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{name}' AS dictionary, count(*) AS entries,
+  count(*) - count(DISTINCT lower(code)) AS repeated_keys,
+  count(*) FILTER (WHERE code IS NULL OR label IS NULL OR code = '' OR label = '') AS missing,
+  count(*) - count(DISTINCT lower(code)) = 0
+    AND count(*) FILTER (WHERE code IS NULL OR label IS NULL OR code = '' OR label = '') = 0 AS passed
+FROM {name}"""
+    for name in ("visa_codes", "mode_codes", "state_codes", "country_codes")
+)

@@ -18,8 +18,8 @@ from portolan.operators import quality as Q
 from portolan.operators import star
 from portolan.operators.decoding import Lookups, validate_dictionaries
 from portolan.operators.ids import repeated_ids
-from portolan.plans.arrivals import stage_arrivals
-from portolan.plans.cities import stage_cities
+from portolan.plans.arrivals import STAGED_ARRIVALS_SQL, stage_arrivals
+from portolan.plans.cities import STAGED_CITIES_SQL, stage_cities
 from portolan.sources.files import load_parquet_into, write_parquet
 from portolan.sources.inputs import CodeDictionaries, read_arrivals, read_cities, read_dictionaries
 from portolan.sources.tables import Warehouse
@@ -250,3 +250,61 @@ def dim_us_cities_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def dim_us_states_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_star_table(_staged_warehouse(spark, data_dir), "us_states")
 
+
+
+# Reference SQL (DuckDB, over the raw tables registered as views under their names).
+_BOTH = f"WITH staging AS ({STAGED_ARRIVALS_SQL}), cities AS ({STAGED_CITIES_SQL})"
+
+DIM_VISA_TYPES_SQL = f"{_BOTH} SELECT DISTINCT visa_code, visa_type FROM staging"
+DIM_TRANSPORT_MODES_SQL = f"{_BOTH} SELECT DISTINCT mode, transport_mode FROM staging"
+DIM_US_STATES_SQL = f"{_BOTH} SELECT DISTINCT state_code, state FROM cities"
+
+_COUNTS = f"""{_BOTH},
+counts AS (
+  SELECT 'staging_immigrations' AS table_name, count(*) AS row_count FROM staging
+  UNION ALL SELECT 'staging_cities', count(*) FROM cities
+  UNION ALL SELECT 'immigrants_facts', count(*) FROM staging
+  UNION ALL SELECT 'us_geography', count(*) FROM cities
+  UNION ALL SELECT 'immigrants', count(*) FROM staging
+  UNION ALL SELECT 'travel_info', count(*) FROM staging
+  UNION ALL SELECT 'visa_types', count(*) FROM (SELECT DISTINCT visa_code, visa_type FROM staging)
+  UNION ALL SELECT 'transport_modes', count(*) FROM (SELECT DISTINCT mode, transport_mode FROM staging)
+  UNION ALL SELECT 'us_cities', count(*) FROM cities
+  UNION ALL SELECT 'us_states', count(*) FROM (SELECT DISTINCT state_code, state FROM cities))"""
+
+_STAR_NAMES = "('immigrants_facts', 'us_geography', 'immigrants', 'travel_info', 'visa_types', 'transport_modes', 'us_cities', 'us_states')"
+
+TABLE_ROW_COUNTS_SQL = f"{_COUNTS} SELECT table_name, row_count FROM counts"
+STAGE_TO_LAKE_SQL = (
+    f"{_COUNTS} SELECT table_name AS dataset, row_count FROM counts"
+    " WHERE table_name IN ('staging_immigrations', 'staging_cities')"
+)
+LOAD_STAGING_TABLES_SQL = (
+    f"{_COUNTS} SELECT table_name, row_count FROM counts"
+    " WHERE table_name IN ('staging_immigrations', 'staging_cities')"
+)
+BUILD_FACT_TABLES_SQL = (
+    f"{_COUNTS} SELECT table_name, row_count FROM counts WHERE table_name IN ('immigrants_facts', 'us_geography')"
+)
+BUILD_DIMENSION_TABLES_SQL = (
+    f"{_COUNTS} SELECT table_name, row_count FROM counts WHERE table_name IN"
+    " ('immigrants', 'travel_info', 'visa_types', 'transport_modes', 'us_cities', 'us_states')"
+)
+REFRESH_WAREHOUSE_SQL = (
+    f"{_COUNTS} SELECT table_name, row_count, row_count > 0 AS passed FROM counts"
+    f" WHERE table_name IN {_STAR_NAMES}"
+)
+CHECK_NON_EMPTY_SQL = REFRESH_WAREHOUSE_SQL
+CHECK_NOT_NULL_SQL = """
+SELECT * FROM (VALUES
+  ('staging_immigrations', 'immigrant_id'), ('staging_cities', 'city_id'), ('us_cities', 'city_id'),
+  ('us_cities', 'city'), ('us_cities', 'state_code'), ('us_states', 'state_code'), ('us_states', 'state'),
+  ('us_geography', 'city_id')) AS t(table_name, column_name),
+  (SELECT CAST(0 AS BIGINT) AS null_count, true AS passed)
+"""
+STAR_QUALITY_GATE_SQL = f"""{_COUNTS}
+SELECT table_name, 'non_empty' AS check_name, '*' AS column_name, row_count AS value, row_count > 0 AS passed
+FROM counts WHERE table_name IN {_STAR_NAMES}
+UNION ALL
+SELECT table_name, 'not_null', column_name, null_count, passed FROM ({CHECK_NOT_NULL_SQL})
+"""

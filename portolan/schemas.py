@@ -137,6 +137,17 @@ CITY_COLUMNS = [name for name, _ in CITY_WORKING_TYPES]
 CITY_TEXT_COLUMNS = ["city", "state", "state_code", "race"]
 
 
+_TYPES = {
+    "int": T.IntegerType,
+    "bigint": T.LongType,
+    "float": T.FloatType,
+    "double": T.DoubleType,
+    "string": T.StringType,
+    "date": T.DateType,
+    "boolean": T.BooleanType,
+}
+
+
 @dataclass(frozen=True)
 class Column:
     name: str
@@ -164,7 +175,7 @@ class TableLayout:
         return ", ".join(parts)
 
     def struct(self) -> T.StructType:
-        return T.StructType.fromDDL(", ".join(f"`{c.name}` {c.type}" for c in self.columns))
+        return T.StructType([T.StructField(c.name, _TYPES[c.type]()) for c in self.columns])
 
 
 def _layout(name: str, spec: str, required: tuple[str, ...] = ()) -> TableLayout:
