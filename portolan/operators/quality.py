@@ -80,6 +80,13 @@ def check_not_null(report_rows: Sequence) -> None:
         raise QualityCheckError("required columns hold nulls: " + ", ".join(bad))
 
 
+def _describe(row) -> str:
+    d = row.asDict()
+    where = ".".join(str(d[k]) for k in ("table_name", "column_name") if d.get(k) not in (None, "*"))
+    rest = ", ".join(f"{k}={v}" for k, v in d.items() if k not in ("table_name", "column_name", "passed"))
+    return f"{where} ({rest})" if where else rest
+
+
 def gate(report: DataFrame, passed: str = "passed") -> DataFrame:
     """Collect a small report, raise if any row failed, and return it as a DataFrame.
 
@@ -89,7 +96,7 @@ def gate(report: DataFrame, passed: str = "passed") -> DataFrame:
     rows = report.collect()
     failed = [r for r in rows if not r[passed]]
     if failed:
-        raise QualityCheckError("quality checks failed: " + "; ".join(str(r.asDict()) for r in failed))
+        raise QualityCheckError("quality checks failed: " + "; ".join(_describe(r) for r in failed))
     return report.sparkSession.createDataFrame(rows, report.schema)
 
 
