@@ -30,25 +30,23 @@ class UnknownCodeError(ValueError):
 
 
 def dictionary_report(dicts: CodeDictionaries) -> DataFrame:
-    """One row per dictionary: entries, repeated_keys, missing and passed."""
-    parts = []
+    """One row per dictionary: entries, repeated_keys, missing and passed.
+
+    The four dictionaries are tagged and unioned, then checked by a single
+    grouped aggregate.
+    """
+    tagged = None
     for name, frame in dicts.named().items():
-        code, label = F.col("code"), F.col("label")
-        missing = code.isNull() | label.isNull() | (code == "") | (label == "")
-        parts.append(
-            frame.agg(
-                F.lit(name).alias("dictionary"),
-                F.count(F.lit(1)).alias("entries"),
-                (F.count(F.lit(1)) - F.count_distinct(F.lower(code))).alias("repeated_keys"),
-                F.count_if(missing).alias("missing"),
-            )
-        )
-    report = parts[0]
-    for p in parts[1:]:
-        report = report.unionByName(p)
-    return report.withColumn(
-        "passed", (F.col("repeated_keys") == 0) & (F.col("missing") == 0)
+        part = frame.select(F.lit(name).alias("dictionary"), "code", "label")
+        tagged = part if tagged is None else tagged.unionByName(part)
+    code, label = F.col("code"), F.col("label")
+    missing = code.isNull() | label.isNull() | (code == "") | (label == "")
+    report = tagged.groupBy("dictionary").agg(
+        F.count(F.lit(1)).alias("entries"),
+        (F.count(F.lit(1)) - F.count_distinct(F.lower(code))).alias("repeated_keys"),
+        F.count_if(missing).alias("missing"),
     )
+    return report.withColumn("passed", (F.col("repeated_keys") == 0) & (F.col("missing") == 0))
 
 
 @dataclass
@@ -60,8 +58,14 @@ class Lookup:
     entries: int
 
     def join_side(self) -> DataFrame:
-        side = self.frame.select(
-            F.lower(F.col("code")).alias("code"), F.rtrim(F.col("label")).alias("label")
+        """One row per lower-cased code with its trimmed label.
+
+        Validation already proved the codes unique; stating it as an
+        aggregate lets Catalyst see it too, so a report that reads no label
+        drops the join altogether.
+        """
+        side = self.frame.groupBy(F.lower(F.col("code")).alias("code")).agg(
+            F.max(F.rtrim(F.col("label"))).alias("label")
         )
         return F.broadcast(side) if self.entries <= BROADCAST_ROW_LIMIT else side
 

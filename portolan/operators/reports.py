@@ -18,8 +18,17 @@ from portolan.schemas import INVALID_PREFIX, NOT_PROVIDED
 QUANTILE_ACCURACY = 10_000
 """``percentile_approx`` accuracy: rank error at most 1/10000 of the group."""
 
-DISTINCT_RSD = 0.01
-"""Relative standard deviation of the HyperLogLog++ distinct-count sketches."""
+SKETCH_LG_K = 14
+"""log2 of the HyperLogLog registers per distinct-count sketch (DataSketches HLL).
+
+2^14 registers give about 0.8% relative standard error, so 5% is more than six
+standard errors; small groups stay in the sketch's sparse mode, which is
+practically exact, and a full sketch is only 8 KB, so per-group partial
+aggregates stay cheap however skewed the groups are."""
+
+
+def _approx_distinct(col: Column) -> Column:
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, SKETCH_LG_K))
 
 
 def _count(name: str = "n") -> Column:
@@ -249,7 +258,7 @@ def approx_stay_length_quantiles_by_country(staging: DataFrame) -> DataFrame:
 def approx_distinct_airlines_by_month(staging: DataFrame) -> DataFrame:
     flown = staging.where(F.col("airline") != NOT_PROVIDED)
     return flown.groupBy("year", "month").agg(
-        F.approx_count_distinct("airline", DISTINCT_RSD).alias("carriers")
+        _approx_distinct(F.col("airline")).alias("carriers")
     )
 
 
@@ -261,7 +270,7 @@ def approx_distinct_travellers_by_state(staging: DataFrame) -> DataFrame:
     """
     profile = row_key("birth_year", "gender", "resident_country_code", "airline")
     return staging.groupBy("state_address").agg(
-        _count("rows"), F.approx_count_distinct(profile, DISTINCT_RSD).alias("profiles")
+        _count("rows"), _approx_distinct(profile).alias("profiles")
     )
 
 

@@ -17,7 +17,7 @@ from portolan.plans import arrivals as A
 from portolan.plans import cities as C
 from portolan.operators.quality import gate
 from portolan.schemas import ARRIVAL_COLUMNS
-from portolan.sources.inputs import read_arrivals, read_cities, read_dictionaries
+from portolan.sources.inputs import read_arrivals, read_arrivals_slice, read_cities, read_dictionaries
 
 
 def lookups_for(spark: SparkSession, data_dir: str) -> D.Lookups:
@@ -119,8 +119,19 @@ def validate_code_dictionaries(spark: SparkSession, data_dir: str) -> DataFrame:
     return gate(D.dictionary_report(read_dictionaries(spark, data_dir)))
 
 
+def load_month_slice(spark: SparkSession, raw_root: str, data_dir: str, year: int, month: int) -> DataFrame:
+    """Load and clean the one capture month a scheduled run names.
+
+    ``raw_root`` holds arrival files delivered partitioned by capture year and
+    month; only the named month's folder is read. Dictionaries come from
+    ``data_dir``. Ids equal a full load's, because they depend only on row values.
+    """
+    raw = read_arrivals_slice(spark, raw_root, {"year": year, "month": month})
+    return A.stage_arrivals(raw, lookups_for(spark, data_dir), check_ids=True)
+
+
 def load_arrivals_month_slice(spark: SparkSession, data_dir: str, year: int = 2016, month: int = 7) -> DataFrame:
-    """Load and clean one capture month only.
+    """Load and clean one capture month of arrival files that are not laid out by month.
 
     The month condition is on raw columns, so it is pushed into the Parquet
     scan and row groups of other months are skipped by their statistics. Ids

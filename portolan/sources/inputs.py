@@ -68,3 +68,18 @@ def read_dictionaries(spark: SparkSession, folder: str) -> CodeDictionaries:
         for n in DICTIONARY_NAMES
     ]
     return CodeDictionaries(*frames)
+
+
+MONTHLY_LAYOUT = "i94yr={year:.1f}/i94mon={month:.1f}"
+"""Folder of one capture month when arrival files are delivered partitioned by year and month."""
+
+
+def read_arrivals_slice(spark: SparkSession, root: str, params: dict, template: str = MONTHLY_LAYOUT) -> DataFrame:
+    """Raw arrival records of the one slice that ``template`` names for the run ``params``.
+
+    Only the files under the rendered folder are listed and read; ``basePath``
+    restores the partition columns from the folder names.
+    """
+    path = f"{root.rstrip('/')}/{template.format(**params)}"
+    frame = spark.read.schema(RAW_ARRIVAL_SCHEMA).option("basePath", root).parquet(path)
+    return frame.select(RAW_ARRIVAL_SCHEMA.fieldNames())
