@@ -137,6 +137,17 @@ def unknown_visa_error(code: Column) -> Column:
     )
 
 
+def visa_guard(visa_type: Column) -> Column:
+    """Filter condition that forces the decoded ``visa_type`` to be evaluated.
+
+    Every staged row has a visa label ('not provided' for a missing code), so
+    the condition holds on every row; the decode itself raises on a code
+    without a label. Filtering on it keeps that check in every plan, whether
+    or not a report reads the label.
+    """
+    return visa_type.isNotNull()
+
+
 def mode_text(mode: Column) -> Column:
     """Transport code as text, '4' (not reported) when missing."""
     return F.coalesce(mode.cast("string"), F.lit("4"))

@@ -68,6 +68,18 @@ def ensure_unique_ids(df: DataFrame, columns: Sequence[str], id_col: str) -> Dat
     raise DuplicateIdError(f"ids in {id_col} still repeat after {MAX_REKEY_ROUNDS} rounds")
 
 
+def rekey_written(df: DataFrame, columns: Sequence[str], id_col: str) -> DataFrame | None:
+    """Check ids of an already written dataset; return re-keyed rows only if ids repeat.
+
+    The common case costs one aggregate over the id column and returns None.
+    On a clash the rows are re-keyed from a checkpoint, so the caller may
+    overwrite the dataset it read them from.
+    """
+    if repeated_ids(df, id_col).isEmpty():
+        return None
+    return ensure_unique_ids(df, columns, id_col)
+
+
 def with_unique_row_ids(df: DataFrame, columns: Sequence[str], id_col: str) -> DataFrame:
     """Assign repeatable ids to distinct rows and check them before returning."""
     return ensure_unique_ids(assign_row_ids(df, columns, id_col), columns, id_col)

@@ -22,7 +22,7 @@ from portolan.operators.decoding import (
     decode_state,
     decode_visa,
     mode_text,
-    require_known_visa_codes,
+    visa_guard,
 )
 from portolan.operators.ids import assign_row_ids, with_unique_row_ids
 from portolan.schemas import (
@@ -73,25 +73,24 @@ def decode_arrivals(rows: DataFrame, lookups: Lookups) -> DataFrame:
     return out.select(STAGING_IMMIGRATIONS.names)
 
 
-def stage_arrivals(
-    raw: DataFrame, lookups: Lookups, check_ids: bool = True, check_codes: bool = True
-) -> DataFrame:
+def stage_arrivals(raw: DataFrame, lookups: Lookups, check_ids: bool = True) -> DataFrame:
     """Raw arrival records -> staging arrivals, in the staging table's column order.
 
     ``check_ids`` materializes the distinct rows in the shared checkpoint folder
     and verifies that ids are unique before anything uses them; reports that
     never read ids pass False and keep a single lazy plan, where the unused id
-    expression is pruned away. ``check_codes`` fails fast, naming the codes,
-    when a visa code has no label; the visa decode also raises on its own.
+    expression is pruned away.
+
+    A visa code without a label fails the job, naming the code, even in
+    reports that read no visa label: the guard is a filter on the decoded
+    rows, which Catalyst never prunes, and it costs no extra pass.
     """
-    if check_codes:
-        require_known_visa_codes(typed_arrivals(raw).select("visa_code").distinct(), lookups)
     rows = distinct_arrivals(raw)
     if check_ids:
         rows = with_unique_row_ids(rows, ARRIVAL_COLUMNS, ID_COLUMN)
     else:
         rows = assign_row_ids(rows, ARRIVAL_COLUMNS, ID_COLUMN)
-    return decode_arrivals(rows, lookups)
+    return decode_arrivals(rows, lookups).where(visa_guard(F.col("visa_type")))
 
 
 # Reference SQL (DuckDB, over the raw tables registered as views under their

@@ -32,7 +32,12 @@ def cast_by_position(df: DataFrame, layout: TableLayout) -> DataFrame:
 
 
 class Warehouse:
-    """A catalog database of warehouse tables under ``location``."""
+    """A catalog database of warehouse tables, each a Parquet folder under ``location``.
+
+    Each table lives at a fixed folder, ``<location>/<table>``, and the catalog
+    only points at it. A session that lost its catalog (a restarted driver)
+    re-registers the same folders and carries on where the last one stopped.
+    """
 
     def __init__(self, spark: SparkSession, database: str, location: str):
         self.spark = spark
@@ -43,20 +48,30 @@ class Warehouse:
     def name(self, table: str) -> str:
         return f"`{self.database}`.`{table}`"
 
+    def folder(self, table: str) -> str:
+        return f"{self.location}/{table}"
+
     def exists(self, table: str) -> bool:
         return self.spark.catalog.tableExists(f"{self.database}.{table}")
 
     def table(self, table: str) -> DataFrame:
         return self.spark.table(self.name(table))
 
+    def _register(self, layout: TableLayout) -> None:
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self.name(layout.name)} ({layout.ddl()})"
+            f" USING parquet LOCATION '{self.folder(layout.name)}'"
+        )
+
     def recreate(self, layout: TableLayout) -> None:
         """Drop the table if present and create it empty with its fixed layout."""
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name(layout.name)}")
-        self.spark.sql(f"CREATE TABLE {self.name(layout.name)} ({layout.ddl()}) USING parquet")
+        self._register(layout)
+        self.insert(layout.name, self.spark.createDataFrame([], layout.struct()), overwrite=True)
 
     def create_if_missing(self, layout: TableLayout) -> None:
-        if not self.exists(layout.name):
-            self.spark.sql(f"CREATE TABLE {self.name(layout.name)} ({layout.ddl()}) USING parquet")
+        """Register the table over its folder, keeping any rows the folder holds."""
+        self._register(layout)
 
     def append(self, table: str, df: DataFrame) -> None:
         """Append ``df`` by column position, keeping the rows already present."""

@@ -98,16 +98,25 @@ def test_day_numbers_compare_raw(spark):
 
 
 def test_unknown_visa_code_fails_naming_it(spark):
-    raw = B.arrivals(spark, {"i94visa": 7.0})
-    with pytest.raises(UnknownCodeError, match="7"):
-        stage_arrivals(raw, B.lookups(spark))
+    raw = B.arrivals(spark, {}, {"i94visa": 7.0})
+    with pytest.raises(PySparkException, match="visa code absent from visa_codes: 7"):
+        stage_arrivals(raw, B.lookups(spark)).collect()
 
 
-def test_unknown_visa_code_fails_inside_the_plan_too(spark):
-    raw = B.arrivals(spark, {"i94visa": 7.0})
-    staged = stage_arrivals(raw, B.lookups(spark), check_ids=False, check_codes=False)
-    with pytest.raises(PySparkException, match="visa code absent"):
-        staged.select("visa_type").collect()
+def test_unknown_visa_code_fails_reports_that_read_no_visa_label(spark):
+    raw = B.arrivals(spark, {}, {"i94visa": 7.0})
+    staged = stage_arrivals(raw, B.lookups(spark), check_ids=False)
+    with pytest.raises(PySparkException, match="visa code absent from visa_codes: 7"):
+        staged.groupBy("gender").count().collect()
+
+
+def test_visa_report_fails_naming_unknown_codes(spark, sf_small):
+    from portolan.operators.decoding import require_known_visa_codes
+
+    raw = B.arrivals(spark, {"i94visa": 7.0}, {"i94visa": 9.0})
+    codes = raw.select(F.col("i94visa").cast("int").alias("visa_code"))
+    with pytest.raises(UnknownCodeError, match=r"\[7, 9\]"):
+        require_known_visa_codes(codes, B.lookups(spark))
 
 
 def test_dictionary_keys_repeated_after_lower_casing_fail(spark):

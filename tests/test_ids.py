@@ -57,3 +57,19 @@ def test_month_slice_ids_match_full_load(spark, sf_small):
     full = staged_arrivals(spark, sf_small, check_ids=True).where("year = 2016 AND month = 7")
     part = load_arrivals_month_slice(spark, sf_small)
     assert sorted(map(tuple, full.collect()), key=repr) == sorted(map(tuple, part.collect()), key=repr)
+
+
+def test_written_dataset_with_clashing_ids_is_rewritten_unique(spark, sf_small, scratch):
+    from portolan.operators.ids import rekey_written
+    from portolan.sources.files import write_parquet
+
+    rows = distinct_arrivals(read_arrivals(spark, sf_small)).limit(40)
+    path = f"{scratch}/keyed"
+    write_parquet(rows.withColumn("immigrant_id", (F.monotonically_increasing_id() % 3).cast("long")), path)
+    written = spark.read.parquet(path)
+    fixed = rekey_written(written, ARRIVAL_COLUMNS, "immigrant_id")
+    assert fixed is not None
+    write_parquet(fixed, path)
+    again = spark.read.parquet(path)
+    assert again.count() == 40 and again.select("immigrant_id").distinct().count() == 40
+    assert rekey_written(again, ARRIVAL_COLUMNS, "immigrant_id") is None

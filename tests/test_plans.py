@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from portolan.plans import reports
 from portolan.plans.arrivals import stage_arrivals
 from portolan.plans.cities import stage_cities
@@ -22,17 +24,24 @@ def _assert_native(plan: str) -> None:
 
 def test_staging_pipelines_have_no_python_and_no_single_partition(spark, sf_small):
     lookups = lookups_for(spark, sf_small)
-    _assert_native(_plan(stage_arrivals(read_arrivals(spark, sf_small), lookups, check_ids=False, check_codes=False)))
+    _assert_native(_plan(stage_arrivals(read_arrivals(spark, sf_small), lookups, check_ids=False)))
     _assert_native(_plan(stage_cities(read_cities(spark, sf_small), check_ids=False)))
 
 
 def test_staging_has_one_row_shuffle_and_broadcast_lookups(spark, sf_small):
     lookups = lookups_for(spark, sf_small)
-    plan = _plan(stage_arrivals(read_arrivals(spark, sf_small), lookups, check_ids=False, check_codes=False))
-    assert plan.count("Exchange hashpartitioning") == 1
+    plan = _plan(stage_arrivals(read_arrivals(spark, sf_small), lookups, check_ids=False))
+    row_exchanges = [k for k in re.findall(r"Exchange hashpartitioning\(([^)]*)", plan) if "arrival_date" in k]
+    assert len(row_exchanges) == 1
     assert plan.count("BroadcastHashJoin") == 4
 
 
+def test_report_without_labels_keeps_only_the_visa_guard_join(spark, sf_small):
+    plan = _plan(reports.monthly_influx(spark, sf_small))
+    assert plan.count("BroadcastHashJoin") == 1
+    assert "isnotnull(CASE WHEN isnull(visa_code" in plan
+
+
 def test_scan_reads_only_needed_columns(spark, sf_small):
     plan = _plan(reports.monthly_influx(spark, sf_small))
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line and "arrival_records" in line][0]

@@ -109,3 +109,21 @@ def test_csv_round_trip_skips_header(spark, refreshed, scratch):
     wh.recreate(S.STAGING_CITIES)
     load_delimited_into(wh, "staging_cities", path, delimiter=",", ignore_headers=1)
     assert sorted(map(tuple, wh.table("staging_cities").collect()), key=repr) == expected
+
+
+def test_refresh_resumes_with_a_lost_catalog(spark, refreshed):
+    from portolan.sources.tables import Warehouse
+    from portolan.sources.workspace import new_name
+
+    wh, lake, inputs = refreshed
+    before = {t.name: _content(wh, t.name) for t in S.ALL_TABLES}
+    fresh = Warehouse(spark, new_name("portolan"), wh.location)
+    W.refresh(inputs, fresh, lake)
+    assert {t.name: _content(fresh, t.name) for t in S.ALL_TABLES} == before
+
+
+def test_staged_lake_ids_are_unique(spark, refreshed):
+    _, lake, _ = refreshed
+    for name, id_col in W.STAGING_IDS.items():
+        frame = spark.read.parquet(lake.path(name))
+        assert frame.select(id_col).distinct().count() == frame.count()
