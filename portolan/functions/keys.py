@@ -25,3 +25,21 @@ def row_key(*cols: Column | str) -> Column:
         parts.append(c.isNull())
         parts.append(c)
     return F.xxhash64(*parts)
+
+
+def row_fingerprint(*cols: Column | str) -> list[Column]:
+    """Two independently seeded 64-bit keys that together identify a row's values.
+
+    Counting distinct rows by their 128-bit fingerprint shuffles 16 bytes per
+    row instead of the whole row. Even at a trillion rows the chance of any
+    two different rows sharing a fingerprint is about 1e-15. Spark's hashes
+    already treat NaN as one value and -0.0 as 0.0, as deduplication does.
+    """
+    marked: list[Column] = []
+    for c in cols:
+        c = F.col(c) if isinstance(c, str) else c
+        marked += [c.isNull(), c]
+    return [
+        F.xxhash64(F.lit(f"{KEY_SEED_TAG}-a"), *marked).alias("_fp_a"),
+        F.xxhash64(F.lit(f"{KEY_SEED_TAG}-b"), *marked).alias("_fp_b"),
+    ]

@@ -17,7 +17,8 @@ from portolan.operators import star
 from portolan.plans.arrivals import STAGED_ARRIVALS_SQL, filled_arrivals
 from portolan.plans.cities import STAGED_CITIES_SQL
 from portolan.plans.staging import staged_arrivals, staged_cities
-from portolan.schemas import RAW_ARRIVAL_SCHEMA
+from portolan.functions.keys import row_fingerprint
+from portolan.schemas import ARRIVAL_COLUMNS, RAW_ARRIVAL_SCHEMA
 from portolan.sources.inputs import read_arrivals
 
 _STAGING = f"WITH staging AS ({STAGED_ARRIVALS_SQL})"
@@ -343,21 +344,26 @@ RAW_NULL_PROFILE_SQL = "\nUNION ALL\n".join(
 def duplicate_collapse_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw rows, exact repeats and surviving staged rows per capture month.
 
-    One aggregation over all 24 raw columns gives each distinct raw row with
-    its multiplicity: summing multiplicities gives the raw rows and counting
-    them the distinct rows. The staged rows are the distinct typed rows of
-    those distinct raw rows, so the second deduplication runs on already
-    deduplicated input.
+    Rows are told apart by their 128-bit fingerprint (``row_fingerprint``),
+    so both distinct counts shuffle about 24 bytes per row (month and
+    fingerprint, after map-side combining) rather than 24 or 12 full columns.
     """
     raw = read_arrivals(spark, data_dir)
-    grouped = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_copies"))
     month = [F.col("i94yr").try_cast("int").alias("year"), F.col("i94mon").try_cast("int").alias("month")]
-    raw_counts = grouped.groupBy(*month).agg(
+    copies = raw.select(*month, *row_fingerprint(*raw.columns)).groupBy("year", "month", "_fp_a", "_fp_b").agg(
+        F.count(F.lit(1)).alias("_copies")
+    )
+    raw_counts = copies.groupBy("year", "month").agg(
         F.sum("_copies").alias("raw_rows"), F.count(F.lit(1)).alias("_distinct")
     )
-    staged = filled_arrivals(grouped.drop("_copies")).distinct()
-    staged_counts = staged.groupBy("year", "month").agg(F.count(F.lit(1)).alias("staged_rows"))
-    out = raw_counts.join(staged_counts, ["year", "month"], "left")
+    staged = (
+        filled_arrivals(raw)
+        .select("year", "month", *row_fingerprint(*ARRIVAL_COLUMNS))
+        .distinct()
+        .groupBy("year", "month")
+        .agg(F.count(F.lit(1)).alias("staged_rows"))
+    )
+    out = raw_counts.join(staged, ["year", "month"], "left")
     return out.select(
         "year",
         "month",
