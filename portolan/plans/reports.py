@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 
 from portolan.operators import reports as R
 from portolan.operators import star
-from portolan.plans.arrivals import STAGED_ARRIVALS_SQL, filled_arrivals
+from portolan.operators.cleaning import fill_missing_text, keep_and_cast
+from portolan.plans.arrivals import STAGED_ARRIVALS_SQL, filled_arrivals, renamed_arrivals
 from portolan.plans.cities import STAGED_CITIES_SQL
 from portolan.plans.staging import staged_arrivals, staged_cities
 from portolan.functions.keys import row_fingerprint
-from portolan.schemas import ARRIVAL_COLUMNS, RAW_ARRIVAL_SCHEMA
+from portolan.schemas import ARRIVAL_COLUMNS, ARRIVAL_TEXT_COLUMNS, ARRIVAL_WORKING_TYPES, RAW_ARRIVAL_SCHEMA
 from portolan.sources.inputs import read_arrivals
 
 _STAGING = f"WITH staging AS ({STAGED_ARRIVALS_SQL})"
@@ -385,3 +386,45 @@ SELECT raw.year, raw.month, raw.raw_rows, raw.raw_rows - dist.distinct_rows AS e
   coalesce(st.staged_rows, 0) AS staged_rows
 FROM raw JOIN dist USING (year, month) LEFT JOIN st USING (year, month)
 """
+
+
+
+def resent_record_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per capture month, staged rows that absorbed re-sent records.
+
+    A record re-sent under a new cicid repeats all twelve warehouse
+    attributes of an earlier one, so staging keeps one row for both. For each
+    staged row this counts the distinct cicids behind it: resent_groups are the
+    staged rows with more than one, and resent_records the extra records they
+    absorbed. Exact repeats (same cicid) are not re-sends. Staged rows are
+    told apart by their 128-bit fingerprint, so the shuffles carry a few bytes
+    per record, not the records.
+    """
+    raw = read_arrivals(spark, data_dir)
+    typed = keep_and_cast(renamed_arrivals(raw), ARRIVAL_WORKING_TYPES + [("cicid", "double")])
+    filled = fill_missing_text(typed, ARRIVAL_TEXT_COLUMNS)
+    records = filled.select("year", "month", *row_fingerprint(*ARRIVAL_COLUMNS), "cicid").distinct()
+    per_row = records.groupBy("year", "month", "_fp_a", "_fp_b").agg(F.count(F.lit(1)).alias("records"))
+    return per_row.groupBy("year", "month").agg(
+        F.count(F.lit(1)).alias("staged_rows"),
+        F.count_if(F.col("records") > 1).alias("resent_groups"),
+        F.sum(F.col("records") - 1).cast("bigint").alias("resent_records"),
+    )
+
+
+RESENT_RECORD_REPORT_SQL = """
+WITH typed AS (
+  SELECT TRY_CAST(trunc(i94yr) AS INTEGER) AS year, TRY_CAST(trunc(i94mon) AS INTEGER) AS month,
+    TRY_CAST(trunc(i94res) AS INTEGER) AS resident_country_code, arrdate, coalesce(i94addr, 'not provided') AS address,
+    depdate, TRY_CAST(trunc(i94bir) AS INTEGER) AS age, TRY_CAST(trunc(i94visa) AS INTEGER) AS visa_code,
+    TRY_CAST(trunc(biryear) AS INTEGER) AS birth_year, coalesce(gender, 'not provided') AS gender,
+    coalesce(airline, 'not provided') AS airline, TRY_CAST(trunc(i94mode) AS INTEGER) AS mode, cicid
+  FROM arrival_records),
+groups AS (
+  SELECT year, month, count(DISTINCT cicid) AS records FROM typed
+  GROUP BY year, month, resident_country_code, arrdate, address, depdate, age, visa_code, birth_year, gender,
+    airline, mode)
+SELECT year, month, count(*) AS staged_rows, count(*) FILTER (WHERE records > 1) AS resent_groups,
+  CAST(sum(records - 1) AS BIGINT) AS resent_records
+FROM groups GROUP BY year, month
+"""

@@ -49,6 +49,7 @@ PAIRS = [
     (reports.raw_null_profile, reports.RAW_NULL_PROFILE_SQL),
     (reports.late_capture_records, reports.LATE_CAPTURE_RECORDS_SQL),
     (reports.duplicate_collapse_report, reports.DUPLICATE_COLLAPSE_REPORT_SQL),
+    (reports.resent_record_report, reports.RESENT_RECORD_REPORT_SQL),
     (reports.state_population_profile, reports.STATE_POPULATION_PROFILE_SQL),
     (reports.state_age_profile, reports.STATE_AGE_PROFILE_SQL),
     (reports.age_birth_year_mismatch, reports.AGE_BIRTH_YEAR_MISMATCH_SQL),
