@@ -91,6 +91,24 @@ def new_rows_of_batch(batch: DataFrame, batch_id: int, lookups: Lookups, staged:
     return decoded.join(earlier, ["year", "month", ID_COLUMN], "left_anti")
 
 
+def stage_batch(spark: SparkSession, batch: DataFrame, batch_id: int, lookups: Lookups,
+                targets: StreamTargets) -> None:
+    """Stage one micro-batch; running it again for the same ``batch_id`` changes nothing."""
+    staged = _read_or_none(spark, targets.staging, STAGED_SCHEMA)
+    fresh = new_rows_of_batch(batch, batch_id, lookups, staged).withColumn(
+        BATCH_COLUMN, F.lit(batch_id).cast("long")
+    )
+    fresh = fresh.persist()
+    try:
+        _write_batch(fresh, targets.staging, ["year", "month", BATCH_COLUMN])
+        counts = fresh.groupBy("year", "month").agg(F.count(F.lit(1)).alias("n")).withColumn(
+            BATCH_COLUMN, F.lit(batch_id).cast("long")
+        )
+        _write_batch(counts, targets.counts, [BATCH_COLUMN])
+    finally:
+        fresh.unpersist()
+
+
 def stage_arrival_stream(spark: SparkSession, source: str, lookups: Lookups, targets: StreamTargets,
                          files_per_batch: int = 1) -> StreamingQuery:
     """Start staging the arrival files under ``source``; processes what is there, then stops.
@@ -98,27 +116,13 @@ def stage_arrival_stream(spark: SparkSession, source: str, lookups: Lookups, tar
     Call again after more files land: the checkpoint makes it pick up only the
     files it has not yet committed.
     """
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        staged = _read_or_none(spark, targets.staging, STAGED_SCHEMA)
-        fresh = new_rows_of_batch(batch, batch_id, lookups, staged).withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
-        fresh = fresh.persist()
-        try:
-            _write_batch(fresh, targets.staging, ["year", "month", BATCH_COLUMN])
-            counts = fresh.groupBy("year", "month").agg(F.count(F.lit(1)).alias("n")).withColumn(
-                BATCH_COLUMN, F.lit(batch_id).cast("long")
-            )
-            _write_batch(counts, targets.counts, [BATCH_COLUMN])
-        finally:
-            fresh.unpersist()
-
     stream = (
         spark.readStream.schema(RAW_ARRIVAL_SCHEMA)
         .option("maxFilesPerTrigger", files_per_batch)
         .parquet(source)
     )
     return (
-        stream.writeStream.foreachBatch(handle)
+        stream.writeStream.foreachBatch(lambda batch, batch_id: stage_batch(spark, batch, batch_id, lookups, targets))
         .option("checkpointLocation", targets.checkpoint)
         .trigger(availableNow=True)
         .start()

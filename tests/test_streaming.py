@@ -40,3 +40,18 @@ def test_restart_with_nothing_new_changes_nothing(spark, sf_small, scratch):
     before = _rows(ST.staged_rows(spark, targets))
     ST.run_to_completion(ST.stage_arrival_stream(spark, source, lookups, targets))
     assert _rows(ST.staged_rows(spark, targets)) == before
+
+
+def test_replaying_a_batch_neither_loses_nor_repeats_rows(spark, sf_small, scratch):
+    targets = ST.StreamTargets.under(f"{scratch}/out")
+    lookups = lookups_for(spark, sf_small)
+    first, second = read_arrivals(spark, sf_small).randomSplit([0.5, 0.5], seed=23)
+    ST.stage_batch(spark, first, 0, lookups, targets)
+    ST.stage_batch(spark, second, 1, lookups, targets)
+    once = _rows(ST.staged_rows(spark, targets))
+    counts = _rows(ST.streamed_monthly_influx(spark, targets))
+    # A crash after batch 1 was written but before it was committed replays batch 1.
+    ST.stage_batch(spark, second, 1, lookups, targets)
+    assert _rows(ST.staged_rows(spark, targets)) == once
+    assert _rows(ST.streamed_monthly_influx(spark, targets)) == counts
+    assert once == _rows(staged_arrivals(spark, sf_small, check_ids=True))
