@@ -55,6 +55,12 @@ class Warehouse:
         return self.spark.catalog.tableExists(f"{self.database}.{table}")
 
     def table(self, table: str) -> DataFrame:
+        """The table's current rows; its file listing is refreshed first.
+
+        Another session (a restarted driver, a concurrent refresh) may have
+        rewritten the folder since this session last listed it.
+        """
+        self.spark.catalog.refreshTable(f"{self.database}.{table}")
         return self.spark.table(self.name(table))
 
     def _register(self, layout: TableLayout) -> None:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from portolan import schemas as S
 from portolan.operators.quality import QualityCheckError
@@ -127,3 +126,15 @@ def test_staged_lake_ids_are_unique(spark, refreshed):
     for name, id_col in W.STAGING_IDS.items():
         frame = spark.read.parquet(lake.path(name))
         assert frame.select(id_col).distinct().count() == frame.count()
+
+
+def test_unusable_staging_fails_before_the_star_is_touched(spark, refreshed):
+    wh, lake, inputs = refreshed
+    before = {t.name: _content(wh, t.name) for t in S.STAR_TABLES}
+    empty = W.Inputs(inputs.arrivals.limit(0), inputs.cities, inputs.dictionaries)
+    try:
+        with pytest.raises(QualityCheckError, match="staging_immigrations is empty"):
+            W.refresh(empty, wh, lake)
+        assert {t.name: _content(wh, t.name) for t in S.STAR_TABLES} == before
+    finally:
+        W.refresh(inputs, wh, lake)
