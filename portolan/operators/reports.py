@@ -15,9 +15,6 @@ from pyspark.sql import functions as F
 from portolan.functions.keys import row_key
 from portolan.schemas import INVALID_PREFIX, NOT_PROVIDED
 
-QUANTILE_ACCURACY = 10_000
-"""``percentile_approx`` accuracy: rank error at most 1/10000 of the group."""
-
 SKETCH_LG_K = 14
 """log2 of the HyperLogLog registers per distinct-count sketch (DataSketches HLL).
 
@@ -27,8 +24,28 @@ practically exact, and a full sketch is only 8 KB, so per-group partial
 aggregates stay cheap however skewed the groups are."""
 
 
-def _approx_distinct(col: Column) -> Column:
-    return F.hll_sketch_estimate(F.hll_sketch_agg(col, SKETCH_LG_K))
+SKETCH_SALTS = 64
+"""Sketches of one group are merged in this many parallel tasks before the final union."""
+
+
+def approx_distinct(df: DataFrame, group: list[str], value: Column, name: str, extra=()) -> DataFrame:
+    """Estimated distinct ``value`` per group, with partial sketches spread over salted tasks.
+
+    Each input split builds one sketch per group. Salting the group key with
+    the split's partition number sends those partial sketches to
+    ``SKETCH_SALTS`` tasks rather than one, and a final union of at most that
+    many sketches per group gives the same registers, hence the same estimate,
+    as a single merge. ``extra`` are additional (column, aggregate) pairs that
+    are summed across salts.
+    """
+    salted = df.withColumn("_salt", F.spark_partition_id() % SKETCH_SALTS)
+    partial = salted.groupBy(*group, "_salt").agg(
+        F.hll_sketch_agg(value, SKETCH_LG_K).alias("_sketch"), *[agg.alias(col) for col, agg in extra]
+    )
+    return partial.groupBy(*group).agg(
+        *[F.sum(col).cast("bigint").alias(col) for col, _ in extra],
+        F.hll_sketch_estimate(F.hll_union_agg("_sketch")).alias(name),
+    )
 
 
 def _count(name: str = "n") -> Column:
@@ -239,27 +256,43 @@ def age_birth_year_mismatch(staging: DataFrame) -> DataFrame:
     return counts.where(F.col("mismatched") > 0)
 
 
-def approx_age_quantiles_by_visa(staging: DataFrame) -> DataFrame:
-    q = F.percentile_approx("age", [0.25, 0.5, 0.75, 0.9], QUANTILE_ACCURACY)
-    agg = staging.where(F.col("age").isNotNull()).groupBy("visa_type").agg(_count(), q.alias("q"))
-    return agg.select(
-        "visa_type", "n", *[F.col("q")[i].cast("int").alias(n) for i, n in enumerate(["q25", "q50", "q75", "q90"])]
+def histogram_quantiles(df: DataFrame, group: list[str], value: str, qs: dict[str, float],
+                        count_name: str) -> DataFrame:
+    """Quantiles of an integer ``value`` per group, from a per-group value histogram.
+
+    The histogram (one row per group and distinct value) is a partial
+    aggregate, so its size is bounded by the distinct values, not the rows:
+    a group holding a third of all rows costs no more than any other, and no
+    task ever merges one sketch per input split. For each fraction ``q`` the
+    result is the smallest value whose running count reaches ``q * n``, the
+    value at rank ``ceil(q * n)`` of the sorted group.
+    """
+    hist = df.where(F.col(value).isNotNull()).groupBy(*group, value).agg(F.count(F.lit(1)).alias("_c"))
+    running = Window.partitionBy(*group).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    hist = hist.withColumn("_cum", F.sum("_c").over(running)).withColumn(
+        "_n", F.sum("_c").over(Window.partitionBy(*group))
     )
+    picks = [
+        F.min(F.when(F.col("_cum") >= F.lit(q) * F.col("_n"), F.col(value))).cast("int").alias(name)
+        for name, q in qs.items()
+    ]
+    return hist.groupBy(*group).agg(F.max("_n").alias(count_name), *picks)
+
+
+def approx_age_quantiles_by_visa(staging: DataFrame) -> DataFrame:
+    """Age quartiles and 90th percentile per visa type (exact, via the age histogram)."""
+    qs = {"q25": 0.25, "q50": 0.5, "q75": 0.75, "q90": 0.9}
+    return histogram_quantiles(staging, ["visa_type"], "age", qs, "n")
 
 
 def approx_stay_length_quantiles_by_country(staging: DataFrame) -> DataFrame:
-    q = F.percentile_approx("stay", [0.5, 0.9], QUANTILE_ACCURACY)
-    agg = _trips(staging).groupBy("resident_country").agg(_count("trips"), q.alias("q"))
-    return agg.select(
-        "resident_country", "trips", F.col("q")[0].cast("int").alias("p50"), F.col("q")[1].cast("int").alias("p90")
-    )
+    """Median and 90th percentile of stay length per residence country (exact, via histograms)."""
+    return histogram_quantiles(_trips(staging), ["resident_country"], "stay", {"p50": 0.5, "p90": 0.9}, "trips")
 
 
 def approx_distinct_airlines_by_month(staging: DataFrame) -> DataFrame:
     flown = staging.where(F.col("airline") != NOT_PROVIDED)
-    return flown.groupBy("year", "month").agg(
-        _approx_distinct(F.col("airline")).alias("carriers")
-    )
+    return approx_distinct(flown, ["year", "month"], F.col("airline"), "carriers")
 
 
 def approx_distinct_travellers_by_state(staging: DataFrame) -> DataFrame:
@@ -269,9 +302,7 @@ def approx_distinct_travellers_by_state(staging: DataFrame) -> DataFrame:
     different fields never make two profiles look alike.
     """
     profile = row_key("birth_year", "gender", "resident_country_code", "airline")
-    return staging.groupBy("state_address").agg(
-        _count("rows"), _approx_distinct(profile).alias("profiles")
-    )
+    return approx_distinct(staging, ["state_address"], profile, "profiles", extra=[("rows", F.count(F.lit(1)))])
 
 
 def state_population_profile(geography: DataFrame, cities: DataFrame) -> DataFrame:

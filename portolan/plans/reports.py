@@ -282,6 +282,25 @@ def approx_stay_length_quantiles_by_country(spark: SparkSession, data_dir: str)
     return R.approx_stay_length_quantiles_by_country(_staging(spark, data_dir))
 
 
+def _histogram_quantiles_sql(source: str, group: str, value: str, count_name: str, qs: dict[str, float]) -> str:
+    picks = ", ".join(f"CAST(min(CASE WHEN cum >= {q} * n THEN {value} END) AS INTEGER) AS {name}" for name, q in qs.items())
+    return f"""
+hist AS (SELECT {group}, {value}, count(*) AS c FROM {source} WHERE {value} IS NOT NULL GROUP BY ALL),
+cum AS (
+  SELECT *, sum(c) OVER (PARTITION BY {group} ORDER BY {value} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum,
+         sum(c) OVER (PARTITION BY {group}) AS n
+  FROM hist)
+SELECT {group}, CAST(max(n) AS BIGINT) AS {count_name}, {picks} FROM cum GROUP BY {group}
+"""
+
+
+APPROX_AGE_QUANTILES_BY_VISA_SQL = f"""{_STAGING},{_histogram_quantiles_sql(
+    "staging", "visa_type", "age", "n", {"q25": 0.25, "q50": 0.5, "q75": 0.75, "q90": 0.9})}"""
+
+APPROX_STAY_LENGTH_QUANTILES_BY_COUNTRY_SQL = f"""{_STAGING}, {_TRIPS},{_histogram_quantiles_sql(
+    "trips", "resident_country", "stay", "trips", {"p50": 0.5, "p90": 0.9})}"""
+
+
 def approx_distinct_airlines_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.approx_distinct_airlines_by_month(_staging(spark, data_dir))
 
