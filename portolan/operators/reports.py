@@ -130,9 +130,24 @@ def _is_invalid(label: Column) -> Column:
     return label.startswith(INVALID_PREFIX)
 
 
+TOP_K_SALTS = 64
+"""Buckets a group's labels are spread over before the final ranking."""
+
+
 def _top_n(counts: DataFrame, group: list[str], label: str, limit: int) -> DataFrame:
-    order = Window.partitionBy(*group).orderBy(F.col("n").desc(), F.col(label).asc())
-    ranked = counts.withColumn("rank", F.row_number().over(order))
+    """Exact top ``limit`` labels per group by ``n`` desc, then label asc.
+
+    Each (group, label) count falls in one of ``TOP_K_SALTS`` buckets by a
+    hash of the label. The top ``limit`` of each bucket are ranked first, and
+    the overall top ``limit`` must be among them, so the final ranking sees at
+    most ``limit * TOP_K_SALTS`` rows per group. That holds however many
+    distinct labels a hot group has.
+    """
+    order = [F.col("n").desc(), F.col(label).asc()]
+    salted = counts.withColumn("_bucket", F.pmod(F.xxhash64(F.col(label)), F.lit(TOP_K_SALTS)))
+    first = salted.withColumn("_r", F.row_number().over(Window.partitionBy(*group, "_bucket").orderBy(*order)))
+    candidates = first.where(F.col("_r") <= limit).drop("_r", "_bucket")
+    ranked = candidates.withColumn("rank", F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
     return ranked.where(F.col("rank") <= limit).select(*group, "rank", label, "n")
 
 
