@@ -447,3 +447,46 @@ SELECT year, month, count(*) AS staged_rows, count(*) FILTER (WHERE records > 1)
   CAST(sum(records - 1) AS BIGINT) AS resent_records
 FROM groups GROUP BY year, month
 """
+
+
+def over_warehouse(warehouse) -> dict[str, DataFrame]:
+    """Every report as a lazy DataFrame over a refreshed warehouse's stored tables.
+
+    Staging and the star are read from their tables, so the reports share one
+    stored intermediate instead of re-deriving staging from the raw inputs.
+    Reports over raw records (null profile, repeats, re-sends) are not here.
+    """
+    staging = warehouse.table("staging_immigrations")
+    cities = warehouse.table("staging_cities")
+    immigrants, facts = warehouse.table("immigrants"), warehouse.table("immigrants_facts")
+    geography, us_cities = warehouse.table("us_geography"), warehouse.table("us_cities")
+    shares = R.arrival_share_by_state(immigrants, warehouse.table("us_states"))
+    foreign_born = R.foreign_born_share_by_state(geography, us_cities)
+    influx = R.influx_by_month(facts)
+    return {
+        "count_by_gender": R.count_by_gender(immigrants),
+        "filter_known_genders": R.known_genders(immigrants),
+        "monthly_influx": influx,
+        "month_over_month_influx_change": R.month_over_month_change(influx),
+        "arrivals_by_gender_month_state": R.arrivals_by_gender_month_state(staging),
+        "arrival_share_by_state": shares,
+        "foreign_born_share_by_state": foreign_born,
+        "arrivals_per_foreign_born_by_state": R.arrivals_per_foreign_born_by_state(shares, foreign_born),
+        "top_resident_countries_by_month": R.top_resident_countries_by_month(staging),
+        "arrivals_by_visa_and_mode": R.arrivals_by_visa_and_mode(staging),
+        "stay_length_by_visa_type": R.stay_length_by_visa_type(staging),
+        "missing_departure_rate_by_country": R.missing_departure_rate_by_country(staging),
+        "age_band_by_gender": R.age_band_by_gender(staging),
+        "top_airlines_by_state": R.top_airlines_by_state(staging),
+        "cumulative_arrivals_by_state": R.cumulative_arrivals_by_state(staging),
+        "invalid_code_report": R.invalid_code_report(staging),
+        "late_capture_records": R.late_capture_records(staging),
+        "departure_before_arrival": R.departures_before_arrival(warehouse.table("travel_info")),
+        "age_birth_year_mismatch": R.age_birth_year_mismatch(staging),
+        "approx_age_quantiles_by_visa": R.approx_age_quantiles_by_visa(staging),
+        "approx_stay_length_quantiles_by_country": R.approx_stay_length_quantiles_by_country(staging),
+        "approx_distinct_airlines_by_month": R.approx_distinct_airlines_by_month(staging),
+        "approx_distinct_travellers_by_state": R.approx_distinct_travellers_by_state(staging),
+        "state_population_profile": R.state_population_profile(geography, us_cities),
+        "state_age_profile": R.state_age_profile(cities),
+    }

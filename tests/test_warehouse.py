@@ -138,3 +138,14 @@ def test_unusable_staging_fails_before_the_star_is_touched(spark, refreshed):
         assert {t.name: _content(wh, t.name) for t in S.STAR_TABLES} == before
     finally:
         W.refresh(inputs, wh, lake)
+
+
+def test_reports_over_the_stored_warehouse_equal_the_raw_jobs(spark, sf_small, refreshed):
+    from portolan.plans import reports
+
+    wh, _, _ = refreshed
+    stored = reports.over_warehouse(wh)
+    for name, frame in stored.items():
+        direct = getattr(reports, name)(spark, sf_small)
+        assert frame.columns == direct.columns, name
+        assert sorted(map(tuple, frame.collect()), key=repr) == sorted(map(tuple, direct.collect()), key=repr), name
