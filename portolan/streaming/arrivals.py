@@ -78,7 +78,11 @@ def _write_batch(df: DataFrame, path: str, partition_by: list[str]) -> None:
 def new_rows_of_batch(batch: DataFrame, batch_id: int, lookups: Lookups, staged: DataFrame | None) -> DataFrame:
     """Cleaned rows of one raw batch that no earlier batch has staged."""
     rows = assign_row_ids(distinct_arrivals(batch), ARRIVAL_COLUMNS, ID_COLUMN)
-    decoded = decode_arrivals(rows, lookups)
+    return _unstaged(decode_arrivals(rows, lookups), batch_id, staged)
+
+
+def _unstaged(decoded: DataFrame, batch_id: int, staged: DataFrame | None) -> DataFrame:
+    """``decoded`` minus the rows batches before ``batch_id`` staged, looking only at its months."""
     if staged is None:
         return decoded
     months = [(r["year"], r["month"]) for r in decoded.select("year", "month").distinct().collect()]
@@ -93,20 +97,25 @@ def new_rows_of_batch(batch: DataFrame, batch_id: int, lookups: Lookups, staged:
 
 def stage_batch(spark: SparkSession, batch: DataFrame, batch_id: int, lookups: Lookups,
                 targets: StreamTargets) -> None:
-    """Stage one micro-batch; running it again for the same ``batch_id`` changes nothing."""
+    """Stage one micro-batch; running it again for the same ``batch_id`` changes nothing.
+
+    The cleaned batch is cached for its two uses (listing its months and
+    the anti-join). The batch's monthly counts are read back from the
+    ``batch_id`` partitions just written, so nothing is computed twice.
+    """
     staged = _read_or_none(spark, targets.staging, STAGED_SCHEMA)
-    fresh = new_rows_of_batch(batch, batch_id, lookups, staged).withColumn(
-        BATCH_COLUMN, F.lit(batch_id).cast("long")
-    )
-    fresh = fresh.persist()
+    rows = assign_row_ids(distinct_arrivals(batch), ARRIVAL_COLUMNS, ID_COLUMN)
+    decoded = decode_arrivals(rows, lookups).persist()
     try:
+        fresh = _unstaged(decoded, batch_id, staged).withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
         _write_batch(fresh, targets.staging, ["year", "month", BATCH_COLUMN])
-        counts = fresh.groupBy("year", "month").agg(F.count(F.lit(1)).alias("n")).withColumn(
-            BATCH_COLUMN, F.lit(batch_id).cast("long")
-        )
-        _write_batch(counts, targets.counts, [BATCH_COLUMN])
     finally:
-        fresh.unpersist()
+        decoded.unpersist()
+    written = spark.read.schema(STAGED_SCHEMA).parquet(targets.staging).where(F.col(BATCH_COLUMN) == batch_id)
+    counts = written.groupBy("year", "month").agg(F.count(F.lit(1)).alias("n")).withColumn(
+        BATCH_COLUMN, F.lit(batch_id).cast("long")
+    )
+    _write_batch(counts, targets.counts, [BATCH_COLUMN])
 
 
 def stage_arrival_stream(spark: SparkSession, source: str, lookups: Lookups, targets: StreamTargets,
