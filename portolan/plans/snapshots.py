@@ -85,7 +85,7 @@ def replace_staging_month(spark: SparkSession, data_dir: str, reload: tuple[int,
     """
     path = f"{new_run_folder(spark, 'monthly-staging')}/staging_immigrations"
     lookups = lookups_for(spark, data_dir)
-    SN.replace_months(staged_arrivals(spark, data_dir, check_ids=True), path)
+    SN.replace_months(stage_arrivals(read_arrivals(spark, data_dir), lookups, check_ids=True), path)
     month_partitioned_staging(spark, data_dir, path, [reload], lookups)
     stored = SN.read_months(spark, path, S.STAGING_IMMIGRATIONS.struct())
     return stored.groupBy("year", "month").agg(F.count(F.lit(1)).alias("row_count"))
