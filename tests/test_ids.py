@@ -73,3 +73,16 @@ def test_written_dataset_with_clashing_ids_is_rewritten_unique(spark, sf_small,
     again = spark.read.parquet(path)
     assert again.count() == 40 and again.select("immigrant_id").distinct().count() == 40
     assert rekey_written(again, ARRIVAL_COLUMNS, "immigrant_id") is None
+
+
+def test_row_keys_tell_null_positions_apart(spark):
+    from itertools import product
+
+    from portolan.functions.keys import row_fingerprint, row_key
+
+    values = [None, 0, 1]
+    rows = list(product(values, values, values))
+    frame = spark.createDataFrame(rows, "a int, b int, c int")
+    keyed = frame.select(row_key("a", "b", "c").alias("k"), *row_fingerprint("a", "b", "c")).collect()
+    assert len({r["k"] for r in keyed}) == len(rows)
+    assert len({(r["_fp_a"], r["_fp_b"]) for r in keyed}) == len(rows)
