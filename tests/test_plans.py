@@ -70,3 +70,12 @@ def test_snapshot_restore_prunes_other_months(spark, sf_small, scratch):
 def test_reports_aggregate_before_joining(spark, sf_small):
     plan = _plan(reports.arrival_share_by_state(spark, sf_small))
     assert "HashAggregate" in plan
+
+
+def test_skewed_groups_are_split_before_their_final_merge(spark, sf_small):
+    sketch = _plan(reports.approx_distinct_travellers_by_state(spark, sf_small))
+    assert "hll_union_agg" in sketch and "keys=[state_address#" in sketch and "_salt#" in sketch
+    ranked = _plan(reports.top_airlines_by_state(spark, sf_small))
+    assert ranked.count("Window [row_number()") == 2
+    quantiles = _plan(reports.approx_age_quantiles_by_visa(spark, sf_small))
+    assert "percentile_approx" not in quantiles and "Window [sum(" in quantiles
