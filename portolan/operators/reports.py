@@ -380,3 +380,12 @@ def raw_null_profile(raw: DataFrame) -> DataFrame:
     return wide.select(
         F.expr(f"stack({len(raw.schema.fields)}, {parts}) AS (column_name, null_count, nan_count, empty_count)")
     )
+
+
+def arrivals_per_resident_by_state(shares: DataFrame, population: DataFrame) -> DataFrame:
+    """Arrivals per 1000 residents of each state's listed cities, both sides already aggregated."""
+    joined = shares.select("state_code", "n").join(
+        population.select("state_code", F.col("total_population").alias("population")), "state_code", "inner"
+    )
+    rate = F.lit(1000.0) * F.col("n").cast("double") / F.col("population").cast("double")
+    return joined.withColumn("arrivals_per_1000_residents", F.when(F.col("population") != 0, rate))

@@ -122,6 +122,25 @@ FROM grouped g JOIN fb ON g.state_code = fb.state_code
 """
 
 
+def arrivals_per_resident_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each state's arrivals per 1000 residents of its listed cities, each city counted once."""
+    shares = arrival_share_by_state(spark, data_dir)
+    return R.arrivals_per_resident_by_state(shares, state_population_profile(spark, data_dir))
+
+
+ARRIVALS_PER_RESIDENT_BY_STATE_SQL = f"""{_STAGING}, cities AS ({STAGED_CITIES_SQL}), {_SHARE_BODY},
+pop AS (
+  SELECT state_code, CAST(sum(total_population) AS BIGINT) AS population
+  FROM (SELECT DISTINCT city, state_code, male_population, female_population, total_population,
+          num_of_veterans, no_of_immigrants, avg_household_size FROM cities)
+  GROUP BY state_code)
+SELECT g.state_code, g.n, p.population,
+  CASE WHEN p.population <> 0 THEN 1000.0 * CAST(g.n AS DOUBLE) / CAST(p.population AS DOUBLE) END
+    AS arrivals_per_1000_residents
+FROM grouped g JOIN pop p ON g.state_code = p.state_code
+"""
+
+
 def top_resident_countries_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top-ten report: the limit is the feature, applied after a full aggregation."""
     return R.top_resident_countries_by_month(_staging(spark, data_dir))
@@ -472,6 +491,9 @@ def over_warehouse(warehouse) -> dict[str, DataFrame]:
         "arrival_share_by_state": shares,
         "foreign_born_share_by_state": foreign_born,
         "arrivals_per_foreign_born_by_state": R.arrivals_per_foreign_born_by_state(shares, foreign_born),
+        "arrivals_per_resident_by_state": R.arrivals_per_resident_by_state(
+            shares, R.state_population_profile(geography, us_cities)
+        ),
         "top_resident_countries_by_month": R.top_resident_countries_by_month(staging),
         "arrivals_by_visa_and_mode": R.arrivals_by_visa_and_mode(staging),
         "stay_length_by_visa_type": R.stay_length_by_visa_type(staging),

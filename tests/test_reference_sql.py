@@ -50,6 +50,7 @@ PAIRS = [
     (reports.late_capture_records, reports.LATE_CAPTURE_RECORDS_SQL),
     (reports.duplicate_collapse_report, reports.DUPLICATE_COLLAPSE_REPORT_SQL),
     (reports.resent_record_report, reports.RESENT_RECORD_REPORT_SQL),
+    (reports.arrivals_per_resident_by_state, reports.ARRIVALS_PER_RESIDENT_BY_STATE_SQL),
     (reports.state_population_profile, reports.STATE_POPULATION_PROFILE_SQL),
     (reports.state_age_profile, reports.STATE_AGE_PROFILE_SQL),
     (reports.age_birth_year_mismatch, reports.AGE_BIRTH_YEAR_MISMATCH_SQL),
