@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import base64
 import gzip
+import math
 import uuid
 from collections.abc import Iterator
 from datetime import datetime, timezone
@@ -30,6 +31,8 @@ from portolan.sources.workspace import new_run_folder
 SHARED_FROM = 1000
 #: Records this close together are fetched by one read, up to the second size, in bytes.
 GAP, READ = 64 * 1024, 8 * 1024 * 1024
+#: Archive bytes that one task reads.
+TASK_BYTES = 16 * 1024 * 1024
 INDEX_SCHEMA = "page_id long, url string, payload_digest string, record_type string, refers_to long, file string, offset long, length long"
 INDEX_ROWS = pa.schema([
     ("page_id", pa.int64()), ("url", pa.string()), ("payload_digest", pa.string()), ("record_type", pa.string()),
@@ -126,7 +129,8 @@ def write_archives(pages: DataFrame) -> DataFrame:
 
 def read_records(index: DataFrame) -> DataFrame:
     """The records that ``index`` lists, with their payloads; null for revisits."""
-    ordered = index.select("file", "offset", "length").repartitionByRange("file", "offset").sortWithinPartitions("file", "offset")
+    tasks = math.ceil((index.agg(F.sum("length")).first()[0] or 1) / TASK_BYTES)
+    ordered = index.select("file", "offset", "length").repartitionByRange(tasks, "file", "offset").sortWithinPartitions("file", "offset")
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[tuple[int, int]]]]:
         """Neighbouring records of one file that one read can fetch."""
