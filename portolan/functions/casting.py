@@ -31,6 +31,12 @@ def to_type(col: Column, type_name: str) -> Column:
     return col.try_cast(type_name)
 
 
+def admitted_until(col: Column) -> Column:
+    """The day that eight digits name as MMddyyyy; NULL for all other text."""
+    day = F.concat_ws("-", F.substring(col, 5, 4), F.substring(col, 1, 2), F.substring(col, 3, 2))
+    return F.when(col.rlike(r"^[0-9]{8}\z") & (F.substring(col, 5, 4) != "0000"), day.try_cast("date"))
+
+
 def day_number_to_date(col: Column) -> Column:
     """Date that lies ``floor(col)`` days after 1960-01-01.
 

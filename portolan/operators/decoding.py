@@ -3,13 +3,14 @@
 A decode is a left equi-join of the rows with a ``(code, label)`` dictionary on
 the lower-cased code, followed by one ``CASE`` that applies the field's rules
 for missing and unknown codes. Dictionaries are validated first: a key that
-repeats after lower-casing would multiply rows, and the validation's row count
-is the size bound that allows a broadcast join.
+repeats after lower-casing would multiply rows. Spark broadcasts a dictionary
+that is small enough by its size in bytes, and shuffles a larger one.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,10 +18,6 @@ from pyspark.sql import functions as F
 from portolan.schemas import INVALID_PREFIX, NOT_PROVIDED
 from portolan.sources.inputs import CodeDictionaries
 
-BROADCAST_ROW_LIMIT = 200_000
-"""Largest dictionary, in rows, shipped to every executor; larger ones are shuffle-joined."""
-
-
 class DictionaryError(ValueError):
     """A code dictionary has repeated keys or missing codes or labels."""
 
@@ -32,20 +29,19 @@ class UnknownCodeError(ValueError):
 def dictionary_report(dicts: CodeDictionaries) -> DataFrame:
     """One row per dictionary: entries, repeated_keys, missing and passed.
 
-    The four dictionaries are tagged and unioned, then checked by a single
-    grouped aggregate.
+    An empty dictionary has a row too and passes: every code is then unknown.
     """
-    tagged = None
-    for name, frame in dicts.named().items():
-        part = frame.select(F.lit(name).alias("dictionary"), "code", "label")
-        tagged = part if tagged is None else tagged.unionByName(part)
     code, label = F.col("code"), F.col("label")
     missing = code.isNull() | label.isNull() | (code == "") | (label == "")
-    report = tagged.groupBy("dictionary").agg(
-        F.count(F.lit(1)).alias("entries"),
-        (F.count(F.lit(1)) - F.count_distinct(F.lower(code))).alias("repeated_keys"),
-        F.count_if(missing).alias("missing"),
-    )
+    parts = [
+        frame.agg(
+            F.count(F.lit(1)).alias("entries"),
+            (F.count(F.lit(1)) - F.count_distinct(F.lower(code))).alias("repeated_keys"),
+            F.count_if(missing).alias("missing"),
+        ).select(F.lit(name).alias("dictionary"), "*")
+        for name, frame in dicts.named().items()
+    ]
+    report = reduce(DataFrame.unionByName, parts)
     return report.withColumn("passed", (F.col("repeated_keys") == 0) & (F.col("missing") == 0))
 
 
@@ -55,7 +51,6 @@ class Lookup:
 
     name: str
     frame: DataFrame
-    entries: int
 
     def join_side(self) -> DataFrame:
         """One row per lower-cased code with its trimmed label.
@@ -64,10 +59,9 @@ class Lookup:
         aggregate lets Catalyst see it too, so a report that reads no label
         drops the join altogether.
         """
-        side = self.frame.groupBy(F.lower(F.col("code")).alias("code")).agg(
+        return self.frame.groupBy(F.lower(F.col("code")).alias("code")).agg(
             F.max(F.rtrim(F.col("label"))).alias("label")
         )
-        return F.broadcast(side) if self.entries <= BROADCAST_ROW_LIMIT else side
 
 
 @dataclass
@@ -92,10 +86,9 @@ def validate_dictionaries(dicts: CodeDictionaries) -> tuple[list, Lookups]:
             if not r["passed"]
         )
         raise DictionaryError(f"code dictionaries failed validation: {details}")
-    entries = {r["dictionary"]: r["entries"] for r in rows}
     named = dicts.named()
     lookups = Lookups(
-        *(Lookup(n, named[n], entries[n]) for n in ("visa_codes", "mode_codes", "state_codes", "country_codes"))
+        *(Lookup(n, named[n]) for n in ("visa_codes", "mode_codes", "state_codes", "country_codes"))
     )
     return rows, lookups
 
@@ -137,17 +130,6 @@ def unknown_visa_error(code: Column) -> Column:
     )
 
 
-def visa_guard(visa_type: Column) -> Column:
-    """Filter condition that forces the decoded ``visa_type`` to be evaluated.
-
-    Every staged row has a visa label ('not provided' for a missing code), so
-    the condition holds on every row; the decode itself raises on a code
-    without a label. Filtering on it keeps that check in every plan, whether
-    or not a report reads the label.
-    """
-    return visa_type.isNotNull()
-
-
 def mode_text(mode: Column) -> Column:
     """Transport code as text, '4' (not reported) when missing."""
     return F.coalesce(mode.cast("string"), F.lit("4"))
@@ -181,8 +163,7 @@ def decode_mode(df: DataFrame, lookups: Lookups, mode: str = "mode",
 def require_known_visa_codes(codes: DataFrame, lookups: Lookups, code: str = "visa_code") -> None:
     """Fail, naming the codes, if any non-null visa code has no label.
 
-    ``codes`` should already be small (the distinct codes of a column); the
-    anti-join and the bounded collect only serve the error message.
+    Reads the one column, and brings back only distinct codes that are unknown.
     """
     side = lookups.visa.join_side().select(F.col("code").alias("__visa_code"))
     unknown = (
@@ -191,6 +172,6 @@ def require_known_visa_codes(codes: DataFrame, lookups: Lookups, code: str = "vi
         .distinct()
         .join(side, F.col(code).cast("string") == F.col("__visa_code"), "left_anti")
     )
-    found = [r[0] for r in unknown.limit(20).collect()]
+    found = [r[0] for r in unknown.collect()]
     if found:
-        raise UnknownCodeError(f"visa codes absent from visa_codes: {sorted(found)}")
+        raise UnknownCodeError(f"visa code absent from visa_codes: {', '.join(map(str, sorted(found)))}")

@@ -3,26 +3,29 @@
 An id is a 64-bit hash of the row's values (``portolan.functions.row_key``), so
 it is the same on every rerun, whatever the file order, partitioning or month
 slice a row was loaded with. Hashes can collide, and at a hundred billion rows
-some will, so ids are checked before use: rows whose id repeats are re-keyed
-from their id and their rank among the clashing rows in value order, and the
-check runs again. Only clashing rows move; every other id is the plain hash.
+some will. The rows are therefore written once, with the id and a second hash of
+the same values. The ids that repeat are found from the id column alone, and the
+few rows that hold them get a new id derived from their second hash while the
+rows are read. The plan is the same whether or not ids clash.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from portolan.functions.keys import row_key
+from portolan.functions.keys import row_fingerprint, row_key
+from portolan.sources.workspace import new_run_folder
 
-CLASH_BROADCAST_LIMIT = 100_000
-MAX_REKEY_ROUNDS = 4
+SECOND_KEY, NEW_ID = "_second_key", "_new_id"
+OFFERS = 4
+"""New ids that a clashing row can choose from; it takes the first that no other row has."""
 
 
 class DuplicateIdError(RuntimeError):
-    """Ids still repeat after re-keying."""
+    """Ids still repeat after re-keying, because the rows themselves repeat."""
 
 
 def assign_row_ids(df: DataFrame, columns: Sequence[str], id_col: str) -> DataFrame:
@@ -36,48 +39,43 @@ def repeated_ids(df: DataFrame, id_col: str) -> DataFrame:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and read it from there.
+    """Write ``df`` as Parquet to the shared work folder and read it from there.
 
-    Cuts the lineage so checks and later steps do not recompute the input.
+    Cuts the lineage, and lets later steps read only the columns they need.
     """
-    return df.checkpoint(eager=True)
-
-
-def ensure_unique_ids(df: DataFrame, columns: Sequence[str], id_col: str) -> DataFrame:
-    """Materialize ``df`` and make ``id_col`` unique, re-keying clashes only.
-
-    ``df`` must hold distinct rows of ``columns``. Returns a checkpointed
-    DataFrame whose ids were checked unique; raises ``DuplicateIdError`` if
-    re-keying does not settle within a few rounds (identical rows, or an
-    astronomically unlucky input).
-    """
-    keyed = materialize(df)
-    for round_no in range(1, MAX_REKEY_ROUNDS + 1):
-        clashes = repeated_ids(keyed, id_col).select(id_col)
-        n_clashes = clashes.count()
-        if n_clashes == 0:
-            return keyed
-        if n_clashes <= CLASH_BROADCAST_LIMIT:
-            clashes = F.broadcast(clashes)
-        order = Window.partitionBy(id_col).orderBy(*[F.col(c).asc_nulls_first() for c in columns])
-        moved = keyed.join(clashes, id_col, "left_semi").withColumn(
-            id_col, F.xxhash64(F.lit(round_no), F.col(id_col), F.row_number().over(order))
+    path = new_run_folder(df.sparkSession, "keyed-rows")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def new_ids(keyed: DataFrame, id_col: str) -> DataFrame:
+    """``(id_col, second key, new id)`` for the rows of ``keyed`` whose id repeats."""
+    repeated = materialize(repeated_ids(keyed, id_col).select(id_col))
+    clashing = keyed.select(id_col, SECOND_KEY).join(repeated, id_col, "left_semi")
+    choices = F.array(*[F.xxhash64(F.lit(k), F.col(id_col), F.col(SECOND_KEY)) for k in range(OFFERS)])
+    offers = materialize(clashing.select(id_col, SECOND_KEY, F.posexplode(choices).alias("_k", NEW_ID)))
+    taken = keyed.select(F.col(id_col).alias(NEW_ID)).join(offers.select(NEW_ID).distinct(), NEW_ID, "left_semi").distinct()
+    found = materialize(
+        offers.join(taken, NEW_ID, "left_anti").groupBy(id_col, SECOND_KEY).agg(
+            F.min_by(NEW_ID, "_k").alias(NEW_ID), F.count(F.lit(1)).alias("_offers")
         )
-        kept = keyed.join(clashes, id_col, "left_anti")
-        keyed = materialize(kept.unionByName(moved))
-    raise DuplicateIdError(f"ids in {id_col} still repeat after {MAX_REKEY_ROUNDS} rounds")
+    )
+    if not repeated_ids(found, NEW_ID).isEmpty() or not found.where(F.col("_offers") > OFFERS).isEmpty():
+        raise DuplicateIdError(f"ids in {id_col} repeat because whole rows repeat")
+    return found.drop("_offers")
 
 
-def rekey_written(df: DataFrame, columns: Sequence[str], id_col: str) -> DataFrame | None:
-    """Check ids of an already written dataset; return re-keyed rows only if ids repeat.
+def ensure_unique_ids(df: DataFrame, columns: Sequence[str], id_col: str) -> DataFrame:
+    """Write ``df`` once and make ``id_col`` unique, re-keying clashing rows only.
 
-    The common case costs one aggregate over the id column and returns None.
-    On a clash the rows are re-keyed from a checkpoint, so the caller may
-    overwrite the dataset it read them from.
+    ``df`` must hold distinct rows of ``columns``; repeated rows raise
+    ``DuplicateIdError``.
     """
-    if repeated_ids(df, id_col).isEmpty():
-        return None
-    return ensure_unique_ids(df, columns, id_col)
+    keyed = materialize(df.withColumn(SECOND_KEY, row_fingerprint(*columns)[1]))
+    return (
+        keyed.join(new_ids(keyed, id_col), [id_col, SECOND_KEY], "left")
+        .withColumn(id_col, F.coalesce(NEW_ID, id_col)).select(df.columns)
+    )
 
 
 def with_unique_row_ids(df: DataFrame, columns: Sequence[str], id_col: str) -> DataFrame:

@@ -183,6 +183,16 @@ def stay_length_by_visa_type(staging: DataFrame) -> DataFrame:
     )
 
 
+def stay_length_outliers(staging: DataFrame) -> DataFrame:
+    """Trips that end after their ``limit`` or last more than 1095 days, per visa type."""
+    past = F.coalesce(F.col("departure_date") > F.col("limit"), F.lit(False))
+    years = F.col("stay") > 1095
+    return _trips(staging).groupBy("visa_type").agg(
+        _count("trips"), F.count_if(past).alias("past_limit"), F.count_if(years).alias("multi_year"),
+        F.count_if(past | years).alias("outliers"),
+    )
+
+
 def missing_departure_rate_by_country(staging: DataFrame) -> DataFrame:
     counts = staging.groupBy("resident_country").agg(
         _count(), F.count_if(F.col("departure_date").isNull()).alias("missing")
@@ -197,16 +207,14 @@ def age_band_by_gender(staging: DataFrame) -> DataFrame:
 
 
 def _month_index(year: Column, month: Column) -> Column:
-    return year * 12 + month
+    return year.cast("bigint") * 12 + month
 
 
 def month_over_month_change(influx: DataFrame) -> DataFrame:
-    """Each month's arrivals against the previous calendar month's."""
-    cur = influx.withColumn("_idx", _month_index(F.col("year"), F.col("month")))
-    prev = influx.select(
-        (_month_index(F.col("year"), F.col("month")) + 1).alias("_idx"), F.col("n").alias("prev_n")
-    )
-    out = cur.join(prev, "_idx", "left")
+    """Each month's arrivals against the previous calendar month's, in one pass over the counts."""
+    before = Window.orderBy(_month_index(F.col("year"), F.col("month"))).rangeBetween(-1, -1)
+    dated = F.col("year").isNotNull() & F.col("month").isNotNull()
+    out = influx.withColumn("prev_n", F.when(dated, F.max("n").over(before)))
     change = F.col("n") - F.col("prev_n")
     return out.select(
         "year",
@@ -264,7 +272,7 @@ def departures_before_arrival(travel_info: DataFrame) -> DataFrame:
 
 def age_birth_year_mismatch(staging: DataFrame) -> DataFrame:
     rows = staging.where(F.col("age").isNotNull() & F.col("birth_year").isNotNull())
-    off = F.abs(F.col("year") - F.col("birth_year") - F.col("age")) > 1
+    off = F.abs(F.col("year").cast("bigint") - F.col("birth_year") - F.col("age")) > 1
     counts = rows.groupBy("resident_country").agg(
         _count("checked"), F.count_if(off).alias("mismatched")
     )

@@ -10,6 +10,8 @@ decoding must keep different ids.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,7 +24,7 @@ from portolan.operators.decoding import (
     decode_state,
     decode_visa,
     mode_text,
-    visa_guard,
+    require_known_visa_codes,
 )
 from portolan.operators.ids import assign_row_ids, with_unique_row_ids
 from portolan.schemas import (
@@ -51,16 +53,21 @@ def filled_arrivals(raw: DataFrame) -> DataFrame:
     return fill_missing_text(typed_arrivals(raw), ARRIVAL_TEXT_COLUMNS)
 
 
+def filled_arrivals_with(raw: DataFrame, extra: dict[str, str]) -> DataFrame:
+    """``filled_arrivals`` next to further raw columns, given with their types."""
+    types = [*ARRIVAL_WORKING_TYPES, *extra.items()]
+    return fill_missing_text(keep_and_cast(renamed_arrivals(raw), types), ARRIVAL_TEXT_COLUMNS)
+
+
 def distinct_arrivals(raw: DataFrame) -> DataFrame:
     """One row per distinct combination of the twelve typed and filled attributes."""
     return distinct_rows(filled_arrivals(raw))
 
 
-def decode_arrivals(rows: DataFrame, lookups: Lookups) -> DataFrame:
-    """Decode keyed distinct rows into the staging layout.
+def decode_arrivals(rows: DataFrame, lookups: Lookups, keep: Sequence[str] = ()) -> DataFrame:
+    """Decode keyed distinct rows into the staging layout, followed by the columns ``keep``.
 
-    The four dictionary joins are broadcast hash joins (dictionaries are
-    validated and size-checked), so decoding adds no shuffle.
+    Dictionaries are small, so Spark broadcasts them and decoding adds no shuffle.
     """
     out = rows.withColumn("mode", mode_text(F.col("mode")))
     out = decode_mode(out, lookups)
@@ -70,7 +77,7 @@ def decode_arrivals(rows: DataFrame, lookups: Lookups) -> DataFrame:
     out = out.withColumn("arrival_date", day_number_to_date(F.col("arrival_date"))).withColumn(
         "departure_date", day_number_to_date(F.col("departure_date"))
     )
-    return out.select(STAGING_IMMIGRATIONS.names)
+    return out.select(*STAGING_IMMIGRATIONS.names, *keep)
 
 
 def stage_arrivals(raw: DataFrame, lookups: Lookups, check_ids: bool = True) -> DataFrame:
@@ -81,16 +88,17 @@ def stage_arrivals(raw: DataFrame, lookups: Lookups, check_ids: bool = True) ->
     never read ids pass False and keep a single lazy plan, where the unused id
     expression is pruned away.
 
-    A visa code without a label fails the job, naming the code, even in
-    reports that read no visa label: the guard is a filter on the decoded
-    rows, which Catalyst never prunes, and it costs no extra pass.
+    A visa code without a label fails the job, naming the code. The check scans
+    the visa column alone before anything else is planned, so it holds for every
+    report, whatever rows the report filters out.
     """
+    require_known_visa_codes(typed_arrivals(raw).select("visa_code"), lookups)
     rows = distinct_arrivals(raw)
     if check_ids:
         rows = with_unique_row_ids(rows, ARRIVAL_COLUMNS, ID_COLUMN)
     else:
         rows = assign_row_ids(rows, ARRIVAL_COLUMNS, ID_COLUMN)
-    return decode_arrivals(rows, lookups).where(visa_guard(F.col("visa_type")))
+    return decode_arrivals(rows, lookups)
 
 
 # Reference SQL (DuckDB, over the raw tables registered as views under their

@@ -9,15 +9,17 @@ DuckDB, over the raw tables registered as views under their names.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from portolan.operators import reports as R
 from portolan.operators import star
 from portolan.operators.cleaning import fill_missing_text, keep_and_cast
-from portolan.plans.arrivals import STAGED_ARRIVALS_SQL, filled_arrivals, renamed_arrivals
+from portolan.operators.decoding import decode_state, decode_visa, require_known_visa_codes
+from portolan.plans.arrivals import FILLED_ARRIVALS_SQL, STAGED_ARRIVALS_SQL, filled_arrivals_with, renamed_arrivals
 from portolan.plans.cities import STAGED_CITIES_SQL
-from portolan.plans.staging import staged_arrivals, staged_cities
+from portolan.plans.staging import lookups_for, staged_arrivals, staged_cities
+from portolan.functions.casting import admitted_until, day_number_to_date
 from portolan.functions.keys import row_fingerprint
 from portolan.schemas import ARRIVAL_COLUMNS, ARRIVAL_TEXT_COLUMNS, ARRIVAL_WORKING_TYPES, RAW_ARRIVAL_SCHEMA
 from portolan.sources.inputs import read_arrivals
@@ -26,6 +28,13 @@ _STAGING = f"WITH staging AS ({STAGED_ARRIVALS_SQL})"
 _CITIES = f"WITH cities AS ({STAGED_CITIES_SQL})"
 
 
+def _typed_with(column: str) -> str:
+    """Reference SQL for the typed and filled attributes next to one raw column."""
+    return FILLED_ARRIVALS_SQL.replace("gender, airline, mode\nFROM", f"gender, airline, mode, {column}\nFROM").replace(
+        "TRY_CAST(trunc(i94mode) AS INTEGER) AS mode\n", f"TRY_CAST(trunc(i94mode) AS INTEGER) AS mode, {column}\n"
+    ).replace("AS airline, mode\n", f"AS airline, mode, {column}\n")
+
+
 def _staging(spark: SparkSession, data_dir: str) -> DataFrame:
     return staged_arrivals(spark, data_dir, check_ids=False)
 
@@ -383,33 +392,89 @@ RAW_NULL_PROFILE_SQL = "\nUNION ALL\n".join(
 def duplicate_collapse_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw rows, exact repeats and surviving staged rows per capture month.
 
-    Rows are told apart by their 128-bit fingerprint (``row_fingerprint``),
-    so both distinct counts shuffle about 24 bytes per row (month and
-    fingerprint, after map-side combining) rather than 24 or 12 full columns.
+    Rows are told apart by 128-bit fingerprints (``row_fingerprint``), one of all raw
+    columns and one of the twelve staged attributes. One scan computes both, and the
+    shuffles carry fingerprints, not rows.
     """
     raw = read_arrivals(spark, data_dir)
-    month = [F.col("i94yr").try_cast("int").alias("year"), F.col("i94mon").try_cast("int").alias("month")]
-    copies = raw.select(*month, *row_fingerprint(*raw.columns)).groupBy("year", "month", "_fp_a", "_fp_b").agg(
-        F.count(F.lit(1)).alias("_copies")
-    )
-    raw_counts = copies.groupBy("year", "month").agg(
-        F.sum("_copies").alias("raw_rows"), F.count(F.lit(1)).alias("_distinct")
+    whole = [key.alias(name) for key, name in zip(row_fingerprint(*raw.columns), ("_raw_a", "_raw_b"))]
+    rows = filled_arrivals_with(raw.select("*", *whole), {"_raw_a": "bigint", "_raw_b": "bigint"})
+    require_known_visa_codes(rows.select("visa_code"), lookups_for(spark, data_dir))
+    month, staged = ["year", "month"], ["_fp_a", "_fp_b"]
+    copies = rows.select(*month, "_raw_a", "_raw_b", *row_fingerprint(*ARRIVAL_COLUMNS)).groupBy(
+        *month, *staged, "_raw_a", "_raw_b"
+    ).agg(F.count(F.lit(1)).alias("n"))
+    per_staged = copies.groupBy(*month, *staged).agg(F.sum("n").alias("n"), F.sum(F.col("n") - 1).alias("repeats"))
+    return per_staged.groupBy(*month).agg(
+        F.sum("n").alias("raw_rows"), F.sum("repeats").alias("exact_repeats"), F.count(F.lit(1)).alias("staged_rows")
     )
-    staged = (
-        filled_arrivals(raw)
-        .select("year", "month", *row_fingerprint(*ARRIVAL_COLUMNS))
-        .distinct()
-        .groupBy("year", "month")
-        .agg(F.count(F.lit(1)).alias("staged_rows"))
-    )
-    out = raw_counts.join(staged, ["year", "month"], "left")
-    return out.select(
-        "year",
-        "month",
-        "raw_rows",
-        (F.col("raw_rows") - F.col("_distinct")).alias("exact_repeats"),
-        F.coalesce(F.col("staged_rows"), F.lit(0)).cast("bigint").alias("staged_rows"),
+
+
+def arrivals_by_port_and_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Arrivals per port of entry and capture month; equal travellers at two ports count at each."""
+    rows = filled_arrivals_with(read_arrivals(spark, data_dir), {"i94port": "string"})
+    distinct = rows.select("year", "month", F.col("i94port").alias("port"), *row_fingerprint(*ARRIVAL_COLUMNS)).distinct()
+    return distinct.groupBy("year", "month", "port").agg(F.count(F.lit(1)).alias("n"))
+
+
+ARRIVALS_BY_PORT_AND_MONTH_SQL = f"""
+WITH typed AS ({_typed_with("i94port")})
+SELECT year, month, i94port AS port, count(*) AS n FROM (SELECT DISTINCT * FROM typed) GROUP BY ALL
+"""
+
+
+def visa_class_mix_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Arrivals per visa class and decoded state, with each class's share of its state."""
+    rows = filled_arrivals_with(read_arrivals(spark, data_dir), {"visatype": "string"})
+    counts = rows.select("address", "visatype", *row_fingerprint(*ARRIVAL_COLUMNS)).distinct().groupBy(
+        "address", "visatype").agg(F.count(F.lit(1)).alias("n"))
+    states = decode_state(counts, lookups_for(spark, data_dir)).groupBy("state_address", "visatype").agg(F.sum("n").alias("n"))
+    total = F.sum("n").over(Window.partitionBy("state_address"))
+    return states.withColumn("pct", 100.0 * F.col("n") / total)
+
+
+VISA_CLASS_MIX_BY_STATE_SQL = f"""
+WITH typed AS ({_typed_with("visatype")}), decoded AS (
+  SELECT CASE WHEN address = 'not provided' THEN address ELSE coalesce(rtrim(s.label), 'invalid code ' || address) END
+    AS state_address, visatype
+  FROM (SELECT DISTINCT * FROM typed) t LEFT JOIN state_codes s ON lower(s.code) = lower(t.address)),
+counts AS (SELECT state_address, visatype, count(*) AS n FROM decoded GROUP BY ALL)
+SELECT *, 100.0 * n / sum(n) OVER (PARTITION BY state_address) AS pct FROM counts
+"""
+
+
+def stay_length_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per visa type, trips that outlast the admitted-until date or three years.
+
+    A trip's limit is the latest valid date among the raw records merged into it.
+    """
+    lookups = lookups_for(spark, data_dir)
+    rows = filled_arrivals_with(read_arrivals(spark, data_dir), {"dtaddto": "string"})
+    require_known_visa_codes(rows.select("visa_code"), lookups)
+    limits = rows.withColumn("_limit", admitted_until(F.col("dtaddto"))).groupBy(*ARRIVAL_COLUMNS).agg(F.max("_limit").alias("limit"))
+    dated = limits.select(
+        "visa_code", "limit", day_number_to_date(F.col("arrival_date")).alias("arrival_date"),
+        day_number_to_date(F.col("departure_date")).alias("departure_date"),
     )
+    return R.stay_length_outliers(decode_visa(dated, lookups))
+
+
+STAY_LENGTH_OUTLIERS_SQL = f"""
+WITH typed AS ({_typed_with("dtaddto")}), limited AS (
+  SELECT * EXCLUDE (dtaddto), max(CASE WHEN regexp_full_match(dtaddto, '[0-9]{{8}}') AND dtaddto[5:8] > '0000'
+    THEN TRY_CAST(dtaddto[5:8] || '-' || dtaddto[1:2] || '-' || dtaddto[3:4] AS DATE) END) AS last_day
+  FROM typed GROUP BY ALL),
+trips AS (
+  SELECT CASE WHEN visa_code IS NULL THEN 'not provided' ELSE rtrim(v.label) END AS visa_type, last_day,
+    DATE '1960-01-01' + TRY_CAST(floor(arrival_date) AS INTEGER) AS a,
+    DATE '1960-01-01' + TRY_CAST(floor(departure_date) AS INTEGER) AS d
+  FROM limited LEFT JOIN visa_codes v ON lower(v.code) = CAST(visa_code AS VARCHAR)
+  WHERE arrival_date BETWEEN -100000 AND 100000 AND departure_date BETWEEN -100000 AND 100000)
+SELECT visa_type, count(*) AS trips, count(*) FILTER (WHERE d > last_day) AS past_limit,
+  count(*) FILTER (WHERE d - a > 1095) AS multi_year,
+  count(*) FILTER (WHERE coalesce(d > last_day, false) OR d - a > 1095) AS outliers
+FROM trips WHERE d >= a GROUP BY visa_type
+"""
 
 
 DUPLICATE_COLLAPSE_REPORT_SQL = f"""{_STAGING},

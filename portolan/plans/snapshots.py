@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from portolan import schemas as S
 from portolan.plans.arrivals import STAGED_ARRIVALS_SQL, stage_arrivals
 from portolan.plans.cities import STAGED_CITIES_SQL
-from portolan.plans.staging import lookups_for, staged_arrivals, staged_cities
+from portolan.plans.staging import lookups_for, month_slice, staged_arrivals, staged_cities
 from portolan.plans.warehouse import Inputs, new_warehouse, stage_to_lake
 from portolan.sources import snapshots as SN
 from portolan.sources.files import load_parquet_into, write_parquet
@@ -67,13 +67,11 @@ def restore_staging_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def month_partitioned_staging(spark: SparkSession, data_dir: str, path: str,
                               months: list[tuple[int, int]], lookups=None) -> None:
-    """Clean and upsert each listed (year, month) of the raw arrivals into ``path``."""
+    """Clean each listed (year, month) of the raw arrivals and make it that month's content in ``path``."""
     raw = read_arrivals(spark, data_dir)
     lookups = lookups or lookups_for(spark, data_dir)
     for year, month in months:
-        wanted = raw.where((F.col("i94yr") >= year) & (F.col("i94yr") < year + 1)
-                           & (F.col("i94mon") >= month) & (F.col("i94mon") < month + 1))
-        SN.replace_months(stage_arrivals(wanted, lookups, check_ids=True), path)
+        SN.replace_month(stage_arrivals(month_slice(raw, year, month), lookups, check_ids=True), path, year, month)
 
 
 def replace_staging_month(spark: SparkSession, data_dir: str, reload: tuple[int, int] = (2017, 3)) -> DataFrame:

@@ -68,7 +68,7 @@ def assign_row_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def default_mode_code(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = read_arrivals(spark, data_dir).select("i94mode").distinct()
-    return raw.withColumn("mode", D.mode_text(to_int_truncating(F.col("i94mode"))))
+    return raw.withColumn("mode", D.mode_text(F.col("i94mode").try_cast("bigint")))
 
 
 def decode_transport_mode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,6 +130,11 @@ def load_month_slice(spark: SparkSession, raw_root: str, data_dir: str, year: in
     return A.stage_arrivals(raw, lookups_for(spark, data_dir), check_ids=True)
 
 
+def month_slice(raw: DataFrame, year: int, month: int) -> DataFrame:
+    """Raw records of one capture month."""
+    return raw.where((F.col("i94yr") >= year) & (F.col("i94yr") < year + 1) & (F.col("i94mon") >= month) & (F.col("i94mon") < month + 1))
+
+
 def load_arrivals_month_slice(spark: SparkSession, data_dir: str, year: int = 2016, month: int = 7) -> DataFrame:
     """Load and clean one capture month of arrival files that are not laid out by month.
 
@@ -137,10 +142,7 @@ def load_arrivals_month_slice(spark: SparkSession, data_dir: str, year: int = 20
     scan and row groups of other months are skipped by their statistics. Ids
     are the same as a full load's, because they depend only on row values.
     """
-    raw = read_arrivals(spark, data_dir)
-    wanted = raw.where((F.col("i94yr") >= year) & (F.col("i94yr") < year + 1)
-                       & (F.col("i94mon") >= month) & (F.col("i94mon") < month + 1))
-    return A.stage_arrivals(wanted, lookups_for(spark, data_dir), check_ids=True)
+    return A.stage_arrivals(month_slice(read_arrivals(spark, data_dir), year, month), lookups_for(spark, data_dir), check_ids=True)
 
 
 
@@ -170,7 +172,9 @@ CAST_CITY_COLUMNS_SQL = C.TYPED_CITIES_SQL
 FILL_MISSING_TEXT_SQL = A.FILLED_ARRIVALS_SQL
 DISTINCT_ARRIVAL_ROWS_SQL = A.DISTINCT_ARRIVALS_SQL
 
-DEFAULT_MODE_CODE_SQL = f"SELECT DISTINCT i94mode, {_MODE_TEXT} AS mode FROM arrival_records"
+DEFAULT_MODE_CODE_SQL = """
+SELECT DISTINCT i94mode, coalesce(CAST(TRY_CAST(trunc(i94mode) AS BIGINT) AS VARCHAR), '4') AS mode FROM arrival_records
+"""
 
 DECODE_TRANSPORT_MODE_SQL = f"""
 WITH m AS (SELECT DISTINCT {_MODE_TEXT} AS mode FROM arrival_records)

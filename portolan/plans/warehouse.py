@@ -17,7 +17,6 @@ from portolan import schemas as S
 from portolan.operators import quality as Q
 from portolan.operators import star
 from portolan.operators.decoding import Lookups, validate_dictionaries
-from portolan.operators.ids import rekey_written
 from portolan.plans.arrivals import STAGED_ARRIVALS_SQL, stage_arrivals
 from portolan.plans.cities import STAGED_CITIES_SQL, stage_cities
 from portolan.sources.files import load_parquet_into, write_parquet
@@ -57,32 +56,16 @@ def new_warehouse(spark: SparkSession, purpose: str = "warehouse") -> tuple[Ware
     return Warehouse(spark, new_name("portolan"), f"{root}/tables"), Lake(f"{root}/lake")
 
 
-def _write_keyed(df: DataFrame, path: str, id_col: str) -> None:
-    """Write a staging dataset, then check its ids on the written files.
-
-    Checking after the write spares a separate materialization of the rows;
-    in the rare case of a hash clash the dataset is re-keyed and rewritten.
-    """
-    write_parquet(df, path)
-    written = df.sparkSession.read.parquet(path)
-    order = [c for c in written.columns if c != id_col]
-    fixed = rekey_written(written, order, id_col)
-    if fixed is not None:
-        write_parquet(fixed, path)
-
-
 def stage_to_lake(inputs: Inputs, lake: Lake, lookups: Lookups | None = None) -> DataFrame:
     """Clean both inputs and write them as Parquet, replacing earlier contents.
 
-    Ids are checked unique on the written datasets before anything reads
-    them. Returns ``(dataset, row_count)`` read back from the written files.
+    Ids are made unique before anything is written. Returns ``(dataset, row_count)`` read back from the written files.
     """
     if lookups is None:
         _, lookups = validate_dictionaries(inputs.dictionaries)
     spark = inputs.arrivals.sparkSession
-    _write_keyed(stage_arrivals(inputs.arrivals, lookups, check_ids=False), lake.path("staging_immigrations"),
-                 "immigrant_id")
-    _write_keyed(stage_cities(inputs.cities, check_ids=False), lake.path("staging_cities"), "city_id")
+    write_parquet(stage_arrivals(inputs.arrivals, lookups, check_ids=True), lake.path("staging_immigrations"))
+    write_parquet(stage_cities(inputs.cities, check_ids=True), lake.path("staging_cities"))
     counts = Q.table_row_counts(
         {name: spark.read.parquet(lake.path(name)) for name in ("staging_immigrations", "staging_cities")}
     )

@@ -1,7 +1,8 @@
 """Month-partitioned copies of staging data: snapshots for rollback and month upserts.
 
-Both rely on dynamic partition overwrite: a write replaces only the partitions
-present in the written rows and leaves every other partition untouched. Reads
+A write of many months uses dynamic partition overwrite, which replaces only the
+partitions present in the rows. Rows are first brought together by partition, so
+the number of files follows the size of the data. Reads
 filter on the partition column, so only the requested month's files are
 listed and scanned (``PartitionFilters`` in the plan).
 """
@@ -16,8 +17,9 @@ SNAPSHOT_COLUMN = "snapshot_month"
 
 
 def _dynamic_overwrite(df: DataFrame, path: str, partition_by: list[str]) -> None:
+    spread = df.hint("rebalance", *[F.col(c) for c in partition_by])
     (
-        df.write.mode("overwrite")
+        spread.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(path)
@@ -58,6 +60,11 @@ def replace_months(df: DataFrame, path: str, month_columns: tuple[str, str] = ("
     _dynamic_overwrite(df, path, list(month_columns))
 
 
+def replace_month(df: DataFrame, path: str, year: int, month: int) -> None:
+    """Make ``df`` the whole content of one stored month; without rows the month ends up empty."""
+    df.drop("year", "month").write.mode("overwrite").parquet(f"{path}/year={year}/month={month}")
+
+
 def read_months(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """A month-partitioned staging table with the given column layout."""
     return spark.read.schema(schema).parquet(path).select(schema.fieldNames())

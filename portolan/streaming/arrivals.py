@@ -2,18 +2,17 @@
 
 A Structured Streaming file source feeds micro-batches to ``foreachBatch``.
 Each batch is cleaned exactly as the batch pipeline cleans the whole table
-(typed, filled, deduplicated, keyed, decoded), then rows already staged by an
-earlier batch are removed with an anti-join on ``(year, month, immigrant_id)``.
-Ids depend only on row values, so a repeat that arrives in a later batch has
-the same id and is dropped; the month columns restrict the anti-join to the
-staged partitions of the months the batch touches.
+(typed, filled, deduplicated, keyed, decoded). Staged rows keep a 128-bit
+fingerprint of their values, and an anti-join on it removes what an earlier
+batch has staged. Only the folders of the months that the batch touches are
+read, so the cost of a batch does not grow with other months.
 
 Rows of batch ``N`` are written to partitions ``batch_id=N`` with dynamic
-partition overwrite, and the anti-join only compares with batches before
-``N``. A batch replayed after a crash therefore recomputes the same rows and
-replaces its own partitions: nothing is lost or written twice. Monthly counts
-of newly staged rows are written per batch the same way, so the running
-influx is the sum of those small per-batch counts.
+partition overwrite, and are compared with batches before ``N`` only. A batch
+replayed after a crash therefore recomputes the same rows and replaces its own
+partitions: nothing is lost or written twice. Monthly counts of newly staged
+rows are written per batch the same way, so the running influx is the sum of
+those small per-batch counts.
 """
 
 from __future__ import annotations
@@ -26,14 +25,17 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from portolan.operators.decoding import Lookups
-from portolan.operators.ids import assign_row_ids
-from portolan.plans.arrivals import ID_COLUMN, decode_arrivals, distinct_arrivals
+from portolan.functions.keys import row_fingerprint
+from portolan.operators.decoding import Lookups, require_known_visa_codes
+from portolan.operators.ids import assign_row_ids, materialize, repeated_ids
+from portolan.plans.arrivals import ID_COLUMN, decode_arrivals, distinct_arrivals, typed_arrivals
 from portolan.schemas import ARRIVAL_COLUMNS, RAW_ARRIVAL_SCHEMA, STAGING_IMMIGRATIONS
 
 BATCH_COLUMN = "batch_id"
+FINGERPRINT = ["_fp_a", "_fp_b"]
 STAGED_SCHEMA = T.StructType(
-    list(STAGING_IMMIGRATIONS.struct().fields) + [T.StructField(BATCH_COLUMN, T.LongType())]
+    list(STAGING_IMMIGRATIONS.struct().fields)
+    + [T.StructField(name, T.LongType()) for name in (*FINGERPRINT, BATCH_COLUMN)]
 )
 COUNTS_SCHEMA = T.StructType(
     [
@@ -59,67 +61,64 @@ class StreamTargets:
         return cls(f"{root}/staging_immigrations", f"{root}/monthly_counts", f"{root}/_progress")
 
 
-def _read_or_none(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return None
+def _read_months(spark: SparkSession, path: str, months: list[tuple[int | None, int | None]]) -> DataFrame:
+    """Staged rows of the given months, from those folders alone; none for a month not yet staged."""
+    found = spark.createDataFrame([], STAGED_SCHEMA)
+    for year, month in months:
+        folder = "/".join(
+            f"{name}={'__HIVE_DEFAULT_PARTITION__' if value is None else value}" for name, value in (("year", year), ("month", month))
+        )
+        try:
+            rows = spark.read.schema(STAGED_SCHEMA).option("basePath", path).parquet(f"{path}/{folder}")
+        except AnalysisException:
+            continue
+        found = found.unionByName(rows)
+    return found
 
 
 def _write_batch(df: DataFrame, path: str, partition_by: list[str]) -> None:
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", *[F.col(c) for c in partition_by])
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(path)
     )
 
 
-def new_rows_of_batch(batch: DataFrame, batch_id: int, lookups: Lookups, staged: DataFrame | None) -> DataFrame:
-    """Cleaned rows of one raw batch that no earlier batch has staged."""
-    rows = assign_row_ids(distinct_arrivals(batch), ARRIVAL_COLUMNS, ID_COLUMN)
-    return _unstaged(decode_arrivals(rows, lookups), batch_id, staged)
-
+def unstaged_rows(rows: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Keyed rows whose fingerprint ``earlier`` does not hold, with ids that it does not hold either.
 
-def _unstaged(decoded: DataFrame, batch_id: int, staged: DataFrame | None) -> DataFrame:
-    """``decoded`` minus the rows batches before ``batch_id`` staged, looking only at its months."""
-    if staged is None:
-        return decoded
-    months = [(r["year"], r["month"]) for r in decoded.select("year", "month").distinct().collect()]
-    if not months:
-        return decoded
-    in_months = F.lit(False)
-    for year, month in months:
-        in_months = in_months | ((F.col("year") == year) & (F.col("month") == month))
-    earlier = staged.where(in_months & (F.col(BATCH_COLUMN) < batch_id)).select("year", "month", ID_COLUMN)
-    return decoded.join(earlier, ["year", "month", ID_COLUMN], "left_anti")
+    A row whose id belongs to a different row gets a new one from its fingerprint.
+    """
+    fresh = rows.join(earlier.select(*FINGERPRINT), FINGERPRINT, "left_anti")
+    ids = fresh.select(ID_COLUMN).unionByName(earlier.select(ID_COLUMN))
+    taken = repeated_ids(ids, ID_COLUMN).select(ID_COLUMN, F.lit(True).alias("_taken"))
+    new_id = F.when(F.col("_taken"), F.xxhash64(ID_COLUMN, *FINGERPRINT)).otherwise(F.col(ID_COLUMN))
+    return fresh.join(taken, ID_COLUMN, "left").withColumn(ID_COLUMN, new_id).select(rows.columns)
 
 
 def stage_batch(spark: SparkSession, batch: DataFrame, batch_id: int, lookups: Lookups,
                 targets: StreamTargets) -> None:
     """Stage one micro-batch; running it again for the same ``batch_id`` changes nothing.
 
-    The cleaned batch is cached for its two uses (listing its months and
-    the anti-join). The batch's monthly counts are read back from the
-    ``batch_id`` partitions just written, so nothing is computed twice.
+    The deduplicated batch is written once to the work folder, since several steps read it.
+    The monthly counts come from the partitions just written.
     """
-    staged = _read_or_none(spark, targets.staging, STAGED_SCHEMA)
-    rows = assign_row_ids(distinct_arrivals(batch), ARRIVAL_COLUMNS, ID_COLUMN)
-    decoded = decode_arrivals(rows, lookups).persist()
-    try:
-        fresh = _unstaged(decoded, batch_id, staged).withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
-        _write_batch(fresh, targets.staging, ["year", "month", BATCH_COLUMN])
-    finally:
-        decoded.unpersist()
-    written = spark.read.schema(STAGED_SCHEMA).parquet(targets.staging).where(F.col(BATCH_COLUMN) == batch_id)
-    counts = written.groupBy("year", "month").agg(F.count(F.lit(1)).alias("n")).withColumn(
-        BATCH_COLUMN, F.lit(batch_id).cast("long")
-    )
-    _write_batch(counts, targets.counts, [BATCH_COLUMN])
+    require_known_visa_codes(typed_arrivals(batch).select("visa_code"), lookups)
+    keyed = assign_row_ids(distinct_arrivals(batch), ARRIVAL_COLUMNS, ID_COLUMN)
+    rows = materialize(keyed.select("*", *row_fingerprint(*ARRIVAL_COLUMNS)))
+    months = [(r["year"], r["month"]) for r in rows.select("year", "month").distinct().collect()]
+    earlier = _read_months(spark, targets.staging, months).where(F.col(BATCH_COLUMN) < batch_id)
+    fresh = decode_arrivals(unstaged_rows(rows, earlier), lookups, keep=FINGERPRINT)
+    _write_batch(fresh.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long")), targets.staging, ["year", "month", BATCH_COLUMN])
+    written = _read_months(spark, targets.staging, months).where(F.col(BATCH_COLUMN) == batch_id)
+    counts = written.groupBy("year", "month", BATCH_COLUMN).agg(F.count(F.lit(1)).alias("n"))
+    _write_batch(counts.select("year", "month", "n", BATCH_COLUMN), targets.counts, [BATCH_COLUMN])
 
 
 def stage_arrival_stream(spark: SparkSession, source: str, lookups: Lookups, targets: StreamTargets,
-                         files_per_batch: int = 1) -> StreamingQuery:
+                         files_per_batch: int = 1000) -> StreamingQuery:
     """Start staging the arrival files under ``source``; processes what is there, then stops.
 
     Call again after more files land: the checkpoint makes it pick up only the

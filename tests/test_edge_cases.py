@@ -99,15 +99,14 @@ def test_day_numbers_compare_raw(spark):
 
 def test_unknown_visa_code_fails_naming_it(spark):
     raw = B.arrivals(spark, {}, {"i94visa": 7.0})
-    with pytest.raises(PySparkException, match="visa code absent from visa_codes: 7"):
+    with pytest.raises(UnknownCodeError, match="visa code absent from visa_codes: 7"):
         stage_arrivals(raw, B.lookups(spark)).collect()
 
 
 def test_unknown_visa_code_fails_reports_that_read_no_visa_label(spark):
     raw = B.arrivals(spark, {}, {"i94visa": 7.0})
-    staged = stage_arrivals(raw, B.lookups(spark), check_ids=False)
-    with pytest.raises(PySparkException, match="visa code absent from visa_codes: 7"):
-        staged.groupBy("gender").count().collect()
+    with pytest.raises(UnknownCodeError, match="visa code absent from visa_codes: 7"):
+        stage_arrivals(raw, B.lookups(spark), check_ids=False).groupBy("gender").count().collect()
 
 
 def test_visa_report_fails_naming_unknown_codes(spark, sf_small):
@@ -115,7 +114,7 @@ def test_visa_report_fails_naming_unknown_codes(spark, sf_small):
 
     raw = B.arrivals(spark, {"i94visa": 7.0}, {"i94visa": 9.0})
     codes = raw.select(F.col("i94visa").cast("int").alias("visa_code"))
-    with pytest.raises(UnknownCodeError, match=r"\[7, 9\]"):
+    with pytest.raises(UnknownCodeError, match="7, 9"):
         require_known_visa_codes(codes, B.lookups(spark))
 
 

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
+from portolan.operators import ids
 from portolan.operators.ids import ensure_unique_ids, repeated_ids
 from portolan.plans.arrivals import distinct_arrivals, stage_arrivals
+from portolan.plans.warehouse import Inputs, Lake, stage_to_lake
 from portolan.plans.staging import lookups_for, staged_arrivals
 from portolan.schemas import ARRIVAL_COLUMNS
 from portolan.sources.inputs import read_arrivals
@@ -40,7 +43,7 @@ def test_duplicating_the_input_changes_nothing(spark, sf_small):
 
 
 def test_clashing_ids_are_rekeyed(spark, sf_small):
-    rows = distinct_arrivals(read_arrivals(spark, sf_small)).limit(50)
+    rows = distinct_arrivals(read_arrivals(spark, sf_small)).orderBy(*ARRIVAL_COLUMNS).limit(50)
     forced = rows.withColumn("immigrant_id", F.lit(42).cast("long"))
     fixed = ensure_unique_ids(forced, ARRIVAL_COLUMNS, "immigrant_id")
     assert fixed.count() == 50
@@ -59,20 +62,22 @@ def test_month_slice_ids_match_full_load(spark, sf_small):
     assert sorted(map(tuple, full.collect()), key=repr) == sorted(map(tuple, part.collect()), key=repr)
 
 
-def test_written_dataset_with_clashing_ids_is_rewritten_unique(spark, sf_small, scratch):
-    from portolan.operators.ids import rekey_written
-    from portolan.sources.files import write_parquet
-
-    rows = distinct_arrivals(read_arrivals(spark, sf_small)).limit(40)
-    path = f"{scratch}/keyed"
-    write_parquet(rows.withColumn("immigrant_id", (F.monotonically_increasing_id() % 3).cast("long")), path)
-    written = spark.read.parquet(path)
-    fixed = rekey_written(written, ARRIVAL_COLUMNS, "immigrant_id")
-    assert fixed is not None
-    write_parquet(fixed, path)
-    again = spark.read.parquet(path)
-    assert again.count() == 40 and again.select("immigrant_id").distinct().count() == 40
-    assert rekey_written(again, ARRIVAL_COLUMNS, "immigrant_id") is None
+def test_forced_clashes_leave_unique_ids_in_staging_and_lake(spark, sf_small, scratch, monkeypatch):
+    """Every row gets the same first id, so all of them have to be re-keyed."""
+    monkeypatch.setattr(ids, "row_key", lambda *columns: F.lit(42).cast("long"))
+    staged = staged_arrivals(spark, sf_small, check_ids=True)
+    assert repeated_ids(staged, "immigrant_id").isEmpty()
+    stage_to_lake(Inputs.from_folder(spark, sf_small), Lake(scratch))
+    for dataset, id_col in (("staging_immigrations", "immigrant_id"), ("staging_cities", "city_id")):
+        written = spark.read.parquet(f"{scratch}/{dataset}")
+        assert repeated_ids(written, id_col).isEmpty() and not written.isEmpty()
+
+
+def test_repeated_rows_are_refused(spark, sf_small):
+    rows = distinct_arrivals(read_arrivals(spark, sf_small)).orderBy(*ARRIVAL_COLUMNS).limit(3)
+    with pytest.raises(ids.DuplicateIdError):
+        ids.with_unique_row_ids(rows.unionByName(rows), ARRIVAL_COLUMNS, "immigrant_id")
+
 
 
 def test_row_keys_tell_null_positions_apart(spark):

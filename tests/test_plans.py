@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import re
 
+import pytest
+
 from portolan.plans import reports
 from portolan.plans.arrivals import stage_arrivals
 from portolan.plans.cities import stage_cities
 from portolan.plans.snapshots import restore_arrivals, snapshot_staging
-from portolan.plans.staging import lookups_for, staged_arrivals, staged_cities
+from portolan.plans.staging import month_slice, lookups_for, staged_arrivals, staged_cities
 from portolan.sources.inputs import read_arrivals, read_cities
 
 
@@ -36,10 +38,13 @@ def test_staging_has_one_row_shuffle_and_broadcast_lookups(spark, sf_small):
     assert plan.count("BroadcastHashJoin") == 4
 
 
-def test_report_without_labels_keeps_only_the_visa_guard_join(spark, sf_small):
-    plan = _plan(reports.monthly_influx(spark, sf_small))
-    assert plan.count("BroadcastHashJoin") == 1
-    assert "isnotnull(CASE WHEN isnull(visa_code" in plan
+def test_report_without_labels_joins_no_dictionary(spark, sf_small):
+    assert "Join" not in _plan(reports.monthly_influx(spark, sf_small))
+
+
+@pytest.mark.parametrize("report", [reports.month_over_month_influx_change, reports.duplicate_collapse_report])
+def test_report_scans_the_arrivals_once(spark, sf_small, report):
+    assert _plan(report(spark, sf_small)).count("FileScan parquet") == 1
 
 
 def test_scan_reads_only_needed_columns(spark, sf_small):
@@ -49,11 +54,8 @@ def test_scan_reads_only_needed_columns(spark, sf_small):
 
 
 def test_month_slice_filter_reaches_the_scan(spark, sf_small):
-    from pyspark.sql import functions as F
-
-    raw = read_arrivals(spark, sf_small).where((F.col("i94yr") >= 2016) & (F.col("i94mon") < 8))
-    plan = _plan(raw)
-    assert "PushedFilters: [IsNotNull(i94yr), IsNotNull(i94mon), GreaterThanOrEqual(i94yr,2016.0)" in plan
+    plan = _plan(month_slice(read_arrivals(spark, sf_small), 2016, 7))
+    assert "PushedFilters: [IsNotNull(i94yr), IsNotNull(i94mon), GreaterThanOrEqual(i94yr" in plan
 
 
 def test_snapshot_restore_prunes_other_months(spark, sf_small, scratch):

@@ -9,6 +9,7 @@ from portolan.operators.star import fact_immigrants
 from portolan.plans.staging import lookups_for, staged_arrivals
 from portolan.sources.inputs import read_arrivals
 from portolan.streaming import arrivals as ST
+from tests import builders as B
 
 
 def _rows(df):
@@ -55,3 +56,20 @@ def test_replaying_a_batch_neither_loses_nor_repeats_rows(spark, sf_small, scrat
     assert _rows(ST.staged_rows(spark, targets)) == once
     assert _rows(ST.streamed_monthly_influx(spark, targets)) == counts
     assert once == _rows(staged_arrivals(spark, sf_small, check_ids=True))
+
+
+def test_rows_with_equal_ids_both_survive_and_repeats_do_not(spark):
+    columns = "value string, _fp_a long, _fp_b long, immigrant_id long"
+    staged = spark.createDataFrame([("old", 1, 1, 42)], columns)
+    batch = spark.createDataFrame([("old", 1, 1, 42), ("other", 2, 2, 42), ("third", 3, 3, 42), ("plain", 4, 4, 7)], columns)
+    fresh = {r["value"]: r["immigrant_id"] for r in ST.unstaged_rows(batch, staged).collect()}
+    assert set(fresh) == {"other", "third", "plain"} and fresh["plain"] == 7
+    assert len({42, *fresh.values()}) == 4
+
+
+def test_repeated_row_with_unreadable_month_is_staged_once(spark, scratch):
+    targets, lookups = ST.StreamTargets.under(f"{scratch}/out"), B.lookups(spark)
+    batch = B.arrivals(spark, {"i94mon": float("nan")})
+    ST.stage_batch(spark, batch, 0, lookups, targets)
+    ST.stage_batch(spark, batch, 1, lookups, targets)
+    assert ST.staged_rows(spark, targets).count() == 1
