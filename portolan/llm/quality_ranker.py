@@ -91,7 +91,7 @@ def fit(examples: DataFrame) -> Ranker:
     rows = examples.select(features(whole("text")).alias("x"), (F.col("label") == 1).alias("good")).toPandas()
     good = rows["good"].to_numpy(dtype=bool)
     if good.all() or not good.any():
-        return Ranker((0.0,) * 7, 0.0)
+        return Ranker((0.0,) * 7, -1.0)
     x = np.array(rows["x"].tolist(), dtype=float)
     weights = fit_pairs(x, good)
     return Ranker(tuple(map(float, weights)), best_quantile(x @ weights, good))

@@ -30,58 +30,83 @@ LEXICON_SIZE = 200
 SECOND_PERSON = ("you", "your", "yours", "tu", "toi", "vous", "votre", "du", "dich", "dein", "ihr", "euch", "usted", "ustedes", "vosotros")
 
 
-def learn_lexicon(examples: DataFrame, size: int = LEXICON_SIZE) -> list[str]:
-    """Word beginnings of rows (text, label) seen in toxic texts and hardly elsewhere.
+@dataclass(frozen=True)
+class Lexicon:
+    """Word beginnings that mark toxic texts: ``sure`` ones alone, ``doubtful`` ones in numbers."""
+
+    sure: list[str]
+    doubtful: list[str]
+
+
+def shortest(stems: list[str]) -> list[str]:
+    """Without those that only extend another one."""
+    kept: list[str] = []
+    for stem in sorted(stems, key=lambda s: (len(s), s)):
+        if not any(stem.startswith(k) for k in kept):
+            kept.append(stem)
+    return kept
 
-    A beginning counts from 1% of the toxic texts on, and from 4 of them at least. One
-    that only extends another of the list is left out.
+
+def learn_lexicon(examples: DataFrame, size: int = LEXICON_SIZE) -> Lexicon:
+    """Word beginnings of rows (text, label) that turn up in toxic texts far more than elsewhere.
+
+    Sure ones have nine tenths of their texts among the toxic, and occur in 1% of the toxic
+    texts and in 4 at least. Doubtful ones have three tenths, and occur in 3% and in 5 at least.
     """
-    least = max(4, examples.where("label = 1").count() // 100)
+    toxic_texts = examples.where("label = 1").count()
     words = F.array_distinct(F.split(F.lower(whole("text")), r"[^\p{L}]+"))
     stems = F.array_distinct(F.flatten(F.array(*[
         F.transform(F.filter(words, lambda w: F.char_length(w) >= n), lambda w: F.substring(w, 1, n)) for n in BEGINNINGS
     ])))
+    toxic, share = F.col("toxic"), F.col("toxic") / F.col("all")
+    sure = (share >= 0.9) & (toxic >= max(4, toxic_texts // 100))
+    doubtful = (share >= 0.3) & (share < 0.9) & (toxic >= max(5, toxic_texts * 3 // 100))
     found = (
         examples.select("label", F.explode(stems).alias("stem"))
         .groupBy("stem").agg(F.sum("label").alias("toxic"), F.count("*").alias("all"))
-        .where((F.col("toxic") >= least) & (F.col("toxic") >= 0.9 * F.col("all")))
+        .select("stem", "toxic", sure.alias("sure")).where(F.col("sure") | doubtful)
         .orderBy(F.desc("toxic"), F.length("stem"), "stem").limit(size).collect()
     )
-    kept: list[str] = []
-    for stem in sorted((row["stem"] for row in found), key=lambda s: (len(s), s)):
-        if not any(stem.startswith(k) for k in kept):
-            kept.append(stem)
-    return kept
+    return Lexicon(*[shortest([row["stem"] for row in found if row["sure"] == kind]) for kind in (True, False)])
+
+
+def listed(text: Column, stems: list[str]) -> Column:
+    """How many words begin with one of the stems."""
+    if not stems:
+        return F.lit(0).cast("long")
+    first = "".join(sorted({re.escape(stem[0]) for stem in stems}))
+    return matches(F.lower(text), rf"(?<!\p{{L}})(?=[{first}])(?:{'|'.join(map(re.escape, stems))})")
 
 
-def features(text: Column, lexicon: list[str]) -> Column:
+def features(text: Column, lexicon: Lexicon) -> Column:
     """Dense features of one whole text: an array of doubles."""
-    any_of = "|".join(map(re.escape, lexicon)) or r"(?!)"
-    first = "".join(sorted({re.escape(word[0]) for word in lexicon})) or "a"
-    listed = rf"(?<!\p{{L}})(?=[{first}])(?:{any_of})"
+    any_of = "|".join(map(re.escape, lexicon.sure)) or r"(?!)"
     person = rf"(?<!\p{{L}})(?:{'|'.join(SECOND_PERSON)})(?!\p{{L}})"
     near = rf"{person}(?:[^\p{{L}}]+\p{{L}}+){{0,3}}?[^\p{{L}}]+(?:{any_of})"
 
     def rates(hits: Column) -> Column:
+        sure, doubtful = hits["sure"], hits["doubtful"]
         n = F.greatest(matches(text, WORD), F.lit(1))
         chars = F.greatest(F.char_length(text), F.lit(1))
         return F.array(
-            hits.cast("double"),
-            hits / n,
-            F.when(hits > 0, matches(F.lower(text), near)).otherwise(0) / n,
+            sure.cast("double"),
+            sure / n,
+            doubtful.cast("double"),
+            doubtful / n,
+            F.when(sure > 0, matches(F.lower(text), near)).otherwise(0) / n,
             matches(text, r"\p{Lu}") / chars,
             matches(text, r"[!?]") / n,
             matches(text, r"\p{L}[0-9@$*]+\p{L}") / n,
         )
 
-    return let(matches(F.lower(text), listed), rates)
+    return let(F.struct(listed(text, lexicon.sure).alias("sure"), listed(text, lexicon.doubtful).alias("doubtful")), rates)
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
     """A lexicon, the trees over its features, and the calibration of their margin."""
 
-    lexicon: list[str]
+    lexicon: Lexicon
     trees: GBTClassificationModel | None
     calibration: IsotonicRegressionModel | None
     share: float
