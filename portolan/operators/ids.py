@@ -78,6 +78,19 @@ def ensure_unique_ids(df: DataFrame, columns: Sequence[str], id_col: str) -> Dat
     )
 
 
+def avoid_ids(rows: DataFrame, earlier: DataFrame, id_col: str) -> DataFrame:
+    """``rows`` with a new, repeatable id wherever ``earlier`` rows already use theirs."""
+    ids = earlier.select(id_col)
+    taken = materialize(
+        ids.join(rows.select(id_col), id_col, "left_semi").distinct().withColumn(NEW_ID, F.xxhash64(F.lit("again"), id_col))
+    )
+    offered = taken.select(F.col(NEW_ID).alias(id_col))
+    used = ids.unionByName(rows.select(id_col)).join(offered, id_col, "left_semi")
+    if not used.isEmpty() or not repeated_ids(offered, id_col).isEmpty():
+        raise DuplicateIdError(f"no free id in {id_col} for rows whose id is taken")
+    return rows.join(taken, id_col, "left").withColumn(id_col, F.coalesce(NEW_ID, id_col)).select(rows.columns)
+
+
 def with_unique_row_ids(df: DataFrame, columns: Sequence[str], id_col: str) -> DataFrame:
     """Assign repeatable ids to distinct rows and check them before returning."""
     return ensure_unique_ids(assign_row_ids(df, columns, id_col), columns, id_col)

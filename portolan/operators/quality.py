@@ -60,6 +60,30 @@ def not_null_report(tables: Mapping[str, DataFrame], required: Sequence[tuple[st
     return report.withColumn("passed", F.col("null_count") == 0)
 
 
+def reference_report(tables: Mapping[str, DataFrame], references: Sequence[tuple[str, str, str, str]]) -> DataFrame:
+    """Whether child tables find their parents, one row per (child, column, parent, parent column).
+
+    ``orphan_rows`` are child rows whose value no parent row has; ``repeated_keys`` are parent values
+    on several parent rows, which a join would multiply. NULL equals NULL. The ``address`` column is
+    compared in upper case. Both sides are counted per value in one grouping, so nothing is joined
+    and a value shared by a third of the rows is summed before the shuffle.
+    """
+    parts = []
+    for child, column, parent, parent_column in references:
+        value = F.upper(column) if column == "address" else F.col(column)
+        one, none = F.lit(1).cast("bigint"), F.lit(0).cast("bigint")
+        children = tables[child].select(value.alias("value"), one.alias("c"), none.alias("p"))
+        parents = tables[parent].select(F.col(parent_column).alias("value"), none.alias("c"), one.alias("p"))
+        values = children.unionAll(parents).groupBy("value").agg(F.sum("c").alias("c"), F.sum("p").alias("p"))
+        parts.append(values.agg(
+            F.lit(child).alias("child_table"), F.lit(column).alias("child_column"), F.lit(parent).alias("parent_table"),
+            F.coalesce(F.sum("c"), none).alias("child_rows"),
+            F.coalesce(F.sum(F.when(F.col("p") == 0, F.col("c"))), none).alias("orphan_rows"),
+            F.count_if(F.col("p") > 1).alias("repeated_keys"),
+        ))
+    return _union(parts)
+
+
 def require_tables(spark: SparkSession, names: Sequence[str], qualify=lambda n: n) -> None:
     """Fail, naming it, at the first listed table the catalog does not have."""
     for name in names:

@@ -397,3 +397,23 @@ def arrivals_per_resident_by_state(shares: DataFrame, population: DataFrame) ->
     )
     rate = F.lit(1000.0) * F.col("n").cast("double") / F.col("population").cast("double")
     return joined.withColumn("arrivals_per_1000_residents", F.when(F.col("population") != 0, rate))
+
+
+def travellers_present_by_state(staging: DataFrame) -> DataFrame:
+    """Arrivals, departures and travellers present per state, on days when a trip begins or ends.
+
+    Trips are reduced to counts per state and day before the running totals, so a busy state's
+    window holds one row a day. Arrival and departure day both count as present.
+    """
+    events = _trips(staging).select(
+        "state_address", F.expr("stack(2, arrival_date, 1, 0, departure_date, 0, 1) AS (day, arrived, departed)")
+    )
+    days = events.groupBy("state_address", "day").agg(F.sum("arrived").alias("arrived"), F.sum("departed").alias("departed"))
+    so_far = Window.partitionBy("state_address").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return days.withColumn("present", F.sum(F.col("arrived") - F.col("departed")).over(so_far) + F.col("departed"))
+
+
+def dominant_race_by_city(cities: DataFrame) -> DataFrame:
+    """The race group with the highest ``race_count`` of each city; the smallest name wins a tie."""
+    best = F.min(F.struct(F.col("race_count").isNull(), -F.col("race_count").cast("bigint"), "race", "race_count"))
+    return cities.groupBy("city", "state_code").agg(best.alias("best")).select("city", "state_code", "best.race", "best.race_count")

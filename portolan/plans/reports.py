@@ -16,13 +16,14 @@ from portolan.operators import reports as R
 from portolan.operators import star
 from portolan.operators.cleaning import fill_missing_text, keep_and_cast
 from portolan.operators.decoding import decode_state, decode_visa, require_known_visa_codes
+from portolan.operators.forecast import forecast_by_state
 from portolan.plans.arrivals import FILLED_ARRIVALS_SQL, STAGED_ARRIVALS_SQL, filled_arrivals_with, renamed_arrivals
 from portolan.plans.cities import STAGED_CITIES_SQL
 from portolan.plans.staging import lookups_for, staged_arrivals, staged_cities
 from portolan.functions.casting import admitted_until, day_number_to_date
 from portolan.functions.keys import row_fingerprint
 from portolan.schemas import ARRIVAL_COLUMNS, ARRIVAL_TEXT_COLUMNS, ARRIVAL_WORKING_TYPES, RAW_ARRIVAL_SCHEMA
-from portolan.sources.inputs import read_arrivals
+from portolan.sources.inputs import read_arrivals, read_cities
 
 _STAGING = f"WITH staging AS ({STAGED_ARRIVALS_SQL})"
 _CITIES = f"WITH cities AS ({STAGED_CITIES_SQL})"
@@ -533,6 +534,36 @@ FROM groups GROUP BY year, month
 """
 
 
+def travellers_present_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.travellers_present_by_state(_staging(spark, data_dir))
+
+
+TRAVELLERS_PRESENT_BY_STATE_SQL = f"""{_STAGING}, {_TRIPS},
+days AS (SELECT DISTINCT state_address, unnest([arrival_date, departure_date]) AS day FROM trips)
+SELECT state_address, day, count(*) FILTER (WHERE arrival_date = day) AS arrived,
+  count(*) FILTER (WHERE departure_date = day) AS departed, count(*) AS present
+FROM days JOIN trips USING (state_address) WHERE day BETWEEN arrival_date AND departure_date GROUP BY ALL
+"""
+
+
+def dominant_race_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.dominant_race_by_city(fill_missing_text(read_cities(spark, data_dir), ["city", "state_code", "race"]))
+
+
+DOMINANT_RACE_BY_CITY_SQL = """
+WITH filled AS (
+  SELECT coalesce(city, 'not provided') AS city, coalesce(state_code, 'not provided') AS state_code,
+    coalesce(race, 'not provided') AS race, race_count FROM city_demographics)
+SELECT * FROM filled
+QUALIFY row_number() OVER (PARTITION BY city, state_code ORDER BY race_count DESC NULLS LAST, race) = 1
+"""
+
+
+def forecast_arrivals_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each state's expected arrivals in the next three months, and a test on the latest three."""
+    return forecast_by_state(_staging(spark, data_dir))
+
+
 def over_warehouse(warehouse) -> dict[str, DataFrame]:
     """Every report as a lazy DataFrame over a refreshed warehouse's stored tables.
 
@@ -576,4 +607,6 @@ def over_warehouse(warehouse) -> dict[str, DataFrame]:
         "approx_distinct_travellers_by_state": R.approx_distinct_travellers_by_state(staging),
         "state_population_profile": R.state_population_profile(geography, us_cities),
         "state_age_profile": R.state_age_profile(cities),
+        "travellers_present_by_state": R.travellers_present_by_state(staging),
+        "forecast_arrivals_by_state": forecast_by_state(staging),
     }

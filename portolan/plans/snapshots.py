@@ -14,7 +14,7 @@ from portolan import schemas as S
 from portolan.plans.arrivals import STAGED_ARRIVALS_SQL, stage_arrivals
 from portolan.plans.cities import STAGED_CITIES_SQL
 from portolan.plans.staging import lookups_for, month_slice, staged_arrivals, staged_cities
-from portolan.plans.warehouse import Inputs, new_warehouse, stage_to_lake
+from portolan.plans.warehouse import Inputs, all_table_counts, new_warehouse, rebuild_star, stage_to_lake
 from portolan.sources import snapshots as SN
 from portolan.sources.files import load_parquet_into, write_parquet
 from portolan.sources.inputs import read_arrivals
@@ -35,6 +35,22 @@ def restore_arrivals(spark: SparkSession, root: str, month: str) -> DataFrame:
     return SN.read_snapshot(spark, root, "arrivals", month, S.STAGING_IMMIGRATIONS.struct())
 
 
+def back_up(warehouse: Warehouse, root: str, month: str) -> None:
+    """Store the warehouse's staging tables as the ``month`` snapshot."""
+    snapshot_staging(warehouse.table("staging_immigrations"), warehouse.table("staging_cities"), root, month)
+
+
+def roll_back(warehouse: Warehouse, root: str, month: str) -> DataFrame:
+    """Bring all ten tables back to the ``month`` snapshot, which stays as it is; returns their row counts.
+
+    Star tables follow from staging alone, ids included, so the raw inputs are not needed.
+    """
+    for dataset, layout in SNAPSHOT_DATASETS.items():
+        warehouse.replace(layout, SN.read_snapshot(warehouse.spark, root, dataset, month, layout.struct()))
+    rebuild_star(warehouse)
+    return all_table_counts(warehouse)
+
+
 def _snapshots(spark: SparkSession, data_dir: str) -> str:
     root = new_run_folder(spark, "snapshots")
     arrivals = staged_arrivals(spark, data_dir, check_ids=True)

@@ -7,7 +7,7 @@ key, decode) and end to end (``clean_arrivals``, ``clean_city_demographics``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from portolan.functions.casting import date_text, parse_date_lenient, to_int_truncating
@@ -130,9 +130,28 @@ def load_month_slice(spark: SparkSession, raw_root: str, data_dir: str, year: in
     return A.stage_arrivals(raw, lookups_for(spark, data_dir), check_ids=True)
 
 
+def _in_month(year: int, month: int) -> Column:
+    y, m = F.col("i94yr"), F.col("i94mon")
+    return (y >= year) & (y < year + 1) & (m >= month) & (m < month + 1)
+
+
 def month_slice(raw: DataFrame, year: int, month: int) -> DataFrame:
     """Raw records of one capture month."""
-    return raw.where((F.col("i94yr") >= year) & (F.col("i94yr") < year + 1) & (F.col("i94mon") >= month) & (F.col("i94mon") < month + 1))
+    return raw.where(_in_month(year, month))
+
+
+def without_month(raw: DataFrame, year: int, month: int) -> DataFrame:
+    """All other raw records, those without a readable year or month included."""
+    return raw.where(~F.coalesce(_in_month(year, month), F.lit(False)))
+
+
+def latest_month(raw: DataFrame) -> tuple[int, int]:
+    """Latest capture year and month among the raw records; fails if there is none."""
+    months = A.typed_arrivals(raw).where(F.col("year").isNotNull() & F.col("month").isNotNull())
+    last = months.agg(F.max(F.struct("year", "month")).alias("last")).first()["last"]
+    if last is None:
+        raise ValueError("no arrival record has a capture month")
+    return last["year"], last["month"]
 
 
 def load_arrivals_month_slice(spark: SparkSession, data_dir: str, year: int = 2016, month: int = 7) -> DataFrame:

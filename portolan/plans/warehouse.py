@@ -20,7 +20,14 @@ from portolan.operators.decoding import Lookups, validate_dictionaries
 from portolan.plans.arrivals import STAGED_ARRIVALS_SQL, stage_arrivals
 from portolan.plans.cities import STAGED_CITIES_SQL, stage_cities
 from portolan.sources.files import load_parquet_into, write_parquet
-from portolan.sources.inputs import CodeDictionaries, read_arrivals, read_cities, read_dictionaries
+from portolan.sources.inputs import (
+    CodeDictionaries,
+    read_arrivals,
+    read_cities,
+    read_city_text,
+    read_dictionaries,
+    scan_parquet,
+)
 from portolan.sources.tables import Warehouse
 from portolan.sources.workspace import new_name, new_run_folder
 
@@ -39,6 +46,14 @@ class Inputs:
     def from_folder(cls, spark: SparkSession, data_dir: str) -> "Inputs":
         return cls(read_arrivals(spark, data_dir), read_cities(spark, data_dir), read_dictionaries(spark, data_dir))
 
+    @classmethod
+    def from_source_files(cls, spark: SparkSession, arrivals: str, cities: str, dictionaries: str) -> "Inputs":
+        """Inputs as the source delivers them: a pattern of arrival files and the ``;``-separated city file."""
+        return cls(
+            scan_parquet(spark, arrivals, S.RAW_ARRIVAL_SCHEMA), read_city_text(spark, cities),
+            read_dictionaries(spark, dictionaries),
+        )
+
 
 @dataclass
 class Lake:
@@ -122,6 +137,21 @@ def star_checks(warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
     return Q.non_empty_report({n: tables[n] for n in names}), Q.not_null_report(tables, S.REQUIRED_COLUMNS)
 
 
+def checked_star(warehouse: Warehouse) -> DataFrame:
+    """``(table_name, row_count, passed)`` per star table; fails if one is empty or lacks a required value."""
+    non_empty, not_null = star_checks(warehouse)
+    rows = non_empty.collect()
+    Q.check_non_empty(rows)
+    Q.check_not_null(not_null.collect())
+    return warehouse.spark.createDataFrame(rows, non_empty.schema)
+
+
+def rebuild_star(warehouse: Warehouse) -> None:
+    """Replace all eight star tables from the staging tables."""
+    build_fact_tables(warehouse)
+    build_dimension_tables(warehouse)
+
+
 def refresh(inputs: Inputs, warehouse: Warehouse, lake: Lake) -> DataFrame:
     """The whole refresh; returns ``(table_name, row_count, passed)`` per star table.
 
@@ -132,13 +162,8 @@ def refresh(inputs: Inputs, warehouse: Warehouse, lake: Lake) -> DataFrame:
     stage_to_lake(inputs, lake, lookups)
     load_staging_tables(warehouse, lake)
     check_staging(warehouse)
-    build_fact_tables(warehouse)
-    build_dimension_tables(warehouse)
-    non_empty, not_null = star_checks(warehouse)
-    rows = non_empty.collect()
-    Q.check_non_empty(rows)
-    Q.check_not_null(not_null.collect())
-    return warehouse.spark.createDataFrame(rows, non_empty.schema)
+    rebuild_star(warehouse)
+    return checked_star(warehouse)
 
 
 def quality_gate(warehouse: Warehouse) -> DataFrame:
@@ -212,6 +237,12 @@ def star_quality_gate_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality_gate(_refreshed(spark, data_dir))
 
 
+def star_reference_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Facts without a dimension row, and dimension keys that would multiply rows in a join."""
+    warehouse = _refreshed(spark, data_dir)
+    return Q.reference_report({t.name: warehouse.table(t.name) for t in S.STAR_TABLES}, S.STAR_REFERENCES)
+
+
 def build_star_table(warehouse: Warehouse, table: str) -> DataFrame:
     """Replace one star table from the staging tables and return its rows."""
     warehouse.replace(S.LAYOUTS[table], _star_frames(warehouse)[table])
@@ -307,3 +338,20 @@ FROM counts WHERE table_name IN {_STAR_NAMES}
 UNION ALL
 SELECT table_name, 'not_null', column_name, null_count, passed FROM ({CHECK_NOT_NULL_SQL})
 """
+
+_NO_PARENT = "count(*) FILTER (WHERE {value} NOT IN (SELECT state_code FROM states))"
+_REPEATED = "(SELECT count(*) FROM (SELECT {key} FROM {table} GROUP BY {key} HAVING count(*) > 1))"
+_REPEATED_STATES = _REPEATED.format(key="state_code", table="states")
+STAR_REFERENCE_CHECK_SQL = f"""{_BOTH},
+states AS (SELECT DISTINCT state_code, state FROM cities),
+visas AS (SELECT DISTINCT visa_code, visa_type FROM staging),
+modes AS (SELECT DISTINCT mode, transport_mode FROM staging)
+SELECT 'immigrants_facts' AS child_table, 'immigrant_id' AS child_column, 'immigrants' AS parent_table,
+  count(*) AS child_rows, 0 AS orphan_rows, 0 AS repeated_keys FROM staging
+UNION ALL SELECT 'immigrants_facts', 'immigrant_id', 'travel_info', count(*), 0, 0 FROM staging
+UNION ALL SELECT 'immigrants_facts', 'visa_code', 'visa_types', count(*), 0, {_REPEATED.format(key="visa_code", table="visas")} FROM staging
+UNION ALL SELECT 'immigrants_facts', 'mode', 'transport_modes', count(*), 0, {_REPEATED.format(key="mode", table="modes")} FROM staging
+UNION ALL SELECT 'us_geography', 'city_id', 'us_cities', count(*), 0, 0 FROM cities
+UNION ALL SELECT 'us_cities', 'state_code', 'us_states', count(*), {_NO_PARENT.format(value="state_code")}, {_REPEATED_STATES} FROM cities
+UNION ALL SELECT 'immigrants', 'address', 'us_states', count(*), {_NO_PARENT.format(value="upper(address)")}, {_REPEATED_STATES} FROM staging
+"""

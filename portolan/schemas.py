@@ -247,3 +247,14 @@ REQUIRED_COLUMNS = [
     ("us_states", "state"),
     ("us_geography", "city_id"),
 ]
+
+# Child table, its column, parent table, the parent's column.
+STAR_REFERENCES = [
+    ("immigrants_facts", "immigrant_id", "immigrants", "immigrant_id"),
+    ("immigrants_facts", "immigrant_id", "travel_info", "immigrant_id"),
+    ("immigrants_facts", "visa_code", "visa_types", "visa_code"),
+    ("immigrants_facts", "mode", "transport_modes", "mode"),
+    ("us_geography", "city_id", "us_cities", "city_id"),
+    ("us_cities", "state_code", "us_states", "state_code"),
+    ("immigrants", "address", "us_states", "state_code"),
+]

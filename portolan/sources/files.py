@@ -11,7 +11,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from portolan.sources.tables import Warehouse, cast_by_position
+from portolan.sources.tables import LoadError, Warehouse, cast_by_position
 from portolan.schemas import LAYOUTS
 
 
@@ -62,24 +62,33 @@ def write_delimited(df: DataFrame, path: str, sep: str = ",", header: bool = Tru
 
 
 def render_path(template: str, params: Mapping[str, object]) -> str:
-    """Fill ``{placeholders}`` of a path template from run parameters."""
-    return template.format(**params)
+    """Fill ``{placeholders}`` of a path template from run parameters; a missing one fails by name."""
+    try:
+        return template.format(**params)
+    except KeyError as missing:
+        raise LoadError(f"{template} needs the run parameter {missing}") from missing
 
 
-def load_parquet_into(warehouse: Warehouse, table: str, path: str) -> None:
-    """Append the Parquet dataset at ``path`` to ``table`` by column position."""
+def load_parquet_into(warehouse: Warehouse, table: str, path: str,
+                      params: Mapping[str, object] | None = None) -> None:
+    """Append the Parquet dataset at ``path`` to ``table`` by column position.
+
+    With ``params``, ``path`` is a template and each ``{placeholder}`` takes the run's value.
+    """
+    path = path if params is None else render_path(path, params)
     warehouse.append(table, warehouse.spark.read.parquet(path))
 
 
 def load_delimited_into(warehouse: Warehouse, table: str, path: str, delimiter: str = ",",
-                        ignore_headers: int = 1) -> None:
+                        ignore_headers: int = 1, params: Mapping[str, object] | None = None) -> None:
     """Append delimited text to ``table`` by column position.
 
     The text is parsed with the table's own schema in fail-fast mode, so a
     line with the wrong number of fields, or a value that does not parse as
     its column's type, fails the load before anything is written. Spark can
-    skip at most one header line.
+    skip at most one header line. ``params`` fill the placeholders of ``path``, as above.
     """
+    path = path if params is None else render_path(path, params)
     if ignore_headers not in (0, 1):
         raise ValueError("only zero or one header line can be skipped")
     layout = LAYOUTS.get(table) or warehouse._layout_of(table)

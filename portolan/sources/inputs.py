@@ -42,6 +42,24 @@ def read_cities(spark: SparkSession, folder: str) -> DataFrame:
     return scan_parquet(spark, dataset_path(folder, CITIES), RAW_CITY_SCHEMA)
 
 
+EMPTY_TEXT = "\u0001empty\u0001"
+"""What the reader puts for a quoted empty field, to tell it from a missing one."""
+
+
+def read_city_text(spark: SparkSession, path: str) -> DataFrame:
+    """City extract as delivered: ``;`` between fields, the source's own headings, all values as text.
+
+    An empty field is NULL and a quoted empty one is ''. Quoted values may hold line breaks, so
+    each file is read by one task; a large extract should come as several files.
+    """
+    frame = (
+        spark.read.option("sep", ";").option("header", True).option("multiLine", True)
+        .option("quote", '"').option("escape", '"').option("emptyValue", EMPTY_TEXT).option("mode", "FAILFAST")
+        .csv(path)
+    )
+    return frame.select([F.when(F.col(f"`{c}`") != EMPTY_TEXT, F.col(f"`{c}`")).when(F.col(f"`{c}`").isNotNull(), "").alias(c) for c in frame.columns])
+
+
 @dataclass
 class CodeDictionaries:
     """The four code dictionaries, each a ``(code, label)`` table."""

@@ -27,8 +27,8 @@ def _dynamic_overwrite(df: DataFrame, path: str, partition_by: list[str]) -> Non
 
 
 def write_snapshot(df: DataFrame, root: str, dataset: str, month: str) -> None:
-    """Store ``df`` as the ``month`` ('yyyy-MM') snapshot of ``dataset`` under ``root``."""
-    _dynamic_overwrite(df.withColumn(SNAPSHOT_COLUMN, F.lit(month)), f"{root}/{dataset}", [SNAPSHOT_COLUMN])
+    """Make ``df``, even without rows, the ``month`` ('yyyy-MM') snapshot of ``dataset`` under ``root``."""
+    df.write.mode("overwrite").parquet(f"{root}/{dataset}/{SNAPSHOT_COLUMN}={month}")
 
 
 def read_snapshot(spark: SparkSession, root: str, dataset: str, month: str,
