@@ -17,12 +17,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from portolan.llm.components import connected
 from portolan.llm.shingles import mix, shingle_sets
-from portolan.llm.text import stored
+from portolan.llm.text import fresh, stored
 
 #: Chance that a pair right at the threshold shares no band, at most.
 MISSED = 1e-7
@@ -32,11 +32,20 @@ BAND_ROWS = 6
 BITS, FANOUT = 2048, 8
 #: Nodes in a block of a large neighbourhood, and those that sit in all of its blocks.
 BLOCK, SHARED = 1000, 16
-PRINT_SCHEMA = "doc_id long, n_shingles long, node long, bands array<long>"
-PRINT_ROWS = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("node", pa.int64()), ("bands", pa.list_(pa.int64()))])
+PRINT_SCHEMA = "doc_id long, text_hash long, n_shingles long, node long, bands array<long>"
+PRINT_ROWS = pa.schema([("doc_id", pa.int64()), ("text_hash", pa.int64()), ("n_shingles", pa.int64()), ("node", pa.int64()), ("bands", pa.list_(pa.int64()))])
 LINK_ROWS = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 
 
+def document_key(doc_id: Column, text_hash: Column) -> Column:
+    """Tells documents apart even where they share an id or lack one; those without an id come last."""
+    return F.struct(doc_id.isNull().alias("unnamed"), doc_id.alias("doc_id"), text_hash.alias("text_hash"))
+
+
+def keyed_texts(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"), "text")
+
+
 def node_of(shingles: np.ndarray) -> int:
     """One hash for a whole set."""
     return int(mix(np.array([mix(shingles ^ np.uint64(0x5851F42D4C957F2D)).sum() + np.uint64(len(shingles))])).view(np.int64)[0])
@@ -54,7 +63,7 @@ def band_keys(shingles: np.ndarray, factors: np.ndarray) -> np.ndarray:
 
 
 def fingerprints(docs: DataFrame, size: int, similarity: float) -> DataFrame:
-    """doc_id, n_shingles, node and bands of every document; documents without words have no bands."""
+    """doc_id, text_hash, n_shingles, node and bands of every document; documents without words have no bands."""
     bands = math.ceil(math.log(MISSED) / math.log(1 - similarity**BAND_ROWS))
     factors = np.random.default_rng(6).integers(1, 2**32, bands * BAND_ROWS, dtype=np.uint32) | np.uint32(1)
 
@@ -65,9 +74,12 @@ def fingerprints(docs: DataFrame, size: int, similarity: float) -> DataFrame:
                 sizes.append(len(shingles))
                 nodes.append(node_of(shingles) if len(shingles) else None)
                 keys.append(band_keys(shingles, factors) if len(shingles) else [])
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), pa.array(keys, pa.list_(pa.int64()))], schema=PRINT_ROWS)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), batch.column("text_hash"), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), pa.array(keys, pa.list_(pa.int64()))],
+                schema=PRINT_ROWS,
+            )
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, PRINT_SCHEMA)
+    return keyed_texts(docs).mapInArrow(run, PRINT_SCHEMA)
 
 
 def neighbourhoods(nodes: DataFrame) -> DataFrame:
@@ -164,6 +176,8 @@ def compare_blocks(rows: DataFrame, size: int, percent: int) -> DataFrame:
                     if len(nodes) > 1:
                         yield done()
                     block, nodes, groups, sets = key, [], [], []
+                elif node == nodes[-1]:
+                    continue  # a repeated row
                 nodes.append(node)
                 groups.append(group)
                 sets.append(shingles)
@@ -179,10 +193,9 @@ def similar_links(docs: DataFrame, nodes: DataFrame, size: int, percent: int) ->
     sizes = near.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
     large = stored(sizes.where("blocks > 1"), "large-neighbourhoods")
     members = near.join(large, "component", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
-    members = members.join(nodes.select("node", "doc_id"), "node")
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    # An id may stand for several texts, so the node is found again from the text.
-    rows = stored(members.join(texts, "doc_id").select("component", "blocks", "node", "text"), "neighbours")
+    members = members.join(nodes.select("node", "key"), "node")
+    texts = keyed_texts(docs).select(document_key(F.col("doc_id"), F.col("text_hash")).alias("key"), "text")
+    rows = stored(members.join(texts, "key").select("component", "blocks", "node", "text"), "neighbours")
     everywhere = (F.col("blocks") > 1) & (F.pmod(F.xxhash64("node", F.lit("shared")), F.col("blocks") * BLOCK) < SHARED)
     own = F.pmod(F.xxhash64("node"), F.col("blocks"))
     blocks = F.when(everywhere, F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).otherwise(F.array(own))
@@ -200,30 +213,37 @@ def similar_links(docs: DataFrame, nodes: DataFrame, size: int, percent: int) ->
     return found.unionByName(stored(compare_blocks(pairs, size, percent), "links"))
 
 
+def grouped_documents(docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """key, n_shingles and first (the smallest key of its group) for every document."""
+    key = document_key(F.col("doc_id"), F.col("text_hash")).alias("key")
+    prints = stored(fingerprints(docs, size, percent / 100).select(key, "n_shingles", "node", "bands"), "fingerprints")
+    nodes = stored(prints.where("node is not null").groupBy("node").agg(F.min("key").alias("key"), F.first("bands").alias("bands")), "nodes")
+    groups = connected(similar_links(docs, nodes, size, percent))
+    labelled = nodes.select("node", "key").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    labels = stored(labelled.groupBy("component").agg(F.min("key").alias("first")), "labels")
+    of_node = stored(labelled.join(labels, "component").select("node", "first"), "node-labels")
+    alone = prints.where("node is null").select("key", "n_shingles", F.col("key").alias("first"))
+    return prints.where("node is not null").join(of_node, "node").select("key", "n_shingles", "first").unionByName(alone)
+
+
 def similarity_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """doc_id, n_shingles and component_id for every document.
 
     Documents link when the Jaccard index of their sets of ``size``-word shingles is at least
     ``percent`` / 100. ``component_id`` is the smallest doc_id that links lead to. Null, empty
-    and blank texts have an empty set and stay alone. Repeated rows each keep their own.
+    and blank texts have an empty set and stay alone. Repeated rows each keep their own, and
+    different texts under one id are different documents.
     """
-    prints = stored(fingerprints(docs, size, percent / 100), "fingerprints")
-    nodes = stored(
-        prints.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands")), "nodes"
-    )
-    groups = connected(similar_links(docs, nodes, size, percent))
-    labelled = nodes.select("node", F.col("doc_id").alias("least")).join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    labels = stored(labelled.groupBy("component").agg(F.min("least").alias("component_id")), "labels")
-    of_node = stored(labelled.join(labels, "component").select("node", "component_id"), "node-labels")
-    alone = prints.where("node is null").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
-    return prints.where("node is not null").join(of_node, "node").select("doc_id", "n_shingles", "component_id").unionByName(alone)
+    return grouped_documents(docs, size, percent).select("key.doc_id", "n_shingles", F.col("first.doc_id").alias("component_id"))
 
 
 def one_of_each(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """One document of every group, with all its columns: the one with the smallest id.
 
-    Rows without an id are kept. Of rows that repeat the smallest id, one stays.
+    A document without an id stays only if its whole group has none. Of rows that repeat an id
+    and a text, one stays.
     """
-    kept = similarity_groups(docs, size, percent).where("doc_id = component_id").select("doc_id").distinct()
-    unique = docs.where("doc_id is not null").join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return unique.unionByName(docs.where("doc_id is null"))
+    key = fresh(docs, "document_key")
+    kept = grouped_documents(docs, size, percent).where("key = first").select(F.col("key").alias(key)).distinct()
+    keyed = docs.withColumn(key, document_key(F.col("doc_id").cast("long"), F.xxhash64("text")))
+    return keyed.join(kept, key, "left_semi").dropDuplicates([key]).drop(key)

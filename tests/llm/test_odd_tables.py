@@ -39,6 +39,15 @@ def test_one_of_each_keeps_blank_rows_and_one_copy(spark):
     assert sorted(str(r["doc_id"]) for r in kept.collect()) == ["1", "2", "3", "4", "6", "7", "None"]
 
 
+def test_one_of_each_tells_texts_under_one_id_apart(spark):
+    long, other = (" ".join(f"{stem}{i}" for i in range(60)) for stem in ("a", "b"))
+    rows = [(1, long), (2, f"{long} end"), (2, other), (2, other), (None, f"{other} end"), (None, "alone here"), (None, "alone here")]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(map(str, map(tuple, jaccard_join.one_of_each(df).collect()))) == sorted(map(str, [(1, long), (2, other), (None, "alone here")]))
+    groups = jaccard_join.similarity_groups(df).select("doc_id", "component_id").collect()
+    assert sorted(map(str, map(tuple, groups))) == sorted(map(str, [(1, 1), (2, 1), (2, 2), (2, 2), (None, 2), (None, None), (None, None)]))
+
+
 def test_mix_repeats_whole_rows(spark):
     docs = odd_documents(spark)
     mixed = source_mix.mixed(docs, 2.0, (5, 2, 1))
