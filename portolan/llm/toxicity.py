@@ -9,7 +9,6 @@ margin into a probability. Everything that touches the corpus is a native expres
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
@@ -70,19 +69,26 @@ def learn_lexicon(examples: DataFrame, size: int = LEXICON_SIZE) -> Lexicon:
     return Lexicon(*[shortest([row["stem"] for row in found if row["sure"] == kind]) for kind in (True, False)])
 
 
+def one_of(stems: list[str]) -> str:
+    """A pattern for the stems that tries only those with the right first two letters."""
+    by_letter: dict[str, dict[str, list[str]]] = {}
+    for stem in stems:
+        by_letter.setdefault(stem[0], {}).setdefault(stem[1], []).append(stem[2:])
+    letters = [
+        f"{a}(?:{'|'.join(f'{b}(?:{chr(124).join(rests)})' for b, rests in seconds.items())})" for a, seconds in by_letter.items()
+    ]
+    return f"(?=[{''.join(by_letter)}])(?:{'|'.join(letters)})" if stems else "(?!)"
+
+
 def listed(text: Column, stems: list[str]) -> Column:
     """How many words begin with one of the stems."""
-    if not stems:
-        return F.lit(0).cast("long")
-    first = "".join(sorted({re.escape(stem[0]) for stem in stems}))
-    return matches(F.lower(text), rf"(?<!\p{{L}})(?=[{first}])(?:{'|'.join(map(re.escape, stems))})")
+    return matches(F.lower(text), rf"(?<!\p{{L}}){one_of(stems)}") if stems else F.lit(0).cast("long")
 
 
 def features(text: Column, lexicon: Lexicon) -> Column:
     """Dense features of one whole text: an array of doubles."""
-    any_of = "|".join(map(re.escape, lexicon.sure)) or r"(?!)"
     person = rf"(?<!\p{{L}})(?:{'|'.join(SECOND_PERSON)})(?!\p{{L}})"
-    near = rf"{person}(?:[^\p{{L}}]+\p{{L}}+){{0,3}}?[^\p{{L}}]+(?:{any_of})"
+    near = rf"{person}(?:[^\p{{L}}]+\p{{L}}+){{0,3}}?[^\p{{L}}]+{one_of(lexicon.sure)}"
 
     def rates(hits: Column) -> Column:
         sure, doubtful = hits["sure"], hits["doubtful"]
