@@ -4,12 +4,15 @@ Each source gets a target in words. Whole multiples of a source are taken in ful
 remaining fraction is the rows whose hash lies below a threshold. The threshold is found
 with histograms: sum the words by source and hash bucket, find the bucket where the budget
 runs out, and refine only that bucket. What is then still open is smaller than one document,
-and goes to smaller documents further on by the same search. Rows are never sorted, a hot
-source is summed before it is shuffled, and the same rows always give the same mix.
+and goes to smaller documents further on by the same search. Where all documents that fit are
+taken and words are still missing, those documents are taken once more. Rows are never sorted,
+a hot source is summed before it is shuffled, and the same rows always give the same mix.
 """
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,14 +20,18 @@ from portolan.llm.text import fresh, stored, word_count
 
 #: A hash has LEVELS digits of BITS bits; each level of the search settles one digit.
 BITS, LEVELS = 16, 3
-#: Searches for each budget: the first fills it, the others fill what large documents left open.
+#: Above every hash.
+END = 1 << (BITS * LEVELS)
+#: Searches for each budget, at least: the first fills it, the others fill what large documents left open.
 FILLS = 3
+#: The searches go on while a source lacks more than this share of its target and has documents to take.
+CLOSE = 0.001
 #: At most so many copies of each document.
 MAX_REPEATS = 2.0
 
 
 def row_hash(*columns: str) -> Column:
-    return F.xxhash64(*columns).bitwiseAND((1 << (BITS * LEVELS)) - 1)
+    return F.xxhash64(*columns).bitwiseAND(END - 1)
 
 
 def sized(docs: DataFrame) -> DataFrame:
@@ -62,8 +69,8 @@ def find_threshold(rows: DataFrame, budgets: DataFrame) -> DataFrame:
     """The hash below which a source's rows fit its budget.
 
     ``rows`` has source, hash and size; ``budgets`` has source and budget. Returns source,
-    budget, threshold and used (the size of the rows below the threshold). Rows with the same
-    hash stay together.
+    budget, threshold and used (the size of the rows below the threshold). The threshold is END
+    where all rows fit; a source without rows is left out. Rows with the same hash stay together.
     """
     state = budgets.select("source", "budget", F.lit(0).cast("long").alias("threshold"), F.lit(0.0).alias("used"))
     for level in range(LEVELS):
@@ -81,14 +88,13 @@ def find_threshold(rows: DataFrame, budgets: DataFrame) -> DataFrame:
             F.min(F.when(~fits, F.col("bucket"))).alias("over"), F.max(F.when(fits, F.col("running"))).alias("sum")
         )
         past = F.shiftleft(F.shiftright("threshold", shift + BITS) + 1, shift + BITS)
-        state = stored(
-            found.select(
-                "source", "budget",
-                F.coalesce(F.shiftleft("over", shift), past).alias("threshold"),
-                F.coalesce("sum", "used").cast("double").alias("used"),
-            ),
-            "mix-threshold",
+        found = found.select(
+            "source", "budget",
+            F.coalesce(F.shiftleft("over", shift), past).alias("threshold"),
+            F.coalesce("sum", "used").cast("double").alias("used"),
         )
+        # Where all rows fit, no bucket is open, and the next levels have nothing to refine.
+        state = stored(found.unionByName(state.where(F.col("threshold") == END)), "mix-threshold")
     return state
 
 
@@ -101,25 +107,51 @@ def plan_mix(rows: DataFrame, share: float, weights: tuple[float, ...], max_repe
     plan = targets(cycled_weights(sources, weights), share, max_repeats).withColumn(
         "copies", F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0).cast("int")
     )
-    plan = stored(plan.withColumn("budget", F.col("target") - F.col("copies") * F.col("source_size")).withColumn("fills", F.array().cast("array<struct<largest:double,from:bigint,below:bigint>>")), "mix-plan")
-    for _ in range(FILLS):
-        known = plan.select(F.col("source").alias("of"), "budget", "fills")
-        open_rows = rows.join(known, rows["source"].eqNullSafe(known["of"])).where(~chosen() & (F.col("size") <= F.col("budget")))
+    budget = F.col("target") - F.col("copies") * F.col("source_size")
+    plan = stored(
+        plan.withColumns({
+            "budget": budget, "largest": budget, "from": F.lit(0).cast("long"), "rounds": F.ceil(F.lit(float(max_repeats))) - F.col("copies"),
+            "fills": F.array().cast("array<struct<largest:double,from:bigint,below:bigint>>"),
+        }),
+        "mix-plan",
+    )
+    for search in count(1):
+        known = plan.where("rounds > 0 and budget > 0").select(F.col("source").alias("of"), "largest", "from")
+        open_rows = rows.join(known, rows["source"].eqNullSafe(known["of"])).where((F.col("size") <= F.col("largest")) & (F.col("hash") >= F.col("from")))
         found = find_threshold(open_rows.select("source", "hash", "size"), plan.select("source", "budget"))
         found = found.select(F.col("source").alias("of"), "threshold", "used")
-        step = F.struct(F.col("budget").alias("largest"), F.lit(0).cast("long").alias("from"), F.col("threshold").alias("below"))
-        plan = stored(
-            plan.join(found, plan["source"].eqNullSafe(found["of"]), "left")
-            .withColumn("fills", F.when(F.col("threshold").isNull(), F.col("fills")).otherwise(F.array_append("fills", step)))
-            .withColumn("budget", F.col("budget") - F.coalesce("used", F.lit(0.0))).drop("of", "threshold", "used"),
-            "mix-plan",
-        )
-    return plan
+        plan = stored(plan.join(found, plan["source"].eqNullSafe(found["of"]), "left").withColumns(after_fill()).drop("of", "threshold", "used"), "mix-plan")
+        if search >= FILLS and plan.where((F.col("rounds") > 0) & lacking(F.col("budget"))).isEmpty():
+            return plan
+
+
+def lacking(budget: Column) -> Column:
+    return budget > CLOSE * F.col("target")
+
+
+def after_fill() -> dict[str, Column]:
+    """The state of a source after a search that found ``threshold`` and ``used``.
+
+    The next search starts behind the document that did not fit. After the last document a new
+    round starts, which takes further copies, if enough words are missing. Where not even one
+    document was taken, repeated rows that fit only one by one stood in the way, and the next
+    search looks for documents of half the size.
+    """
+    threshold, left = F.col("threshold"), F.col("budget") - F.coalesce("used", F.lit(0.0))
+    ended = threshold.isNull() | (threshold == END)
+    step = F.struct("largest", "from", threshold.alias("below"))
+    return {
+        "fills": F.when(threshold.isNull(), F.col("fills")).otherwise(F.array_append("fills", step)),
+        "budget": left,
+        "largest": F.when(~ended & (F.col("used") == 0), F.col("largest") / 2).otherwise(left),
+        "from": F.when(ended, 0).otherwise(threshold + 1),
+        "rounds": F.when(~ended, F.col("rounds")).when(lacking(left), F.col("rounds") - 1).otherwise(0),
+    }
 
 
-def chosen() -> Column:
-    """True for a row that one of its source's fills takes."""
-    return F.exists("fills", lambda f: (F.col("size") <= f["largest"]) & (F.col("hash") < f["below"]))
+def filled() -> Column:
+    """How many of its source's fills take a row."""
+    return F.size(F.filter("fills", lambda f: (F.col("size") <= f["largest"]) & (F.col("hash") >= f["from"]) & (F.col("hash") < f["below"])))
 
 
 def with_copies(rows: DataFrame, plan: DataFrame) -> DataFrame:
@@ -127,7 +159,7 @@ def with_copies(rows: DataFrame, plan: DataFrame) -> DataFrame:
     known = plan.select(F.col("source").alias("of"), "source_size", "target", F.col("copies").alias("full"), "fills")
     return (
         rows.join(known, rows["source"].eqNullSafe(known["of"]))
-        .withColumn("copies", F.col("full") + chosen().cast("int")).drop("of", "full", "fills")
+        .withColumn("copies", F.col("full") + filled()).drop("of", "full", "fills")
     )
 
 

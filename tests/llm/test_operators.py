@@ -133,6 +133,18 @@ def test_mix_meets_targets_and_repeats(spark, sf_mid):
     assert len({round(target[s] / weight[s], 3) for s in free}) <= 1
 
 
+def test_mix_fills_up_beside_very_long_documents(spark):
+    texts = [("long", 0, 2000), *[("long", i, 10) for i in range(1, 101)]]  # 3,000 words, two thirds of them in one text
+    texts += [("doubled", i, 30 + i % 7) for i in range(200, 240) for _ in range(2)]
+    docs = spark.createDataFrame([(i, source, "w " * n) for source, i, n in texts], "doc_id long, source string, text string")
+    for source, share, repeats in (("long", 0.5, 2), ("long", 0.1, 1), ("doubled", 0.33, 1)):
+        rows = source_mix.sized(docs.where(F.col("source") == source))
+        mix = source_mix.with_copies(rows, source_mix.plan_mix(rows, share, (1,))).collect()
+        target, taken = mix[0]["target"], sum(r["size"] * r["copies"] for r in mix)
+        assert target - 60 < taken <= target and max(r["copies"] for r in mix) == repeats
+        assert source != "long" or taken == round(target)
+
+
 @pytest.mark.parametrize(("url", "host", "path", "rule"), [
     ("HTTP://A.Example.ORG/es/x?y#z", "a.example.org", "/es/x", "example.org/es/"), ("http://x.org/a", "x.org", "/a", "org/"),
     ("http://example.org/en/12", "example.org", "/en/12", "example.org/en/1"), ("http://x.org", "x.org", "", None),
