@@ -2,12 +2,13 @@
 
 The URLs that rules cover are the labelled examples. The trees see lexical features only:
 length, depth, digit ratio, character entropy, number of parameters, and how often labelled
-URLs with the same host suffix were allowed. Everything is a native expression.
+URLs with the same host suffix were allowed. That share counts every labelled URL and is joined
+by suffix; only the trees learn from a sample. Everything is a native expression.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector
@@ -18,8 +19,6 @@ from portolan.llm.text import fresh, matches, stored
 
 #: Labelled URLs that the trees learn from, at most.
 MAX_EXAMPLES = 12_000
-#: Host suffixes whose statistics are kept, the most frequent first.
-MAX_SUFFIXES = 100
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 
@@ -73,44 +72,62 @@ def suffixes(host: Column) -> list[Column]:
 
 @dataclass(frozen=True)
 class UrlModel:
-    """Trees over lexical features; without trees every URL gets the verdict ``usual``."""
+    """Trees over lexical features; without trees every URL gets the verdict ``usual``.
 
-    shares: dict[str, float] = field(default_factory=dict)
+    ``shares`` is what ``suffix_shares`` returns.
+    """
+
+    shares: DataFrame | None = None
     trees: GBTClassificationModel | None = None
     usual: str = "allow"
 
-    def features(self, url: Column) -> Column:
-        known = F.create_map(*[F.lit(x) for pair in self.shares.items() for x in pair]).cast("map<string,double>")
-        length = F.greatest(F.char_length(url), F.lit(1))
-        return F.array(
-            F.char_length(url).cast("double"),
-            matches(path_of(url), "/"),
-            matches(url, "[0-9]") / length,
-            entropy(url),
-            matches(url, r"[?&][^?&#=]+="),
-            *[F.coalesce(F.try_element_at(known, suffix), F.lit(0.5)) for suffix in suffixes(host_of(url))],
-        )
+
+def suffix_shares(labelled: DataFrame) -> DataFrame:
+    """suffix and share: how much of the labelled URLs under each host suffix is allowed."""
+    each = labelled.select("label", F.explode(F.array_distinct(F.array(*suffixes(host_of(F.col("url")))))).alias("suffix"))
+    return each.groupBy("suffix").agg(((F.sum("label") + 1) / (F.count("*") + 2)).alias("share"))
+
+
+def with_features(df: DataFrame, shares: DataFrame) -> DataFrame:
+    """Adds features to rows with a url; a suffix without labelled URLs counts as half allowed."""
+    url = F.col("url")
+    length = F.greatest(F.char_length(url), F.lit(1))
+    found = []
+    for i, suffix in enumerate(suffixes(host_of(url))):
+        found.append(f"suffix_share_{i}")
+        known = shares.select(F.col("suffix").alias(f"suffix_{i}"), F.col("share").alias(found[-1]))
+        df = df.join(known, suffix == F.col(f"suffix_{i}"), "left").drop(f"suffix_{i}")
+    features = F.array(
+        F.char_length(url).cast("double"),
+        matches(path_of(url), "/"),
+        matches(url, "[0-9]") / length,
+        entropy(url),
+        matches(url, r"[?&][^?&#=]+="),
+        *[F.coalesce(share, F.lit(0.5)) for share in found],
+    )
+    return df.withColumn("features", array_to_vector(features)).drop(*found)
 
 
 def fit(urls: DataFrame, rules: list[Rule], max_rows: int = MAX_EXAMPLES) -> UrlModel:
-    """Learn from the first ``max_rows`` distinct URLs, by hash, that some rule covers."""
+    """Learn from the distinct URLs that some rule covers; the trees from the first ``max_rows`` by hash.
+
+    The trees see an example with the shares of the half of the URLs that it is not in. Otherwise
+    the share of a rare suffix would give away the example's own label.
+    """
     url = F.col("url")
-    examples = stored(
-        urls.select("url", by_rule(rules, host_of(url), path_of(url), "verdict").alias("verdict")).where("verdict is not null").distinct()
-        .orderBy(F.xxhash64("url"), "url").limit(max_rows).withColumn("label", (F.col("verdict") == "allow").cast("double")),
-        "url-examples",
+    verdict = by_rule(rules, host_of(url), path_of(url), "verdict")
+    labelled = stored(
+        urls.select("url", (verdict == "allow").cast("double").alias("label")).where("label is not null").distinct()
+        .withColumn("half", F.pmod(F.xxhash64("url", F.lit("half")), F.lit(2))),
+        "url-labels",
     )
+    examples = stored(labelled.orderBy(F.xxhash64("url"), "url").limit(max_rows), "url-examples")
     seen = {row["label"]: row["count"] for row in examples.groupBy("label").count().collect()}
     if len(seen) < 2:
         return UrlModel(usual="block" if 0.0 in seen else "allow")
-    counted = (
-        examples.select("label", F.explode(F.array(*suffixes(host_of(url)))).alias("suffix"))
-        .groupBy("suffix").agg(F.sum("label").alias("allowed"), F.count("*").alias("n"))
-        .orderBy(F.desc("n"), "suffix").limit(MAX_SUFFIXES).collect()
-    )
-    shares = {row["suffix"]: (row["allowed"] + 1) / (row["n"] + 2) for row in counted}
-    rows = stored(examples.select(array_to_vector(UrlModel(shares).features(url)).alias("features"), "label"), "url-features")
-    return UrlModel(shares, GBTClassifier(maxIter=10, maxDepth=4, stepSize=0.3, seed=7).fit(rows))
+    halves = [with_features(examples.where(F.col("half") == k), suffix_shares(labelled.where(F.col("half") != k))) for k in (0, 1)]
+    rows = stored(halves[0].unionByName(halves[1]).select("features", "label"), "url-features")
+    return UrlModel(stored(suffix_shares(labelled), "url-suffixes"), GBTClassifier(maxIter=10, maxDepth=4, stepSize=0.3, seed=7).fit(rows))
 
 
 def judge_urls(pages: DataFrame, rules: list[Rule], model: UrlModel) -> DataFrame:
@@ -125,7 +142,7 @@ def judge_urls(pages: DataFrame, rules: list[Rule], model: UrlModel) -> DataFram
     if model.trees is None:
         df = df.withColumn("guess", F.lit(model.usual))
     else:
-        df = model.trees.transform(df.withColumn("features", array_to_vector(model.features(F.col("url")))))
+        df = model.trees.transform(with_features(df, model.shares))
         df = df.withColumn("guess", F.when(F.col("prediction") == 1, "allow").otherwise("block"))
     host, path = F.col("host"), F.col("path")
     new = ["host", "path", "rule", "verdict"]

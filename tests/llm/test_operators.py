@@ -157,6 +157,19 @@ def test_url_parts_and_longest_rule(spark, url, host, path, rule):
     assert (row["host"], row["path"], row["rule"]) == (host, path, rule) and row["verdict"] in ("allow", "block")
 
 
+def test_url_model_counts_every_labelled_url_under_its_suffix(spark):
+    # Both paths have the same length and letters, so only the suffix tells the URLs apart.
+    rules = [url_filter.Rule("org", "/abc/", "allow"), url_filter.Rule("org", "/cab/", "block")]
+    urls = [(f"http://www.site{i}.org/{'abc' if i % 2 else 'cab'}/{k}",) for i in range(150) for k in range(4)]
+    df = spark.createDataFrame([*urls, (None,), ("http://www.site1.org/other",)], "url string")
+    model = url_filter.fit(df, rules, max_rows=200)
+    shares = {r["suffix"]: r["share"] for r in model.shares.collect()}
+    assert shares == {"org": 301 / 602, **{f"site{i}.org": (5 if i % 2 else 1) / 6 for i in range(150)}}
+    new = spark.createDataFrame([(f"http://www.site{i}.org/x/1",) for i in range(100, 150)], "url string")
+    judged = url_filter.judge_urls(new, rules, model).collect()
+    assert len(judged) == 50 and all((r["verdict"] == "allow") == (int(r["host"][8:-4]) % 2 == 1) for r in judged)
+
+
 def test_archives_give_back_payloads_and_share_equal_ones(spark):
     big = "é" * 600
     pages = [(1, "http://a/1", big), (2, "http://a/2\r\nX: y", big), (9, None, big), (3, "u", None), (4, "u", ""), (5, "u", "small"), (6, "u", "small"), (None, "u", big)]
