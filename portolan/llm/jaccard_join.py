@@ -247,3 +247,16 @@ def one_of_each(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     kept = grouped_documents(docs, size, percent).where("key = first").select(F.col("key").alias(key)).distinct()
     keyed = docs.withColumn(key, document_key(F.col("doc_id").cast("long"), F.xxhash64("text")))
     return keyed.join(kept, key, "left_semi").dropDuplicates([key]).drop(key)
+
+
+def with_groups(docs: DataFrame, name: str, size: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with a further column ``name`` that is the same for all documents of a group.
+
+    It also tells groups apart whose documents share an id or lack one. Documents without words
+    belong to no group and have null there.
+    """
+    key = fresh(docs, "document_key")
+    group = F.when(F.col("n_shingles") > 0, F.xxhash64("first")).alias(name)
+    groups = grouped_documents(docs, size, percent).select(F.col("key").alias(key), group).distinct()
+    keyed = docs.withColumn(key, document_key(F.col("doc_id").cast("long"), F.xxhash64("text")))
+    return keyed.join(groups, key, "left").drop(key)

@@ -58,18 +58,22 @@ class Bins:
         return found, self.capacity - room
 
 
-def pack(docs: DataFrame, capacity: int = 4096, per_source: int = 8) -> DataFrame:
+def pack(docs: DataFrame, capacity: int = 4096, per_source: int = 8, cluster: str | None = None) -> DataFrame:
     """Where each document goes: doc_id, first_word, n_words, bin_id and bin_offset.
 
     Documents longer than ``capacity`` words are cut into pieces of that size, so every word
     of every text is placed exactly once. A document without words has one row of size 0.
-    Documents with the same text form a duplicate cluster. Repeated rows are placed like any
+    Documents with the same value in the column ``cluster`` form a duplicate cluster; without the
+    column, or where it is null, those with the same text do. Repeated rows are placed like any
     others, and null sources count as one source.
     """
+    same = F.xxhash64(F.coalesce("text", F.lit("")))
+    if cluster is not None:
+        same = F.when(F.col(cluster).isNull(), same).otherwise(F.xxhash64(cluster))
     sized = stored(
         docs.select(
             F.col("doc_id").cast("long").alias("doc_id"), word_count("text").alias("size"),
-            F.xxhash64(F.coalesce("text", F.lit(""))).alias("cluster"), F.xxhash64("source").alias("source"),
+            same.alias("cluster"), F.xxhash64("source").alias("source"),
         ),
         "packing-sizes",
     )

@@ -81,5 +81,6 @@ def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The training sequence and offset at which each document is placed."""
-    return packing.pack(table(spark, sf_dir, "documents"))
+    """The training sequence and offset at which each document is placed, apart from its near copies."""
+    docs = table(spark, sf_dir, "documents").select("doc_id", "text", "source")
+    return packing.pack(jaccard_join.with_groups(docs, "cluster", size=5, percent=80), cluster="cluster")

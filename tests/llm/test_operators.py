@@ -197,3 +197,16 @@ def test_packing_places_every_word_once_without_conflicts(spark):
         assert ends[-1][1] <= 100 and all(a[1] <= b[0] for a, b in zip(ends, ends[1:]))
         assert len({text[r["doc_id"]] for r in members}) == len(members)
         assert max(Counter(source[r["doc_id"]] for r in members).values()) <= 4
+
+
+def test_packing_keeps_near_copies_apart(spark, tmp_path):
+    words = [f"w{i}" for i in range(80)]
+    near = [(i, " ".join([*words[:-1], f"x{i}"]), f"s{i}") for i in range(5)] + [(5, "  ".join(words), "s5")]
+    others = [(i, " ".join(f"v{i}-{k}" for k in range(80)), f"s{i}") for i in range(10, 16)]
+    docs = [*near, *others, (20, None, None), (21, "", None), (None, " ", "s1")]
+    spark.createDataFrame(docs, "doc_id long, text string, source string").write.parquet(f"{tmp_path}/documents.parquet")
+    rows = queries.packed_documents(spark, str(tmp_path)).collect()
+    bins = {r["doc_id"]: r["bin_id"] for r in rows}
+    assert len(rows) == len(docs) and sum(r["n_words"] for r in rows) == 12 * 80
+    assert len({bins[i] for i, _, _ in near}) == len(near) and len({bins[i] for i, _, _ in others}) < len(others)
+    assert bins[20] != bins[21]
