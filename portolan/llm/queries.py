@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from portolan.llm import chat_format, jaccard_join, packing, quality_ranker, rule_list, source_mix, topk_search, toxicity, url_filter, warc
+from portolan.llm import chat_format, jaccard_join, merkle, packing, quality_ranker, rule_list, simhash, source_mix, spelling, topk_search, toxicity, url_filter, warc
 from portolan.llm.text import stored
 
 #: Words of the mix for every word of the corpus, and the weights that sources get in turn.
@@ -84,3 +84,19 @@ def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The training sequence and offset at which each document is placed, apart from its near copies."""
     docs = table(spark, sf_dir, "documents").select("doc_id", "text", "source")
     return packing.pack(jaccard_join.with_groups(docs, "cluster", size=5, percent=80), cluster="cluster")
+
+
+def checked_documents(docs: DataFrame) -> DataFrame:
+    """Hashes documents into a manifest and checks the texts in the column ``received`` against it."""
+    received = merkle.leaf_digest(docs, text=F.col("received")).alias("received")
+    proofs = merkle.write_manifest(docs, keep=[received]).proofs()
+    steps = F.flatten(F.transform(F.arrays_zip("left", "right"), lambda step: F.array(step["left"], step["right"])))
+    return proofs.select(
+        "item.doc_id", "leaf", "subroot", "root", F.sha2(F.array_join(steps, ""), 256).alias("proof_sha256"), merkle.fold(F.col("item.received")).alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups of documents whose fingerprints differ in at most three bits."""
+    prints = simhash.near_duplicates(table(spark, sf_dir, "documents"))
+    return prints.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
