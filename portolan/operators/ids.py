@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from portolan.functions.keys import row_fingerprint, row_key
-from portolan.sources.workspace import new_run_folder
+from portolan.sources.workspace import intermediate_folder
 
 SECOND_KEY, NEW_ID = "_second_key", "_new_id"
 OFFERS = 4
@@ -43,7 +43,7 @@ def materialize(df: DataFrame) -> DataFrame:
 
     Cuts the lineage, and lets later steps read only the columns they need.
     """
-    path = new_run_folder(df.sparkSession, "keyed-rows")
+    path = intermediate_folder(df.sparkSession, "keyed-rows")
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 

@@ -19,7 +19,7 @@ from portolan.sources import snapshots as SN
 from portolan.sources.files import load_parquet_into, write_parquet
 from portolan.sources.inputs import read_arrivals
 from portolan.sources.tables import Warehouse
-from portolan.sources.workspace import new_run_folder
+from portolan.sources.workspace import new_run_folder, passing_data
 
 SNAPSHOT_DATASETS = {"arrivals": S.STAGING_IMMIGRATIONS, "cities": S.STAGING_CITIES}
 
@@ -87,7 +87,8 @@ def month_partitioned_staging(spark: SparkSession, data_dir: str, path: str,
     raw = read_arrivals(spark, data_dir)
     lookups = lookups or lookups_for(spark, data_dir)
     for year, month in months:
-        SN.replace_month(stage_arrivals(month_slice(raw, year, month), lookups, check_ids=True), path, year, month)
+        with passing_data(spark):
+            SN.replace_month(stage_arrivals(month_slice(raw, year, month), lookups, check_ids=True), path, year, month)
 
 
 def replace_staging_month(spark: SparkSession, data_dir: str, reload: tuple[int, int] = (2017, 3)) -> DataFrame:
@@ -99,7 +100,8 @@ def replace_staging_month(spark: SparkSession, data_dir: str, reload: tuple[int,
     """
     path = f"{new_run_folder(spark, 'monthly-staging')}/staging_immigrations"
     lookups = lookups_for(spark, data_dir)
-    SN.replace_months(stage_arrivals(read_arrivals(spark, data_dir), lookups, check_ids=True), path)
+    with passing_data(spark):
+        SN.replace_months(stage_arrivals(read_arrivals(spark, data_dir), lookups, check_ids=True), path)
     month_partitioned_staging(spark, data_dir, path, [reload], lookups)
     stored = SN.read_months(spark, path, S.STAGING_IMMIGRATIONS.struct())
     return stored.groupBy("year", "month").agg(F.count(F.lit(1)).alias("row_count"))

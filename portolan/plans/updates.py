@@ -15,6 +15,7 @@ from portolan.plans.staging import month_slice
 from portolan.plans.warehouse import checked_star
 from portolan.sources.files import load_parquet_into
 from portolan.sources.tables import Warehouse
+from portolan.sources.workspace import passing_data
 
 
 def _append_new(warehouse: Warehouse, table: str, rows: DataFrame) -> None:
@@ -29,20 +30,21 @@ def add_month(warehouse: Warehouse, raw: DataFrame, year: int, month: int, looku
     Stored rows stay as they are and keep their ids. Every table takes only rows it lacks, so the same
     month can be added again, also after a stop halfway.
     """
-    stored = warehouse.table("staging_immigrations")
-    others = stored.where(~F.coalesce((F.col("year") == year) & (F.col("month") == month), F.lit(False)))
-    staged = materialize(stage_arrivals(month_slice(raw, year, month), lookups))
-    rows = materialize(avoid_ids(staged, others, ID_COLUMN))
-    keyed = {
-        "staging_immigrations": rows,
-        "immigrants_facts": star.fact_immigrants(rows),
-        "immigrants": star.dim_immigrants(rows),
-        "travel_info": star.dim_travel_info(rows),
-    }
-    for table, frame in keyed.items():
-        _append_new(warehouse, table, frame)
-    for table, pairs in (("visa_types", star.dim_visa_types(rows)), ("transport_modes", star.dim_transport_modes(rows))):
-        warehouse.append(table, pairs.subtract(warehouse.table(table)))
+    with passing_data(warehouse.spark):
+        stored = warehouse.table("staging_immigrations")
+        others = stored.where(~F.coalesce((F.col("year") == year) & (F.col("month") == month), F.lit(False)))
+        staged = materialize(stage_arrivals(month_slice(raw, year, month), lookups))
+        rows = materialize(avoid_ids(staged, others, ID_COLUMN))
+        keyed = {
+            "staging_immigrations": rows,
+            "immigrants_facts": star.fact_immigrants(rows),
+            "immigrants": star.dim_immigrants(rows),
+            "travel_info": star.dim_travel_info(rows),
+        }
+        for table, frame in keyed.items():
+            _append_new(warehouse, table, frame)
+        for table, pairs in (("visa_types", star.dim_visa_types(rows)), ("transport_modes", star.dim_transport_modes(rows))):
+            warehouse.append(table, pairs.subtract(warehouse.table(table)))
     return checked_star(warehouse)
 
 

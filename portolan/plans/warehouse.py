@@ -28,8 +28,9 @@ from portolan.sources.inputs import (
     read_dictionaries,
     scan_parquet,
 )
+from portolan.sources.releases import Releases
 from portolan.sources.tables import Warehouse
-from portolan.sources.workspace import new_name, new_run_folder
+from portolan.sources.workspace import new_name, new_run_folder, passing_data
 
 STAGING_IDS = {"staging_immigrations": "immigrant_id", "staging_cities": "city_id"}
 
@@ -79,8 +80,9 @@ def stage_to_lake(inputs: Inputs, lake: Lake, lookups: Lookups | None = None) ->
     if lookups is None:
         _, lookups = validate_dictionaries(inputs.dictionaries)
     spark = inputs.arrivals.sparkSession
-    write_parquet(stage_arrivals(inputs.arrivals, lookups, check_ids=True), lake.path("staging_immigrations"))
-    write_parquet(stage_cities(inputs.cities, check_ids=True), lake.path("staging_cities"))
+    with passing_data(spark):
+        write_parquet(stage_arrivals(inputs.arrivals, lookups, check_ids=True), lake.path("staging_immigrations"))
+        write_parquet(stage_cities(inputs.cities, check_ids=True), lake.path("staging_cities"))
     counts = Q.table_row_counts(
         {name: spark.read.parquet(lake.path(name)) for name in ("staging_immigrations", "staging_cities")}
     )
@@ -166,6 +168,20 @@ def refresh(inputs: Inputs, warehouse: Warehouse, lake: Lake) -> DataFrame:
     return checked_star(warehouse)
 
 
+def publish_refresh(inputs: Inputs, releases: Releases, lake: Lake) -> DataFrame:
+    """Refresh into a new release and publish it once all checks have passed.
+
+    If the refresh fails, readers keep what was published before.
+    """
+    warehouse = releases.prepare()
+    try:
+        report = refresh(inputs, warehouse, lake)
+        releases.publish(warehouse)
+    finally:
+        releases.remove_unneeded()
+    return report
+
+
 def quality_gate(warehouse: Warehouse) -> DataFrame:
     """All sixteen checks of a refreshed warehouse in one report; fails after reporting."""
     names = [t.name for t in S.STAR_TABLES]

@@ -2,7 +2,8 @@
 
 Jobs write staging datasets, warehouse tables, snapshots and checkpoints under
 the folder the cluster names in ``spark.checkpoint.dir``. Each run takes a new
-sub-folder, so runs never overwrite one another's files. A machine-local
+sub-folder, so runs never overwrite one another's files. Intermediate data of a
+job that stores its result goes when the job ends: see ``passing_data``. A machine-local
 temporary folder is used only when the session runs in local mode and names no
 checkpoint folder, as in tests on one machine.
 """
@@ -11,10 +12,16 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
+from portolan.sources.folders import Folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_passing: ContextVar[list[str] | None] = ContextVar("passing", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -44,6 +51,32 @@ def new_run_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/portolan/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def intermediate_folder(spark: SparkSession, purpose: str) -> str:
+    """A fresh folder for data that a job reads again itself; see ``passing_data``."""
+    folder = new_run_folder(spark, purpose)
+    made = _passing.get()
+    if made is not None:
+        made.append(folder)
+    return folder
+
+
+@contextmanager
+def passing_data(spark: SparkSession) -> Iterator[None]:
+    """Removes the intermediate folders that are made within the block when it ends.
+
+    For jobs that store their result within the block. A DataFrame that is returned unread
+    still needs its intermediate data, so jobs that return one don't use this.
+    """
+    made: list[str] = []
+    before = _passing.set(made)
+    try:
+        yield
+    finally:
+        _passing.reset(before)
+        for folder in made:
+            Folder(spark, folder).remove()
+
+
 def new_name(prefix: str) -> str:
     """A catalog-safe unique name, e.g. for a run's warehouse database."""
     return f"{prefix}_{uuid.uuid4().hex[:12]}"
