@@ -59,6 +59,17 @@ def read_window(text: str) -> list[tuple[str, str]]:
     return [(unescape(role), unescape(body)) for role, body in TURN.findall(text)]
 
 
+def escaped(text: Column) -> Column:
+    """The same as ``escape``, as an expression."""
+    return F.regexp_replace(F.replace(text, F.lit("\\"), F.lit("\\\\")), F.lit(CONTROL.pattern), F.lit(r"$1\\"))
+
+
+def formatted_turn() -> Column:
+    """What ``format_turn`` makes of ``role`` and ``text``, as an expression."""
+    role = F.replace(escaped(whole("role")), F.lit("\n"), F.lit("\\\n"))
+    return F.concat(F.lit(START), role, F.lit("\n"), escaped(whole("text")), F.lit(END))
+
+
 def default_tokens() -> Column:
     """Words and punctuation marks, a close stand-in for a tokenizer's count."""
     return matches(whole("text"), r"[\p{L}\p{M}\p{N}]+|[^\p{L}\p{M}\p{N}\s]")
@@ -83,7 +94,9 @@ class Conversation:
     def add(self, role: str, text: str, tokens: int) -> dict | None:
         """Takes the next turn; returns the window that it closes, if any."""
         closed = None
-        if self.fresh and self.overhead + self.total + tokens - self.window_start > self.budget:
+        # A system turn waits for the turn after it, whatever the size of the two.
+        waits = len(self.fresh) == 1 and self.fresh[0] is self.system
+        if self.fresh and not waits and self.overhead + self.total + tokens - self.window_start > self.budget:
             closed = self.close()
             self.begin(tokens)
         turn = (role, text, tokens)
@@ -132,14 +145,16 @@ def format_conversations(turns: DataFrame, budget: int = 2048, history: int = 51
 
     Turns go by turn number, a null number last; equal numbers go by role and text, so
     repeated rows stay side by side. Null roles and texts count as empty, and rows without
-    a conv_id form one conversation. A turn that alone exceeds the budget gets a window of
-    its own, whole. ``tokens`` counts the tokens of ``text``. A conversation's windows come
-    out in order, in one partition.
+    a conv_id form one conversation. ``tokens`` counts the tokens of ``text``, which at that
+    point is the whole formatted turn with its role and marks. Turns stay whole: where one
+    exceeds the budget, alone or beside the system turn, its window holds nothing else and
+    is the only kind that is too long. A conversation's windows come out in order, in one
+    partition.
     """
-    counted = turns.select(
-        F.col("conv_id").cast("long").alias("conv_id"), "turn", whole("role").alias("role"), whole("text").alias("text"),
-        (default_tokens() if tokens is None else tokens).cast("long").alias("tokens"),
+    rows = turns.select(
+        F.col("conv_id").cast("long").alias("conv_id"), "turn", whole("role").alias("role"), whole("text").alias("body"), formatted_turn().alias("text"),
     )
+    counted = rows.select("conv_id", "turn", "role", F.col("body").alias("text"), (default_tokens() if tokens is None else tokens).cast("long").alias("tokens"))
     ordered = counted.repartition("conv_id").sortWithinPartitions("conv_id", F.col("turn").asc_nulls_last(), "role", "text")
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

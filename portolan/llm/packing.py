@@ -4,7 +4,8 @@ Each partition packs its own documents, the largest first. Its open bins are ord
 room they have left. A document goes to the tightest bin that has room and no conflict: a bin
 holds one member of a duplicate cluster at most, and few documents of one source. Both are
 kept as bitmaps, so a check is one operation. The search moves up from the tightest bin until
-one fits, and opens a new bin if none does.
+one fits, and opens a new bin if none does. Copies come one after another, so the next copy
+goes on where the search for the last one ended.
 """
 
 from __future__ import annotations
@@ -36,17 +37,22 @@ class Bins:
         self.order: list[tuple[int, int]] = []  # (room left, bin)
         self.clusters: list[int] = []
         self.sources: list[list[int]] = []  # one bitmap for each further document of a source
+        self.last: tuple = ()
+        self.next = 0
 
-    def place(self, size: int, source: int, cluster: int) -> tuple[int, int]:
-        """The bin for a document and its offset there."""
-        source, cluster = 1 << source % BITS, 1 << cluster % BITS
-        for i in range(bisect_left(self.order, (size, -1)), len(self.order)):
+    def place(self, size: int, source: int | None, cluster: int | None) -> tuple[int, int]:
+        """The bin for a document and its offset there; without a source or cluster it conflicts with none."""
+        source, cluster = (0 if value is None else 1 << value % BITS for value in (source, cluster))
+        again = cluster and (size, source, cluster) == self.last
+        start = self.next if again else bisect_left(self.order, (size, -1))
+        opened = False
+        for i in range(start, len(self.order)):
             room, found = self.order[i]
             if not self.clusters[found] & cluster and not self.sources[found][-1] & source:
                 del self.order[i]
                 break
         else:
-            room, found = self.capacity, len(self.clusters)
+            i, room, found, opened = len(self.order), self.capacity, len(self.clusters), True
             self.clusters.append(0)
             self.sources.append([0] * self.per_source)
         self.clusters[found] |= cluster
@@ -55,6 +61,10 @@ class Bins:
         counts[first_free] |= source
         if room > size:
             insort(self.order, (room - size, found))
+            i += 1  # the bins still to be tried have moved up by one
+        # A new bin was opened because all others conflict, and so does the new one now.
+        i = len(self.order) if opened else i
+        self.last, self.next = (size, source, cluster), i
         return found, self.capacity - room
 
 
@@ -62,9 +72,9 @@ def pack(docs: DataFrame, capacity: int = 4096, per_source: int = 8, cluster: st
     """Where each document goes: doc_id, first_word, n_words, bin_id and bin_offset.
 
     Documents longer than ``capacity`` words are cut into pieces of that size, so every word
-    of every text is placed exactly once. A document without words has one row of size 0.
-    Documents with the same value in the column ``cluster`` form a duplicate cluster; without the
-    column, or where it is null, those with the same text do. Repeated rows are placed like any
+    of every text is placed exactly once. A document without words has one row of size 0 and
+    goes wherever there is room. Documents with the same value in the column ``cluster`` form a
+    duplicate cluster; without the column, or where it is null, those with the same text do. Repeated rows are placed like any
     others, and null sources count as one source.
     """
     same = F.xxhash64(F.coalesce("text", F.lit("")))
@@ -73,16 +83,16 @@ def pack(docs: DataFrame, capacity: int = 4096, per_source: int = 8, cluster: st
     sized = stored(
         docs.select(
             F.col("doc_id").cast("long").alias("doc_id"), word_count("text").alias("size"),
-            same.alias("cluster"), F.xxhash64("source").alias("source"),
+            same.alias("cluster"), F.xxhash64("source").alias("source"), F.monotonically_increasing_id().alias("row"),
         ),
         "packing-sizes",
     )
     pieces = sized.select("*", F.explode(F.sequence(F.lit(0), F.greatest(F.ceil(F.col("size") / capacity) - 1, F.lit(0)))).alias("piece")).select(
-        "doc_id", "cluster", "source", (F.col("piece") * capacity).cast("long").alias("first_word"),
+        "doc_id", *[F.when(F.col("size") > 0, F.col(name)).alias(name) for name in ("cluster", "source")], "row", (F.col("piece") * capacity).cast("long").alias("first_word"),
         F.least(F.lit(capacity), F.col("size") - F.col("piece") * capacity).cast("long").alias("n_words"),
     )
     parts = max(1, math.ceil(pieces.count() / PART_ROWS))
-    dealt = pieces.repartition(parts, F.xxhash64("doc_id", "first_word", "cluster")).sortWithinPartitions(F.desc("n_words"), "doc_id", "first_word", "cluster")
+    dealt = pieces.repartition(parts, F.xxhash64("row", "first_word")).sortWithinPartitions(F.desc("n_words"), "cluster", "source", "row", "first_word").drop("row")
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bins, base = Bins(capacity, per_source), TaskContext.get().partitionId() << 32

@@ -5,7 +5,9 @@ remaining fraction is the rows whose hash lies below a threshold. The threshold
 with histograms: sum the words by source and hash bucket, find the bucket where the budget
 runs out, and refine only that bucket. What is then still open is smaller than one document,
 and goes to smaller documents further on by the same search. Where all documents that fit are
-taken and words are still missing, those documents are taken once more. Rows are never sorted,
+taken and words are still missing, those documents are taken once more. Documents that hold a
+good part of their source's target are few, and are chosen first: no later search could make
+up for one. Rows are never sorted,
 a hot source is summed before it is shuffled, and the same rows always give the same mix.
 """
 
@@ -26,6 +28,10 @@ END = 1 << (BITS * LEVELS)
 FILLS = 3
 #: The searches go on while a source lacks more than this share of its target and has documents to take.
 CLOSE = 0.001
+#: A document with more than this share of its source's target is a long one.
+LONG = 0.05
+#: Orders in which long documents may be taken.
+ORDERS = 8
 #: At most so many copies of each document.
 MAX_REPEATS = 2.0
 
@@ -98,6 +104,35 @@ def find_threshold(rows: DataFrame, budgets: DataFrame) -> DataFrame:
     return state
 
 
+def long_documents(rows: DataFrame, plan: DataFrame) -> DataFrame:
+    """Which long documents each source takes: those up to the place ``long_below`` of the order ``long_order``.
+
+    ``long_size`` is their words in all. They are taken in the order of a hash, of which there are
+    several. Of all orders and places to stop, the best leaves an amount that short documents can
+    fill, and among those the one closest to the long documents' fair share. A source has few of
+    them: at most 1 / LONG for every time its target fits in it.
+    """
+    known = plan.where("budget > 0").select(F.col("source").alias("of"), "source_size", "budget", "rounds", "longest")
+    long = rows.join(known, rows["source"].eqNullSafe(known["of"])).where("size > longest")
+    source = ["source", "source_size", "budget", "rounds"]
+    each = long.groupBy(*source, "hash").agg(F.sum("size").alias("size")).withColumn("order", F.explode(F.sequence(F.lit(0), F.lit(ORDERS - 1))))
+    each = each.select(*source, "order", place_in_order(F.col("order")).alias("place"), "size")
+    none = each.groupBy(*source, "order").agg(F.lit(-1).cast("long").alias("place"), F.lit(0).cast("long").alias("size"))
+    own = Window.partitionBy("source", "order")
+    stops = each.unionByName(none).withColumns({"taken": F.sum("size").over(own.orderBy("place")), "all_long": F.sum("size").over(own)})
+    left = F.col("budget") - F.col("taken")
+    missed = F.greatest(left - (F.col("source_size") - F.col("all_long")) * F.col("rounds"), -left, F.lit(0.0))
+    fair = F.abs(F.col("taken") - F.col("budget") * F.col("all_long") / F.col("source_size"))
+    best = F.min(F.struct(missed.alias("missed"), fair.alias("fair"), "order", "place", "taken")).alias("best")
+    return stops.groupBy("source").agg(best).select(
+        F.col("source").alias("of"), F.col("best.order").alias("long_order"), F.col("best.place").alias("long_below"), F.col("best.taken").alias("long_size")
+    )
+
+
+def place_in_order(order: Column) -> Column:
+    return F.xxhash64("hash", order).bitwiseAND(END - 1)
+
+
 def plan_mix(rows: DataFrame, share: float, weights: tuple[float, ...], max_repeats: float = MAX_REPEATS) -> DataFrame:
     """One row per source: its size, target, full copies, and the thresholds of the rest.
 
@@ -110,11 +145,18 @@ def plan_mix(rows: DataFrame, share: float, weights: tuple[float, ...], max_repe
     budget = F.col("target") - F.col("copies") * F.col("source_size")
     plan = stored(
         plan.withColumns({
-            "budget": budget, "largest": budget, "from": F.lit(0).cast("long"), "rounds": F.ceil(F.lit(float(max_repeats))) - F.col("copies"),
+            "budget": budget, "longest": LONG * F.col("target"), "from": F.lit(0).cast("long"), "rounds": F.ceil(F.lit(float(max_repeats))) - F.col("copies"),
             "fills": F.array().cast("array<struct<largest:double,from:bigint,below:bigint>>"),
         }),
         "mix-plan",
     )
+    long = long_documents(rows, plan)
+    left = F.greatest(F.col("budget") - F.coalesce("long_size", F.lit(0)), F.lit(0.0))
+    plan = stored(
+        plan.join(long, plan["source"].eqNullSafe(long["of"]), "left").withColumns({"budget": left, "long_below": F.coalesce("long_below", F.lit(-1)), "long_order": F.coalesce("long_order", F.lit(0))})
+        .withColumn("largest", F.least("budget", "longest")).drop("of", "long_size"),
+        "mix-plan",
+    )
     for search in count(1):
         known = plan.where("rounds > 0 and budget > 0").select(F.col("source").alias("of"), "largest", "from")
         open_rows = rows.join(known, rows["source"].eqNullSafe(known["of"])).where((F.col("size") <= F.col("largest")) & (F.col("hash") >= F.col("from")))
@@ -143,23 +185,24 @@ def after_fill() -> dict[str, Column]:
     return {
         "fills": F.when(threshold.isNull(), F.col("fills")).otherwise(F.array_append("fills", step)),
         "budget": left,
-        "largest": F.when(~ended & (F.col("used") == 0), F.col("largest") / 2).otherwise(left),
+        "largest": F.when(~ended & (F.col("used") == 0), F.col("largest") / 2).otherwise(F.least(left, "longest")),
         "from": F.when(ended, 0).otherwise(threshold + 1),
         "rounds": F.when(~ended, F.col("rounds")).when(lacking(left), F.col("rounds") - 1).otherwise(0),
     }
 
 
 def filled() -> Column:
-    """How many of its source's fills take a row."""
-    return F.size(F.filter("fills", lambda f: (F.col("size") <= f["largest"]) & (F.col("hash") >= f["from"]) & (F.col("hash") < f["below"])))
+    """How many of its source's fills take a row; a long one is taken by its hash alone."""
+    long = (place_in_order(F.col("long_order")) <= F.col("long_below")).cast("int")
+    return F.when(F.col("size") > F.col("longest"), long).otherwise(F.size(F.filter("fills", lambda f: (F.col("size") <= f["largest"]) & (F.col("hash") >= f["from"]) & (F.col("hash") < f["below"]))))
 
 
 def with_copies(rows: DataFrame, plan: DataFrame) -> DataFrame:
     """Adds source_size, target and copies (0 or more) to rows with source, size and hash."""
-    known = plan.select(F.col("source").alias("of"), "source_size", "target", F.col("copies").alias("full"), "fills")
+    known = plan.select(F.col("source").alias("of"), "source_size", "target", F.col("copies").alias("full"), "fills", "longest", "long_order", "long_below")
     return (
         rows.join(known, rows["source"].eqNullSafe(known["of"]))
-        .withColumn("copies", F.col("full") + filled()).drop("of", "full", "fills")
+        .withColumn("copies", F.col("full") + filled()).drop("of", "full", "fills", "longest", "long_order", "long_below")
     )
 
 

@@ -38,6 +38,20 @@ def test_chat_windows_give_back_every_turn_and_mask_each_answer_once(spark):
         assert (got[conv]["loss_chars"], got[conv]["loss_sha256"]) == (len(loss), hashlib.sha256(loss.encode()).hexdigest())
 
 
+def test_only_turns_that_do_not_fit_exceed_the_budget(spark):
+    # Made up: short and long turns, one system turn that leaves little room, and marks to escape.
+    rng = random.Random(2)
+    turns = [(c, 0, "system", "be brief " * (5 * c)) for c in range(1, 4)]
+    turns += [(c, t, "user" if t % 2 else "assistant", rng.choice(["ok", "a, b", "<s> [INST]", "word " * rng.randrange(70)])) for c in range(4) for t in range(1, 60)]
+    df = spark.createDataFrame(turns, "conv_id long, turn int, role string, text string")
+    rows = chat_format.format_conversations(df, budget=90, history=30).collect()
+    for row in rows:
+        assert row["n_tokens"] == len(re.findall(r"[^\W_]+|[^\w\s]|_", row["text"]))
+        others = [role for role, _ in chat_format.read_window(row["text"]) if role != "system"]
+        assert row["n_tokens"] <= 90 or len(others) == 1
+    assert len(rows) > 40 and any(row["n_repeated"] > 1 for row in rows)
+
+
 def test_top_k_equals_brute_force_with_ties_and_unusable_vectors(spark):
     rng = random.Random(3)
     vectors = [(i, [rng.choice([-0.5, 0.25, 1.0]) for _ in range(4)]) for i in range(300)]
@@ -145,6 +159,18 @@ def test_mix_fills_up_beside_very_long_documents(spark):
         assert source != "long" or taken == round(target)
 
 
+def test_mix_takes_a_long_document_where_nothing_else_fills_the_target(spark):
+    for sizes, share, least, most in [
+        ([1000] + [10] * 10, 0.92, 1000, 1020), ([1000] + [10] * 10, 0.75, 1000, 1000), ([1000] * 3 + [10] * 10, 0.93, 2800, 3000),
+        ([5000, 3000] + [7] * 40, 0.6, 4900, 5050), ([1000], 0.4, 0, 0), ([1000], 1.6, 2000, 2000),
+    ]:
+        docs = spark.createDataFrame([(i, "s", "w " * n) for i, n in enumerate(sizes)], "doc_id long, source string, text string")
+        rows = source_mix.sized(docs)
+        mix = source_mix.with_copies(rows, source_mix.plan_mix(rows, share, (1,))).collect()
+        assert least <= sum(r["size"] * r["copies"] for r in mix) <= most, (sizes[:3], share)
+        assert len(mix) == len(sizes) and max(r["copies"] for r in mix) <= 2
+
+
 @pytest.mark.parametrize(("url", "host", "path", "rule"), [
     ("HTTP://A.Example.ORG/es/x?y#z", "a.example.org", "/es/x", "example.org/es/"), ("http://x.org/a", "x.org", "/a", "org/"),
     ("http://example.org/en/12", "example.org", "/en/12", "example.org/en/1"), ("http://x.org", "x.org", "", None),
@@ -195,8 +221,9 @@ def test_packing_places_every_word_once_without_conflicts(spark):
     for members in bins.values():
         ends = sorted((r["bin_offset"], r["bin_offset"] + r["n_words"]) for r in members)
         assert ends[-1][1] <= 100 and all(a[1] <= b[0] for a, b in zip(ends, ends[1:]))
-        assert len({text[r["doc_id"]] for r in members}) == len(members)
-        assert max(Counter(source[r["doc_id"]] for r in members).values()) <= 4
+        written = [text[r["doc_id"]] for r in members if r["n_words"]]  # documents without words are no copies
+        assert written and len(set(written)) == len(written)
+        assert max(Counter(source[r["doc_id"]] for r in members if r["n_words"]).values()) <= 4
 
 
 def test_packing_keeps_near_copies_apart(spark, tmp_path):
@@ -209,4 +236,27 @@ def test_packing_keeps_near_copies_apart(spark, tmp_path):
     bins = {r["doc_id"]: r["bin_id"] for r in rows}
     assert len(rows) == len(docs) and sum(r["n_words"] for r in rows) == 12 * 80
     assert len({bins[i] for i, _, _ in near}) == len(near) and len({bins[i] for i, _, _ in others}) < len(others)
-    assert bins[20] != bins[21]
+    assert {bins[20], bins[21]} <= {bins[i] for i, _, _ in [*near, *others]}  # no sequence without a word
+
+
+def test_packing_takes_the_tightest_compatible_bin():
+    rng, bins = random.Random(8), packing.Bins(100, 2)
+    documents = sorted(((rng.randrange(1, 60), rng.randrange(4), rng.randrange(9)) for _ in range(400)), key=lambda d: (-d[0], d[2], d[1]))
+    plain: list[dict] = []
+    for size, source, cluster in [*documents, *[(0, None, None)] * 5]:
+        found, offset = bins.place(size, source, cluster)
+        fits = [b for b in plain if b["room"] >= max(size, 1) and (cluster is None or (cluster not in b["clusters"] and b["sources"].count(source) < 2))]
+        room = min((b["room"] for b in fits), default=100)
+        assert offset == 100 - room and (found == len(plain)) == (not fits)
+        if not fits:
+            plain.append({"room": 100, "clusters": [], "sources": []})
+        assert plain[found]["room"] == room
+        plain[found]["room"] -= size
+        plain[found]["clusters"].append(cluster)
+        plain[found]["sources"].append(source)
+
+
+def test_packing_spreads_copies_of_one_row(spark):
+    docs = spark.range(60_000).select(F.lit(1).alias("doc_id"), F.lit("same text").alias("text"), F.lit("s").alias("source"))
+    parts = packing.pack(docs).groupBy((F.col("bin_id") / 2**32).cast("int")).count().collect()
+    assert len(parts) == 3 and max(r["count"] for r in parts) < 25_000
