@@ -7,7 +7,11 @@
    trees are walked together, and a pair of nodes is dropped as soon as the largest overlap
    that its bitmaps and sizes allow is too small. Pairs that remain are compared exactly.
 4. A large neighbourhood is cut into blocks. Some members sit in every block and tie the
-   blocks' groups together. Where groups stay apart, all pairs of blocks are compared too.
+   blocks' groups together.
+5. Where groups stay apart, passages that many members share have often brought them together.
+   Two similar sets must share one of their rarest shingles, however, so the members are dealt
+   anew to neighbourhoods of those who share one with another group. Pages that have only
+   their boilerplate in common drop out here. What remains is compared in full, block by block.
 """
 
 from __future__ import annotations
@@ -32,6 +36,8 @@ BAND_ROWS = 6
 BITS, FANOUT = 2048, 8
 #: Nodes in a block of a large neighbourhood, and those that sit in all of its blocks.
 BLOCK, SHARED = 1000, 16
+#: A shingle counts as common from this share of a neighbourhood's members on.
+COMMON = 1 / 64
 PRINT_SCHEMA = "doc_id long, text_hash long, n_shingles long, node long, bands array<long>"
 PRINT_ROWS = pa.schema([("doc_id", pa.int64()), ("text_hash", pa.int64()), ("n_shingles", pa.int64()), ("node", pa.int64()), ("bands", pa.list_(pa.int64()))])
 LINK_ROWS = pa.schema([("a", pa.int64()), ("b", pa.int64())])
@@ -138,6 +144,9 @@ def similar_pairs(sets: list[np.ndarray], similarity: float) -> tuple[np.ndarray
 
 def links(nodes: np.ndarray, sets: list[np.ndarray], groups: np.ndarray, percent: int) -> list[dict]:
     """Edges that join the similar sets of one block; sets already in one group are not compared."""
+    # Sets of about the same size, and with the same smallest shingle, share a branch of the tree.
+    order = sorted(range(len(sets)), key=lambda i: (len(sets[i]), int(sets[i][0])))
+    nodes, groups, sets = nodes[order], groups[order], [sets[i] for i in order]
     parent = list(range(len(nodes)))
     first: dict[int, int] = {}
 
@@ -187,28 +196,100 @@ def compare_blocks(rows: DataFrame, size: int, percent: int) -> DataFrame:
     return rows.select("block", "node", "group", "text").repartition("block").sortWithinPartitions("block", "node").mapInArrow(run, "a long, b long")
 
 
+def common_shingles(rows: DataFrame, size: int) -> DataFrame:
+    """component, shingle and count for the shingles that many members of a neighbourhood have.
+
+    About BLOCK members of each neighbourhood are looked at. The counts only put shingles in an
+    order, which any other order could replace without losing a pair.
+    """
+    least = max(2, int(BLOCK * COMMON))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        component, sets = None, []
+
+        def done() -> pa.RecordBatch:
+            shingles, counts = np.unique(np.concatenate(sets), return_counts=True)
+            often = counts >= least
+            return pa.RecordBatch.from_pydict({"component": np.full(often.sum(), component), "shingle": shingles[often].view(np.int64), "n": counts[often]})
+
+        for batch in batches:
+            for key, shingles in zip(batch.column("component").to_pylist(), shingle_sets(batch.column("text"), size), strict=True):
+                if key != component:
+                    if sets:
+                        yield done()
+                    component, sets = key, []
+                sets.append(shingles)
+        if sets:
+            yield done()
+
+    drawn = rows.where(F.pmod(F.xxhash64("node", F.lit("drawn")), F.col("members")) < BLOCK).select("component", "text")
+    return drawn.repartition("component").sortWithinPartitions("component").mapInArrow(run, "component long, shingle long, n long")
+
+
+def rarest_shingles(rows: DataFrame, size: int, percent: int) -> DataFrame:
+    """component, node, group and shingle for the rarest shingles of each set.
+
+    There are as many as a similar set can lack, and one more, so it has at least one of them
+    among its own rarest.
+    """
+
+    def run(members: pa.Table, common: pa.Table) -> pa.Table:
+        often = common.column("shingle").to_numpy().view(np.uint64)
+        order = np.argsort(often)
+        often, counts = np.append(often[order], np.uint64(2**64 - 1)), np.append(common.column("n").to_numpy()[order], 0)
+        kept, sizes = [], []
+        for shingles in shingle_sets(members.column("text").combine_chunks(), size) if len(members) else ():
+            at = np.searchsorted(often, shingles)
+            rank = np.where(often[at] == shingles, counts[at], 0)
+            first = len(shingles) + 1 - -(-percent * len(shingles) // 100)
+            kept.append(shingles[np.lexsort((shingles, rank))[:first]])
+            sizes.append(len(kept[-1]))
+        columns = {name: np.repeat(members.column(name).to_numpy(), sizes) for name in ("component", "node", "group")}
+        return pa.table(columns | {"shingle": np.concatenate([*kept, np.zeros(0, np.uint64)]).view(np.int64)})
+
+    parts = F.ceil(F.col("members") / BLOCK)
+    members = rows.select("component", F.pmod(F.xxhash64("node"), parts).alias("part"), "node", "group", "text")
+    shingles = common_shingles(rows, size).join(rows.select("component", parts.alias("parts")).distinct(), "component")
+    common = shingles.select("component", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"), "shingle", "n")
+    return members.groupBy("component", "part").cogroup(common.groupBy("component", "part")).applyInArrow(run, "component long, node long, group long, shingle long")
+
+
+def closer_neighbourhoods(rows: DataFrame, size: int, percent: int) -> DataFrame:
+    """node and component for the members that share one of their rarest shingles with another group.
+
+    ``rows`` has component, members (their number), node, group and text.
+    """
+    rare = stored(rarest_shingles(rows, size, percent), "rare-shingles")
+    shared = rare.groupBy("component", "shingle").agg(F.min("node").alias("least"), F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
+    edges = rare.join(stored(shared.select("component", "shingle", "least"), "shared-shingles"), ["component", "shingle"])
+    return connected(edges.select(F.col("node").alias("a"), F.col("least").alias("b")))
+
+
 def similar_links(docs: DataFrame, nodes: DataFrame, size: int, percent: int) -> DataFrame:
     """Edges between similar nodes, enough to connect all nodes that a chain of links connects."""
     near = stored(neighbourhoods(nodes), "neighbourhoods")
-    sizes = near.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
-    large = stored(sizes.where("blocks > 1"), "large-neighbourhoods")
-    members = near.join(large, "component", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+    sizes = near.groupBy("component").agg(F.count("*").alias("members"))
+    large = stored(sizes.where(F.col("members") > BLOCK), "large-neighbourhoods")
+    members = near.join(large, "component", "left").withColumn("blocks", F.coalesce(F.ceil(F.col("members") / BLOCK), F.lit(1)))
     members = members.join(nodes.select("node", "key"), "node")
     texts = keyed_texts(docs).select(document_key(F.col("doc_id"), F.col("text_hash")).alias("key"), "text")
-    rows = stored(members.join(texts, "key").select("component", "blocks", "node", "text"), "neighbours")
+    rows = stored(members.join(texts, "key").select("component", "members", "blocks", "node", "text"), "neighbours")
     everywhere = (F.col("blocks") > 1) & (F.pmod(F.xxhash64("node", F.lit("shared")), F.col("blocks") * BLOCK) < SHARED)
     own = F.pmod(F.xxhash64("node"), F.col("blocks"))
-    blocks = F.when(everywhere, F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).otherwise(F.array(own))
+    each = F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
+    blocks = F.when(everywhere, each).otherwise(F.array(own))
     first = rows.select("component", F.explode(blocks).alias("n"), "node", F.col("node").alias("group"), "text")
     found = stored(compare_blocks(first.withColumn("block", F.xxhash64("component", "n")), size, percent), "links")
     if large.isEmpty():
         return found
     # Members of large neighbourhoods that are still in different groups.
     grouped = rows.where("blocks > 1").join(connected(found).withColumnRenamed("component", "group"), "node", "left")
-    grouped = stored(grouped.withColumn("group", F.coalesce("group", "node")), "large-groups")
+    grouped = stored(grouped.withColumn("group", F.coalesce("group", "node")).drop("blocks"), "large-groups")
     apart = grouped.groupBy("component").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("component")
-    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
-    pairs = grouped.join(stored(apart, "apart"), "component").withColumn("own", own).withColumn("other", other)
+    still = stored(grouped.join(stored(apart, "apart"), "component").dropDuplicates(["node"]), "still-apart")
+    closer = stored(closer_neighbourhoods(still, size, percent), "closer-neighbourhoods")
+    dealt = closer.join(closer.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).alias("blocks")), "component")
+    pairs = still.drop("component").join(dealt, "node").withColumn("own", own).withColumn("other", F.explode(each))
     pairs = pairs.where("own != other or blocks = 1").withColumn("block", F.xxhash64("component", F.least("own", "other"), F.greatest("own", "other")))
     return found.unionByName(stored(compare_blocks(pairs, size, percent), "links"))
 

@@ -25,8 +25,8 @@ from portolan.llm.text import stored, word_count
 PART_ROWS = 20_000
 #: Bits in a bin's bitmaps. Clusters that share a bit are kept apart without need, never put together.
 BITS = 1024
-SCHEMA = "doc_id long, first_word long, n_words long, bin_id long, bin_offset long"
-ROWS = pa.schema([(name, pa.int64()) for name in ("doc_id", "first_word", "n_words", "bin_id", "bin_offset")])
+SCHEMA = "doc_id long, text_hash long, first_word long, n_words long, bin_id long, bin_offset long"
+ROWS = pa.schema([(name, pa.int64()) for name in ("doc_id", "text_hash", "first_word", "n_words", "bin_id", "bin_offset")])
 
 
 class Bins:
@@ -69,7 +69,9 @@ class Bins:
 
 
 def pack(docs: DataFrame, capacity: int = 4096, per_source: int = 8, cluster: str | None = None) -> DataFrame:
-    """Where each document goes: doc_id, first_word, n_words, bin_id and bin_offset.
+    """Where each document goes: doc_id, text_hash, first_word, n_words, bin_id and bin_offset.
+
+    ``text_hash`` is Spark's ``xxhash64`` of the text, for tables where an id stands for several texts.
 
     Documents longer than ``capacity`` words are cut into pieces of that size, so every word
     of every text is placed exactly once. A document without words has one row of size 0 and
@@ -82,13 +84,13 @@ def pack(docs: DataFrame, capacity: int = 4096, per_source: int = 8, cluster: st
         same = F.when(F.col(cluster).isNull(), same).otherwise(F.xxhash64(cluster))
     sized = stored(
         docs.select(
-            F.col("doc_id").cast("long").alias("doc_id"), word_count("text").alias("size"),
+            F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"), word_count("text").alias("size"),
             same.alias("cluster"), F.xxhash64("source").alias("source"), F.monotonically_increasing_id().alias("row"),
         ),
         "packing-sizes",
     )
     pieces = sized.select("*", F.explode(F.sequence(F.lit(0), F.greatest(F.ceil(F.col("size") / capacity) - 1, F.lit(0)))).alias("piece")).select(
-        "doc_id", *[F.when(F.col("size") > 0, F.col(name)).alias(name) for name in ("cluster", "source")], "row", (F.col("piece") * capacity).cast("long").alias("first_word"),
+        "doc_id", "text_hash", *[F.when(F.col("size") > 0, F.col(name)).alias(name) for name in ("cluster", "source")], "row", (F.col("piece") * capacity).cast("long").alias("first_word"),
         F.least(F.lit(capacity), F.col("size") - F.col("piece") * capacity).cast("long").alias("n_words"),
     )
     parts = max(1, math.ceil(pieces.count() / PART_ROWS))
@@ -100,7 +102,7 @@ def pack(docs: DataFrame, capacity: int = 4096, per_source: int = 8, cluster: st
             sizes, sources, clusters = (batch.column(c).to_pylist() for c in ("n_words", "source", "cluster"))
             placed = [bins.place(*row) for row in zip(sizes, sources, clusters, strict=True)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("first_word"), batch.column("n_words"),
+                [*(batch.column(name) for name in ("doc_id", "text_hash", "first_word", "n_words")),
                  pa.array([base + b for b, _ in placed], pa.int64()), pa.array([offset for _, offset in placed], pa.int64())],
                 schema=ROWS,
             )

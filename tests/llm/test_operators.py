@@ -97,6 +97,30 @@ def test_similarity_groups_equal_brute_force(spark, size, percent, monkeypatch):
     assert got == brute_groups(texts, size, percent)
 
 
+def test_pages_with_common_boilerplate_are_not_compared_in_pairs(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "BLOCK", 40)
+    monkeypatch.setattr(jaccard_join, "SHARED", 2)
+    rng = random.Random(9)
+    frame = [f"menu{i}" for i in range(90)]
+    pages = {i: " ".join(frame + [f"w{rng.randrange(10**6)}" for _ in range(60)]) for i in range(400)}
+    pages |= {i: pages[i - 400] + " more" for i in range(400, 420)}
+    compared, compare = [], jaccard_join.compare_blocks
+    monkeypatch.setattr(jaccard_join, "compare_blocks", lambda rows, *args: compared.append(rows.count()) or compare(rows, *args))
+    df = spark.createDataFrame(list(pages.items()), "doc_id long, text string")
+    got = {r["doc_id"]: r["component_id"] for r in jaccard_join.similarity_groups(df, 5, 80).collect()}
+    assert got == {i: i - 400 if i >= 400 else i for i in pages}
+    assert compared[0] > 300 and compared[1] <= 40  # in the second pass, only those with a near copy
+
+
+def test_signature_trees_drop_inner_nodes(monkeypatch):
+    rng = np.random.default_rng(6)
+    sets = sorted((np.unique(rng.integers(1, 2**63, n, dtype=np.uint64)) for n in rng.integers(50, 1000, 512)), key=len)
+    tested, possible = [], jaccard_join.possible
+    monkeypatch.setattr(jaccard_join, "possible", lambda level, a, b, t: tested.append(len(a)) or possible(level, a, b, t))
+    assert len(jaccard_join.similar_pairs(sets, 0.9)[0]) == 0
+    assert tested[-1] < 0.3 * 512 * 513 / 2
+
+
 def test_rule_statistics_equal_plain_counts(spark, sf_small):
     docs = spark.read.parquet(f"{sf_small}/documents.parquet").select("doc_id", "text")
     docs = docs.unionByName(spark.createDataFrame([(-1, None), (-2, ""), (-3, "a b a b a b\n\na b a b a b\n x\n x"), (-4, "é é é é")], docs.schema))
