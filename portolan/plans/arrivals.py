@@ -26,7 +26,7 @@ from portolan.operators.decoding import (
     mode_text,
     require_known_visa_codes,
 )
-from portolan.operators.ids import assign_row_ids, with_unique_row_ids
+from portolan.operators.ids import assign_row_ids, ensure_unique_ids
 from portolan.schemas import (
     ARRIVAL_COLUMNS,
     ARRIVAL_RENAMES,
@@ -36,6 +36,8 @@ from portolan.schemas import (
 )
 
 ID_COLUMN = "immigrant_id"
+HASH_BITS = 52
+"""Lower bits of an id, which come from a hash of the row."""
 
 
 def renamed_arrivals(raw: DataFrame) -> DataFrame:
@@ -64,6 +66,18 @@ def distinct_arrivals(raw: DataFrame) -> DataFrame:
     return distinct_rows(filled_arrivals(raw))
 
 
+def keyed_arrivals(rows: DataFrame) -> DataFrame:
+    """Distinct arrivals with their repeatable ids, whose upper bits hold the capture month.
+
+    Rows of different months so never share an id, and a clash is found by looking at one month.
+    Months before 1900 or after 2240, and unreadable ones, count as one.
+    """
+    month = (F.col("year").cast("long") - 1900) * 12 + F.col("month") - 1
+    code = F.when(month.between(0, 4094) & F.col("month").between(1, 12), month).otherwise(4095)
+    hashed = assign_row_ids(rows, ARRIVAL_COLUMNS, ID_COLUMN)
+    return hashed.withColumn(ID_COLUMN, F.shiftleft(code, HASH_BITS).bitwiseOR(F.col(ID_COLUMN).bitwiseAND((1 << HASH_BITS) - 1)))
+
+
 def decode_arrivals(rows: DataFrame, lookups: Lookups, keep: Sequence[str] = ()) -> DataFrame:
     """Decode keyed distinct rows into the staging layout, followed by the columns ``keep``.
 
@@ -93,11 +107,9 @@ def stage_arrivals(raw: DataFrame, lookups: Lookups, check_ids: bool = True) ->
     report, whatever rows the report filters out.
     """
     require_known_visa_codes(typed_arrivals(raw).select("visa_code"), lookups)
-    rows = distinct_arrivals(raw)
+    rows = keyed_arrivals(distinct_arrivals(raw))
     if check_ids:
-        rows = with_unique_row_ids(rows, ARRIVAL_COLUMNS, ID_COLUMN)
-    else:
-        rows = assign_row_ids(rows, ARRIVAL_COLUMNS, ID_COLUMN)
+        rows = ensure_unique_ids(rows, ARRIVAL_COLUMNS, ID_COLUMN)
     return decode_arrivals(rows, lookups)
 
 

@@ -18,6 +18,7 @@ from portolan.plans.warehouse import Inputs, all_table_counts, new_warehouse, re
 from portolan.sources import snapshots as SN
 from portolan.sources.files import load_parquet_into, write_parquet
 from portolan.sources.inputs import read_arrivals
+from portolan.sources.layouts import files_per_filter, write_for_filters
 from portolan.sources.tables import Warehouse
 from portolan.sources.workspace import new_run_folder, passing_data
 
@@ -113,6 +114,20 @@ SELECT year, month, count(*) AS row_count FROM staging GROUP BY year, month
 """
 
 
+FILTERS = ["capture_month", "state_address", "resident_country"]
+
+
+def lay_out_staging_for_filters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store staging arrivals for filters on month, state and country, and count the files that each filter reads.
+
+    The month is stored as a further column, since files can't be ruled out by year and month apart.
+    """
+    path = f"{new_run_folder(spark, 'filter-layout')}/staging_immigrations"
+    month = F.when(F.col("year").isNotNull() & F.col("month").between(1, 12), F.format_string("%04d-%02d", "year", "month"))
+    write_for_filters(staged_arrivals(spark, data_dir, check_ids=True).withColumn("capture_month", month), path, FILTERS)
+    return files_per_filter(spark.read.parquet(path), FILTERS)
+
+
 def write_staging_parquet(df: DataFrame, folder: str) -> DataFrame:
     """Write ``df`` to ``folder``, replacing its contents, and read the folder back."""
     write_parquet(df, folder)

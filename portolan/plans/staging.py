@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from portolan.functions.casting import date_text, parse_date_lenient, to_int_truncating
 from portolan.operators import decoding as D
-from portolan.operators.ids import with_unique_row_ids
+from portolan.operators.ids import ensure_unique_ids
 from portolan.plans import arrivals as A
 from portolan.plans import cities as C
 from portolan.operators.quality import gate
@@ -62,8 +62,8 @@ def distinct_arrival_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assign_row_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct arrival rows with a checked-unique repeatable ``immigrant_id``."""
-    rows = A.distinct_arrivals(read_arrivals(spark, data_dir))
-    return with_unique_row_ids(rows, ARRIVAL_COLUMNS, A.ID_COLUMN)
+    rows = A.keyed_arrivals(A.distinct_arrivals(read_arrivals(spark, data_dir)))
+    return ensure_unique_ids(rows, ARRIVAL_COLUMNS, A.ID_COLUMN)
 
 
 def default_mode_code(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,8 +27,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from portolan.functions.keys import row_fingerprint
 from portolan.operators.decoding import Lookups, require_known_visa_codes
-from portolan.operators.ids import assign_row_ids, materialize, repeated_ids
-from portolan.plans.arrivals import ID_COLUMN, decode_arrivals, distinct_arrivals, typed_arrivals
+from portolan.operators.ids import DuplicateIdError, materialize, repeated_ids
+from portolan.plans.arrivals import HASH_BITS, ID_COLUMN, decode_arrivals, distinct_arrivals, keyed_arrivals, typed_arrivals
 from portolan.schemas import ARRIVAL_COLUMNS, RAW_ARRIVAL_SCHEMA, STAGING_IMMIGRATIONS
 from portolan.sources.workspace import passing_data
 
@@ -90,13 +90,22 @@ def _write_batch(df: DataFrame, path: str, partition_by: list[str]) -> None:
 def unstaged_rows(rows: DataFrame, earlier: DataFrame) -> DataFrame:
     """Keyed rows whose fingerprint ``earlier`` does not hold, with ids that it does not hold either.
 
-    A row whose id belongs to a different row gets a new one from its fingerprint.
+    A row whose id belongs to a different row gets a new one from its fingerprint, with the same
+    upper bits, which stand for its month. ``earlier`` holds the months of ``rows``, so ids are
+    unique over all months.
     """
     fresh = rows.join(earlier.select(*FINGERPRINT), FINGERPRINT, "left_anti")
     ids = fresh.select(ID_COLUMN).unionByName(earlier.select(ID_COLUMN))
-    taken = repeated_ids(ids, ID_COLUMN).select(ID_COLUMN, F.lit(True).alias("_taken"))
-    new_id = F.when(F.col("_taken"), F.xxhash64(ID_COLUMN, *FINGERPRINT)).otherwise(F.col(ID_COLUMN))
-    return fresh.join(taken, ID_COLUMN, "left").withColumn(ID_COLUMN, new_id).select(rows.columns)
+    taken = materialize(repeated_ids(ids, ID_COLUMN).select(ID_COLUMN, F.lit(True).alias("_taken")))
+    if taken.isEmpty():
+        return fresh
+    lower = (1 << HASH_BITS) - 1
+    other = F.col(ID_COLUMN).bitwiseAND(~lower).bitwiseOR(F.xxhash64(ID_COLUMN, *FINGERPRINT).bitwiseAND(lower))
+    keyed = fresh.join(taken, ID_COLUMN, "left").withColumn(ID_COLUMN, F.when(F.col("_taken"), other).otherwise(F.col(ID_COLUMN)))
+    again = repeated_ids(keyed.select(ID_COLUMN).unionByName(earlier.select(ID_COLUMN).distinct()), ID_COLUMN)
+    if not again.isEmpty():
+        raise DuplicateIdError(f"no free id in {ID_COLUMN} for rows whose id is taken")
+    return keyed.select(rows.columns)
 
 
 def stage_batch(spark: SparkSession, batch: DataFrame, batch_id: int, lookups: Lookups,
@@ -108,7 +117,7 @@ def stage_batch(spark: SparkSession, batch: DataFrame, batch_id: int, lookups: L
     """
     with passing_data(spark):
         require_known_visa_codes(typed_arrivals(batch).select("visa_code"), lookups)
-        keyed = assign_row_ids(distinct_arrivals(batch), ARRIVAL_COLUMNS, ID_COLUMN)
+        keyed = keyed_arrivals(distinct_arrivals(batch))
         rows = materialize(keyed.select("*", *row_fingerprint(*ARRIVAL_COLUMNS)))
         months = [(r["year"], r["month"]) for r in rows.select("year", "month").distinct().collect()]
         earlier = _read_months(spark, targets.staging, months).where(F.col(BATCH_COLUMN) < batch_id)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from portolan.operators import ids
 from portolan.operators import reports as R
 from portolan.operators.star import fact_immigrants
 from portolan.plans.staging import lookups_for, staged_arrivals
@@ -67,6 +68,15 @@ def test_rows_with_equal_ids_both_survive_and_repeats_do_not(spark):
     assert len({42, *fresh.values()}) == 4
 
 
+def test_equal_hashes_in_two_months_give_two_ids(spark, scratch, monkeypatch):
+    monkeypatch.setattr(ids, "row_key", lambda *columns: F.lit(42).cast("long"))
+    targets, lookups = ST.StreamTargets.under(f"{scratch}/out"), B.lookups(spark)
+    for batch_id, month in enumerate((4.0, 5.0, 5.0)):
+        ST.stage_batch(spark, B.arrivals(spark, {"i94mon": month, "i94bir": 30.0 + batch_id}), batch_id, lookups, targets)
+    rows = ST.staged_rows(spark, targets)
+    assert rows.count() == rows.select("immigrant_id").distinct().count() == 3
+
+
 def test_repeated_row_with_unreadable_month_is_staged_once(spark, scratch):
     targets, lookups = ST.StreamTargets.under(f"{scratch}/out"), B.lookups(spark)
     batch = B.arrivals(spark, {"i94mon": float("nan")})
