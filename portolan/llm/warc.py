@@ -49,15 +49,16 @@ HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 def record_types(pages: DataFrame) -> DataFrame:
     """page_id, url, payload, payload_digest, record_type and refers_to for each page.
 
-    Rows that repeat the largest page id of a payload are all responses. A page without an
-    id never holds a payload for others.
+    A null html is an empty payload. Rows that repeat the largest page id of a payload are all
+    responses. A page without an id never holds a payload for others, but revisits that of a
+    page with one.
     """
     rows = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", F.coalesce("html", F.lit("")).cast("binary").alias("payload"))
     rows = rows.withColumn("payload_digest", F.sha1("payload"))
     shared = stored(
-        rows.where((F.octet_length("payload") >= SHARED_FROM) & F.col("page_id").isNotNull())
-        .groupBy("payload_digest").agg(F.max("page_id").alias("holder"), F.min("page_id").alias("least"))
-        .where("least < holder").select(F.col("payload_digest").alias("digest"), "holder"),
+        rows.where(F.octet_length("payload") >= SHARED_FROM)
+        .groupBy("payload_digest").agg(F.max("page_id").alias("holder"), F.min("page_id").alias("least"), F.count_if(F.col("page_id").isNull()).alias("unnamed"))
+        .where("least < holder or (unnamed > 0 and holder is not null)").select(F.col("payload_digest").alias("digest"), "holder"),
         "shared-payloads",
     )
     revisit = F.col("holder").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("holder"))
@@ -162,7 +163,8 @@ def read_records(index: DataFrame) -> DataFrame:
 def payload_report(index: DataFrame) -> DataFrame:
     """Size and SHA-1 of each page's full payload, as read from the archives.
 
-    A revisit gets the figures of the record that it refers to.
+    A revisit gets the figures of the record that it refers to, or nulls if the archives no longer
+    hold that payload.
     """
     read = stored(
         read_records(index).select(
@@ -176,6 +178,6 @@ def payload_report(index: DataFrame) -> DataFrame:
     held = stored(held.join(needed, (held["holder"] == needed["refers_to"]) & (held["payload_digest"] == needed["payload_digest"]), "left_semi"), "warc-held")
     revisits = read.where("record_type = 'revisit'").select("page_id", "refers_to", F.col("payload_digest").alias("digest"))
     return read.where("record_type = 'response'").select("page_id", "payload_bytes", F.col("found").alias("payload_digest"), "record_type", "refers_to").unionByName(
-        revisits.join(held, (F.col("refers_to") == F.col("holder")) & (F.col("digest") == F.col("payload_digest")))
+        revisits.join(held, (F.col("refers_to") == F.col("holder")) & (F.col("digest") == F.col("payload_digest")), "left")
         .select("page_id", "payload_bytes", "payload_digest", F.lit("revisit").alias("record_type"), "refers_to")
     )

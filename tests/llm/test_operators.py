@@ -233,6 +233,16 @@ def test_archives_give_back_payloads_and_share_equal_ones(spark):
         assert got[page_id] == (len(data), hashlib.sha1(data).hexdigest(), *kind)
 
 
+def test_pages_without_an_id_revisit_a_page_with_one(spark):
+    page, other = "a" * 2000, "b" * 2000
+    pages = [(None, "u", page), (5, "u", page), (None, "u", other), (None, "v", other)]
+    index = warc.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string").withColumn("record_type", F.lit("x")))
+    got = sorted((str(r["page_id"]), r["payload_bytes"], r["record_type"], str(r["refers_to"])) for r in warc.payload_report(index).collect())
+    assert got == [("5", 2000, "response", "None"), ("None", 2000, "response", "None"), ("None", 2000, "response", "None"), ("None", 2000, "revisit", "5")]
+    lost = warc.payload_report(index.where("page_id is null and refers_to = 5")).collect()
+    assert [tuple(r) for r in lost] == [(None, None, None, "revisit", 5)]
+
+
 def test_packing_places_every_word_once_without_conflicts(spark):
     docs = [(i, "w " * (i % 40), f"s{i % 3}") for i in range(300)] + [(999, "long " * 250, None), (1000, None, "s1")]
     rows = packing.pack(spark.createDataFrame(docs, "doc_id long, text string, source string"), capacity=100, per_source=4).collect()
