@@ -59,8 +59,10 @@ def test_folders_of_old_releases_are_used_again(spark, scratch):
     for rows in range(1, 5):
         releases = Releases(spark, scratch)  # as a new session each day would
         W.publish_refresh(inputs(spark, rows), releases, W.Lake(f"{scratch}/lake"))
-    assert Folder(spark, scratch).names() == ["lake", "published", "readers", "release0", "release1"] or Folder(spark, f"{scratch}/readers").names() == []
-    assert len([name for name in Folder(spark, scratch).names() if name.startswith("release")]) <= 2
+    assert len([name for name in Folder(spark, scratch).names() if name.startswith("release")]) == 2
+    with releases.reader() as warehouse:
+        assert counts(warehouse)["immigrants"] == 4
+    assert Folder(spark, f"{scratch}/readers").names() == []
 
 
 def test_incomplete_release_is_not_published(spark, scratch):
