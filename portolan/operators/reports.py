@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from portolan.functions.keys import row_key
+from portolan.operators.ids import materialize
 from portolan.schemas import INVALID_PREFIX, NOT_PROVIDED
 
 SKETCH_LG_K = 14
@@ -413,6 +414,29 @@ def travellers_present_by_state(staging: DataFrame) -> DataFrame:
     return days.withColumn("present", F.sum(F.col("arrived") - F.col("departed")).over(so_far) + F.col("departed"))
 
 
+def stay_curve_by_visa_type(staging: DataFrame) -> DataFrame:
+    """Share of travellers still in the country a number of days after arrival, per visa type.
+
+    Trips without a departure up to the end of the latest capture month are open. They count as
+    at risk for as long as they have been seen, and never as departed. Trips that begin after that
+    day, or end before they begin, are left out. Everything after the first count runs on one row per
+    visa type and pair of dates.
+    """
+    month = F.when(F.col("year").between(1, 9999) & F.col("month").between(1, 12), F.make_date("year", "month", F.lit(1)))
+    dates = materialize(staging.groupBy("visa_type", "arrival_date", "departure_date").agg(F.max(month).alias("captured"), _count()))
+    end = F.lit(dates.agg(F.last_day(F.max("captured"))).first()[0]).cast("date")
+    trips = dates.where((F.col("arrival_date") <= end) & (F.col("departure_date").isNull() | (F.col("departure_date") >= F.col("arrival_date"))))
+    finished = F.coalesce(F.col("departure_date") <= end, F.lit(False))
+    day = F.date_diff(F.when(finished, F.col("departure_date")).otherwise(end), "arrival_date").alias("day")
+    days = trips.groupBy("visa_type", day).agg(F.sum("n").alias("trips"), F.sum(F.when(finished, F.col("n")).otherwise(0)).alias("departed"))
+    by_day = Window.partitionBy("visa_type").orderBy("day")
+    at_risk = F.sum("trips").over(by_day.rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    curve = days.withColumn("at_risk", at_risk).where("departed > 0")
+    stayed = F.when(F.col("departed") < F.col("at_risk"), F.log1p(-F.col("departed") / F.col("at_risk")))
+    staying = F.when(stayed.isNull(), 0.0).otherwise(F.exp(F.sum(stayed).over(by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow))))
+    return curve.select("visa_type", "day", "at_risk", "departed", staying.alias("staying"))
+
+
 def dominant_race_by_city(cities: DataFrame) -> DataFrame:
     """The race group with the highest ``race_count`` of each city; the smallest name wins a tie."""
     best = F.min(F.struct(F.col("race_count").isNull(), -F.col("race_count").cast("bigint"), "race", "race_count"))

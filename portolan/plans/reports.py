@@ -17,6 +17,8 @@ from portolan.operators import star
 from portolan.operators.cleaning import fill_missing_text, keep_and_cast
 from portolan.operators.decoding import decode_state, decode_visa, require_known_visa_codes
 from portolan.operators.forecast import forecast_by_state
+from portolan.operators.lasting_changes import lasting_share_changes
+from portolan.operators.small_groups import totals_without_small_groups
 from portolan.plans.arrivals import FILLED_ARRIVALS_SQL, STAGED_ARRIVALS_SQL, filled_arrivals_with, renamed_arrivals
 from portolan.plans.cities import STAGED_CITIES_SQL
 from portolan.plans.staging import lookups_for, staged_arrivals, staged_cities
@@ -564,6 +566,34 @@ def forecast_arrivals_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast_by_state(_staging(spark, data_dir))
 
 
+def stay_curve_by_visa_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.stay_curve_by_visa_type(_staging(spark, data_dir))
+
+
+STAY_CURVE_BY_VISA_TYPE_SQL = f"""{_STAGING},
+latest AS (SELECT last_day(max(make_date(year, month, 1))) AS e FROM staging WHERE year BETWEEN 1 AND 9999 AND month BETWEEN 1 AND 12),
+trips AS (
+  SELECT visa_type, coalesce(departure_date <= e, false) AS finished,
+    CAST(CASE WHEN departure_date <= e THEN departure_date ELSE e END - arrival_date AS INTEGER) AS day
+  FROM staging, latest WHERE arrival_date <= e AND (departure_date IS NULL OR departure_date >= arrival_date)),
+days AS (SELECT visa_type, day, count(*) AS trips, count(*) FILTER (WHERE finished) AS departed FROM trips GROUP BY ALL),
+risks AS (SELECT *, sum(trips) OVER (PARTITION BY visa_type ORDER BY day DESC) AS at_risk FROM days)
+SELECT visa_type, day, CAST(at_risk AS BIGINT) AS at_risk, departed,
+  product(1 - departed / at_risk) OVER (PARTITION BY visa_type ORDER BY day) AS staying
+FROM risks WHERE departed > 0
+"""
+
+
+def publish_totals_without_small_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Arrivals by state and visa type, with totals, from which no group of fewer than ten can be learned."""
+    return totals_without_small_groups(_staging(spark, data_dir), "state_address", "visa_type")
+
+
+def lasting_share_changes_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each state's share of all arrivals changed lastingly, told apart from monthly ups and downs."""
+    return lasting_share_changes(_staging(spark, data_dir))
+
+
 def over_warehouse(warehouse) -> dict[str, DataFrame]:
     """Every report as a lazy DataFrame over a refreshed warehouse's stored tables.
 
@@ -609,4 +639,7 @@ def over_warehouse(warehouse) -> dict[str, DataFrame]:
         "state_age_profile": R.state_age_profile(cities),
         "travellers_present_by_state": R.travellers_present_by_state(staging),
         "forecast_arrivals_by_state": forecast_by_state(staging),
+        "stay_curve_by_visa_type": R.stay_curve_by_visa_type(staging),
+        "publish_totals_without_small_groups": totals_without_small_groups(staging, "state_address", "visa_type"),
+        "lasting_share_changes_by_state": lasting_share_changes(staging),
     }

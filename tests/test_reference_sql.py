@@ -56,6 +56,7 @@ PAIRS = [
     (reports.age_birth_year_mismatch, reports.AGE_BIRTH_YEAR_MISMATCH_SQL),
     (reports.dominant_race_by_city, reports.DOMINANT_RACE_BY_CITY_SQL),
     (reports.travellers_present_by_state, reports.TRAVELLERS_PRESENT_BY_STATE_SQL),
+    (reports.stay_curve_by_visa_type, reports.STAY_CURVE_BY_VISA_TYPE_SQL),
     (warehouse.star_reference_check, warehouse.STAR_REFERENCE_CHECK_SQL),
     (reports.approx_age_quantiles_by_visa, reports.APPROX_AGE_QUANTILES_BY_VISA_SQL),
     (reports.approx_stay_length_quantiles_by_country, reports.APPROX_STAY_LENGTH_QUANTILES_BY_COUNTRY_SQL),
