@@ -6,7 +6,7 @@ slice a row was loaded with. Hashes can collide, and at a hundred billion rows
 some will. The rows are therefore written once, with the id and a second hash of
 the same values. The ids that repeat are found from the id column alone, and the
 few rows that hold them get a new id derived from their second hash while the
-rows are read. The plan is the same whether or not ids clash.
+rows are read. Where none repeat, the written rows are used as they are.
 """
 
 from __future__ import annotations
@@ -48,9 +48,8 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def new_ids(keyed: DataFrame, id_col: str) -> DataFrame:
-    """``(id_col, second key, new id)`` for the rows of ``keyed`` whose id repeats."""
-    repeated = materialize(repeated_ids(keyed, id_col).select(id_col))
+def new_ids(keyed: DataFrame, repeated: DataFrame, id_col: str) -> DataFrame:
+    """``(id_col, second key, new id)`` for the rows of ``keyed`` whose id is among the ``repeated`` ones."""
     clashing = keyed.select(id_col, SECOND_KEY).join(repeated, id_col, "left_semi")
     choices = F.array(*[F.xxhash64(F.lit(k), F.col(id_col), F.col(SECOND_KEY)) for k in range(OFFERS)])
     offers = materialize(clashing.select(id_col, SECOND_KEY, F.posexplode(choices).alias("_k", NEW_ID)))
@@ -72,8 +71,11 @@ def ensure_unique_ids(df: DataFrame, columns: Sequence[str], id_col: str) -> Dat
     ``DuplicateIdError``.
     """
     keyed = materialize(df.withColumn(SECOND_KEY, row_fingerprint(*columns)[1]))
+    repeated = materialize(repeated_ids(keyed, id_col).select(id_col))
+    if repeated.isEmpty():
+        return keyed.select(df.columns)
     return (
-        keyed.join(new_ids(keyed, id_col), [id_col, SECOND_KEY], "left")
+        keyed.join(new_ids(keyed, repeated, id_col), [id_col, SECOND_KEY], "left")
         .withColumn(id_col, F.coalesce(NEW_ID, id_col)).select(df.columns)
     )
 
