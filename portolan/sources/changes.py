@@ -4,11 +4,15 @@ Rows are told apart by a 128-bit fingerprint of all their values. A backup store
 the state before lacks, and the fingerprints of those that are gone. A state is put together
 again from all rows added up to its month, without those removed since. Storage grows with the
 changed rows, and comparing two states reads fingerprints only.
+
+A log names the backups that are finished, and nothing else is ever read. What a stopped run
+leaves behind therefore changes no state, and a month can be backed up anew while its earlier
+backup still counts.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -16,66 +20,108 @@ from portolan.functions.keys import row_fingerprint
 from portolan.sources.folders import Folder
 from portolan.sources.tables import LoadError
 
-MONTH = "backup_month"
+BACKUP = "backup"
 PRINT = T.StructType([T.StructField("_fp_a", T.LongType()), T.StructField("_fp_b", T.LongType())])
-SUMMARY = "row_count bigint, added bigint, removed bigint"
+LOG = "snapshot_month string, attempt int, row_count bigint, added bigint, removed bigint"
 
 
-def _folder(root: str, part: str, month: str) -> str:
-    return f"{root}/{part}/{MONTH}={month}"
+def _name(entry: Row) -> str:
+    """The name of a backup's folders. Names sort by month; every second attempt fills the same folders again."""
+    return f"{entry['snapshot_month']}.{entry['attempt'] % 2}"
 
 
-def _read(spark: SparkSession, root: str, part: str, schema: T.StructType) -> DataFrame:
-    return spark.read.schema(T.StructType([*schema.fields, T.StructField(MONTH, T.StringType())])).parquet(f"{root}/{part}")
+def _finished(spark: SparkSession, root: str) -> list[Row]:
+    """The log's latest entry for each month, oldest month first."""
+    if not Folder(spark, f"{root}/log").names():
+        return []
+    entries = sorted(spark.read.schema(LOG).parquet(f"{root}/log").collect(), key=lambda e: e["attempt"])
+    latest = {e["snapshot_month"]: e for e in entries}
+    return [latest[month] for month in sorted(latest)]
 
 
-def backed_up_months(spark: SparkSession, root: str) -> list[str]:
-    """Months with a finished backup, oldest first."""
-    return [name.split("=")[1] for name in Folder(spark, f"{root}/summary").names() if name.startswith(f"{MONTH}=")]
+def _enter(spark: SparkSession, root: str, entry: tuple) -> None:
+    """Adds a finished backup to the log."""
+    spark.createDataFrame([entry], LOG).coalesce(1).write.mode("append").parquet(f"{root}/log")
+
+
+def _read(spark: SparkSession, root: str, part: str, schema: T.StructType, backups: list[Row]) -> DataFrame:
+    stored = spark.read.schema(T.StructType([*schema.fields, T.StructField(BACKUP, T.StringType())])).parquet(f"{root}/{part}")
+    return stored.where(F.col(BACKUP).isin([_name(b) for b in backups]))
 
 
-def _state(spark: SparkSession, root: str, month: str, schema: T.StructType) -> DataFrame:
-    """Rows and fingerprints of the state that was backed up for ``month``."""
-    added = _read(spark, root, "added", T.StructType([*schema.fields, *PRINT.fields])).where(F.col(MONTH) <= month)
-    removed = _read(spark, root, "removed", PRINT).where(F.col(MONTH) <= month).withColumnRenamed(MONTH, "_gone")
+def _state(spark: SparkSession, root: str, backups: list[Row], schema: T.StructType) -> DataFrame:
+    """Rows and fingerprints of the state that the last of ``backups`` holds, given all up to it."""
+    added = _read(spark, root, "added", T.StructType([*schema.fields, *PRINT.fields]), backups)
+    removed = _read(spark, root, "removed", PRINT, backups).withColumnRenamed(BACKUP, "_gone")
     # A row can come back later, so only a later removal counts.
-    gone = (added["_fp_a"] == removed["_fp_a"]) & (added["_fp_b"] == removed["_fp_b"]) & (removed["_gone"] > added[MONTH])
-    return added.join(removed, gone, "left_anti").drop(MONTH)
+    gone = (added["_fp_a"] == removed["_fp_a"]) & (added["_fp_b"] == removed["_fp_b"]) & (removed["_gone"] > added[BACKUP])
+    return added.join(removed, gone, "left_anti").drop(BACKUP)
+
+
+def _up_to(spark: SparkSession, root: str, month: str) -> list[Row]:
+    backups = [b for b in _finished(spark, root) if b["snapshot_month"] <= month]
+    if not backups or backups[-1]["snapshot_month"] != month:
+        raise LoadError(f"there is no backup for {month}")
+    return backups
+
+
+def backed_up_months(spark: SparkSession, root: str) -> list[str]:
+    """Months with a finished backup, oldest first."""
+    return [b["snapshot_month"] for b in _finished(spark, root)]
 
 
 def back_up_changes(df: DataFrame, root: str, month: str) -> None:
     """Back up ``df``, whose rows are all different, as the state of ``month`` ('yyyy-MM').
 
-    Months come in order. Backing up the latest month again replaces its changes; a state that is
-    equal to the one before stores no row. A backup counts once its summary is written, so one
-    that stopped midway is simply run again.
+    Months come in order. The latest one can be backed up again: an equal state stores nothing,
+    another one takes the place of the first. A run that stopped midway is simply run again, or
+    left out. Only one backup may run at a time.
     """
-    spark, months = df.sparkSession, backed_up_months(df.sparkSession, root)
-    if months and months[-1] > month:
-        raise LoadError(f"{month} can't be backed up after {months[-1]}")
-    earlier = [m for m in months if m < month]
-    keyed = df.select("*", *row_fingerprint(*df.columns))
-    if earlier:
-        before = _state(spark, root, earlier[-1], T.StructType([]))
+    spark, none = df.sparkSession, T.StructType([])
+    backups, keyed, attempt = _finished(spark, root), df.select("*", *row_fingerprint(*df.columns)), 0
+    if backups and backups[-1]["snapshot_month"] > month:
+        raise LoadError(f"{month} can't be backed up after {backups[-1]['snapshot_month']}")
+    if backups and backups[-1]["snapshot_month"] == month:
+        same_size = df.count() == backups[-1]["row_count"]
+        if same_size and keyed.join(_state(spark, root, backups, none), PRINT.names, "left_anti").isEmpty():
+            return
+        attempt = backups.pop()["attempt"] + 1
+    if backups:
+        before, known = _state(spark, root, backups, none), backups[-1]["row_count"]
         added, removed = keyed.join(before, PRINT.names, "left_anti"), before.join(keyed, PRINT.names, "left_anti")
-        known = _read(spark, root, "summary", T.StructType.fromDDL(SUMMARY)).where(F.col(MONTH) == earlier[-1]).first()["row_count"]
     else:
         added, removed, known = keyed, spark.createDataFrame([], PRINT), 0
-    counts = []
+    folder, counts = _name(Row(snapshot_month=month, attempt=attempt)), []
     for part, rows in (("added", added.select(keyed.columns)), ("removed", removed.select(PRINT.names))):
-        rows.write.mode("overwrite").parquet(_folder(root, part, month))
-        counts.append(spark.read.schema(rows.schema).parquet(_folder(root, part, month)).count())
-    summary = spark.createDataFrame([(known + counts[0] - counts[1], *counts)], SUMMARY)
-    summary.coalesce(1).write.mode("overwrite").parquet(_folder(root, "summary", month))
+        path = f"{root}/{part}/{BACKUP}={folder}"
+        rows.write.mode("overwrite").parquet(path)
+        counts.append(spark.read.schema(rows.schema).parquet(path).count())
+    _enter(spark, root, (month, attempt, known + counts[0] - counts[1], *counts))
 
 
 def restore_state(spark: SparkSession, root: str, month: str, schema: T.StructType) -> DataFrame:
     """The rows of ``month`` exactly as they were backed up."""
-    if month not in backed_up_months(spark, root):
-        raise LoadError(f"there is no backup for {month}")
-    return _state(spark, root, month, schema).select(schema.names)
+    return _state(spark, root, _up_to(spark, root, month), schema).select(schema.names)
+
+
+def changes_between(spark: SparkSession, root: str, earlier: str, later: str, schema: T.StructType) -> DataFrame:
+    """The rows in which two backed-up months differ, with ``change``: 'added' or 'removed'.
+
+    Rows that went and came back in between don't differ. Only the changes since the earlier
+    month are compared, never the two states.
+    """
+    known, backups = _up_to(spark, root, earlier), _up_to(spark, root, later)
+    since = backups[len(known):]
+    steps = _read(spark, root, "added", PRINT, since).withColumn("step", F.lit(1)).unionByName(
+        _read(spark, root, "removed", PRINT, since).withColumn("step", F.lit(-1))
+    )
+    differing = steps.groupBy(*PRINT.names).agg(F.sum("step").alias("step")).where("step != 0")
+    # A row that came back is stored once for each time.
+    rows = _read(spark, root, "added", T.StructType([*schema.fields, *PRINT.fields]), backups).join(differing, PRINT.names)
+    change = F.when(F.col("step") > 0, "added").otherwise("removed").alias("change")
+    return rows.dropDuplicates(PRINT.names).select(*schema.names, change)
 
 
 def backup_summary(spark: SparkSession, root: str) -> DataFrame:
     """``(snapshot_month, row_count, added, removed)`` per backup."""
-    return _read(spark, root, "summary", T.StructType.fromDDL(SUMMARY)).select(F.col(MONTH).alias("snapshot_month"), "row_count", "added", "removed")
+    return spark.createDataFrame(_finished(spark, root), LOG).drop("attempt")
