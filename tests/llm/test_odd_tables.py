@@ -71,5 +71,5 @@ def test_pipeline_drops_poor_toxic_and_repeated_documents(spark, sf_small):
         after = stage(spark, docs, sf_small)
         assert after.columns == docs.columns and not after.isEmpty()
         docs = after
-    packed = corpus_pipeline.run(spark, sf_small)
-    assert packed.select("doc_id").distinct().count() <= docs.select("doc_id").distinct().count() + 5
+    packed = {r["doc_id"] for r in corpus_pipeline.run(spark, sf_small).collect()}
+    assert packed == {r["doc_id"] for r in docs.collect()} and packed
