@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 
 import pytest
 
@@ -66,12 +67,14 @@ def test_snapshot_restore_prunes_other_months(spark, sf_small, scratch):
     restored = restore_arrivals(spark, scratch, "2017-12")
     plan = _plan(restored)
     assert "PartitionFilters: [isnotnull(snapshot_month" in plan and "2017-12" in plan
-    assert restored.count() == arrivals.count()
+    got, expected = (Counter(map(str, df.select(arrivals.columns).collect())) for df in (restored, arrivals))
+    assert got == expected
 
 
 def test_reports_aggregate_before_joining(spark, sf_small):
-    plan = _plan(reports.arrival_share_by_state(spark, sf_small))
-    assert "HashAggregate" in plan
+    plan = _plan(reports.arrival_share_by_state(spark, sf_small)).splitlines()
+    joined = [plan[i + 1] for i, line in enumerate(plan) if "Join" in line]
+    assert joined and all(":- HashAggregate" in side and "count(1)" in side for side in joined)
 
 
 def test_skewed_groups_are_split_before_their_final_merge(spark, sf_small):
