@@ -10,9 +10,9 @@ decoding must keep different ids.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from portolan.functions.casting import day_number_to_date
@@ -61,9 +61,15 @@ def filled_arrivals_with(raw: DataFrame, extra: dict[str, str]) -> DataFrame:
     return fill_missing_text(keep_and_cast(renamed_arrivals(raw), types), ARRIVAL_TEXT_COLUMNS)
 
 
-def distinct_arrivals(raw: DataFrame) -> DataFrame:
-    """One row per distinct combination of the twelve typed and filled attributes."""
-    return distinct_rows(filled_arrivals(raw))
+def distinct_arrivals(raw: DataFrame, combined: Mapping[str, Callable[[str], Column]] | None = None) -> DataFrame:
+    """One row per distinct combination of the twelve typed and filled attributes.
+
+    ``combined`` names further raw columns, each with the aggregate that joins its values over equal rows.
+    """
+    if not combined:
+        return distinct_rows(filled_arrivals(raw))
+    types = {name: kind for name, kind in raw.dtypes if name in combined}
+    return filled_arrivals_with(raw, types).groupBy(*ARRIVAL_COLUMNS).agg(*[join(name).alias(name) for name, join in combined.items()])
 
 
 def keyed_arrivals(rows: DataFrame) -> DataFrame:
@@ -94,8 +100,9 @@ def decode_arrivals(rows: DataFrame, lookups: Lookups, keep: Sequence[str] = ())
     return out.select(*STAGING_IMMIGRATIONS.names, *keep)
 
 
-def stage_arrivals(raw: DataFrame, lookups: Lookups, check_ids: bool = True) -> DataFrame:
-    """Raw arrival records -> staging arrivals, in the staging table's column order.
+def stage_arrivals(raw: DataFrame, lookups: Lookups, check_ids: bool = True,
+                   combined: Mapping[str, Callable[[str], Column]] | None = None) -> DataFrame:
+    """Raw arrival records -> staging arrivals, in the staging table's column order, then the ``combined`` ones.
 
     ``check_ids`` materializes the distinct rows in the shared checkpoint folder
     and verifies that ids are unique before anything uses them; reports that
@@ -107,10 +114,10 @@ def stage_arrivals(raw: DataFrame, lookups: Lookups, check_ids: bool = True) ->
     report, whatever rows the report filters out.
     """
     require_known_visa_codes(typed_arrivals(raw).select("visa_code"), lookups)
-    rows = keyed_arrivals(distinct_arrivals(raw))
+    rows = keyed_arrivals(distinct_arrivals(raw, combined))
     if check_ids:
         rows = ensure_unique_ids(rows, ARRIVAL_COLUMNS, ID_COLUMN)
-    return decode_arrivals(rows, lookups)
+    return decode_arrivals(rows, lookups, keep=tuple(combined or ()))
 
 
 # Reference SQL (DuckDB, over the raw tables registered as views under their

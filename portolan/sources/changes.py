@@ -21,6 +21,7 @@ from portolan.sources.folders import Folder
 from portolan.sources.tables import LoadError
 
 BACKUP = "backup"
+SINCE, UNTIL = "since", "until"
 PRINT = T.StructType([T.StructField("_fp_a", T.LongType()), T.StructField("_fp_b", T.LongType())])
 LOG = "snapshot_month string, attempt int, row_count bigint, added bigint, removed bigint"
 
@@ -39,9 +40,9 @@ def _finished(spark: SparkSession, root: str) -> list[Row]:
     return [latest[month] for month in sorted(latest)]
 
 
-def _enter(spark: SparkSession, root: str, entry: tuple) -> None:
-    """Adds a finished backup to the log."""
-    spark.createDataFrame([entry], LOG).coalesce(1).write.mode("append").parquet(f"{root}/log")
+def _enter(spark: SparkSession, root: str, *entries: tuple) -> None:
+    """Adds finished backups to the log."""
+    spark.createDataFrame(entries, LOG).coalesce(1).write.mode("append").parquet(f"{root}/log")
 
 
 def _read(spark: SparkSession, root: str, part: str, schema: T.StructType, backups: list[Row]) -> DataFrame:
@@ -70,13 +71,22 @@ def backed_up_months(spark: SparkSession, root: str) -> list[str]:
     return [b["snapshot_month"] for b in _finished(spark, root)]
 
 
-def back_up_changes(df: DataFrame, root: str, month: str) -> None:
+def back_up_changes(df: DataFrame, root: str, month: str, *later: str) -> None:
     """Back up ``df``, whose rows are all different, as the state of ``month`` ('yyyy-MM').
 
     Months come in order. The latest one can be backed up again: an equal state stores nothing,
     another one takes the place of the first. A run that stopped midway is simply run again, or
     left out. Only one backup may run at a time.
+
+    With ``later`` months, ``df`` holds the rows of all their states once. ``since`` is the position
+    of the first month that has the row, ``until`` that of the next one without it, or the number of
+    months. A row that comes back is given again, with a gap between. This stores what backing up
+    the states in turn would, but each row is handled once and not for every month that has it.
     """
+    if later:
+        back_up_changes(df.where(F.col(SINCE) == 0).drop(SINCE, UNTIL), root, month)
+        _back_up_later(df, root, [month, *later])
+        return
     spark, none = df.sparkSession, T.StructType([])
     backups, keyed, attempt = _finished(spark, root), df.select("*", *row_fingerprint(*df.columns)), 0
     if backups and backups[-1]["snapshot_month"] > month:
@@ -99,6 +109,30 @@ def back_up_changes(df: DataFrame, root: str, month: str) -> None:
     _enter(spark, root, (month, attempt, known + counts[0] - counts[1], *counts))
 
 
+def _back_up_later(df: DataFrame, root: str, months: list[str]) -> None:
+    """Back up the states of all ``months`` but the first, which is the latest backup."""
+    if months != sorted(set(months)):
+        raise LoadError(f"months are not in order: {', '.join(months)}")
+    spark, names = df.sparkSession, [_name(Row(snapshot_month=m, attempt=0)) for m in months]
+    values = [c for c in df.columns if c not in (SINCE, UNTIL)]
+    keyed, counts = df.select("*", *row_fingerprint(*values)), []
+    for part, change, columns in (("added", SINCE, [*values, *PRINT.names]), ("removed", UNTIL, PRINT.names)):
+        path, folder = f"{root}/{part}", F.element_at(F.array(*map(F.lit, names)), F.col(change) + 1)
+        rows = keyed.where(F.col(change).between(1, len(months) - 1)).select(*columns, folder.alias(BACKUP))
+        for left in {f"{BACKUP}={name}" for name in names[1:]}.intersection(Folder(spark, path).names()):
+            # A stopped run has left rows that don't count.
+            spark.createDataFrame([], rows.drop(BACKUP).schema).write.mode("overwrite").parquet(f"{path}/{left}")
+        rows.write.mode("append").partitionBy(BACKUP).parquet(path)
+        written = spark.read.schema(rows.schema).parquet(path).where(F.col(BACKUP).isin(names[1:]))
+        counts.append({r[BACKUP]: r["count"] for r in written.groupBy(BACKUP).count().collect()})
+    known, entries = _finished(spark, root)[-1]["row_count"], []
+    for month, name in zip(months[1:], names[1:]):
+        added, removed = (found.get(name, 0) for found in counts)
+        known += added - removed
+        entries.append((month, 0, known, added, removed))
+    _enter(spark, root, *entries)
+
+
 def restore_state(spark: SparkSession, root: str, month: str, schema: T.StructType) -> DataFrame:
     """The rows of ``month`` exactly as they were backed up."""
     return _state(spark, root, _up_to(spark, root, month), schema).select(schema.names)

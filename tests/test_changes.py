@@ -81,3 +81,20 @@ def test_changes_between_months_leave_out_rows_that_came_back(spark, scratch):
         found = changes_between(spark, scratch, earlier, later, schema)
         for change, expected in (("added", after - before), ("removed", before - after)):
             assert Counter(map(str, found.where(F.col("change") == change).drop("change").collect())) == expected, (earlier, later, change)
+
+
+def test_states_backed_up_at_once_are_stored_as_in_turn(spark, scratch):
+    for month, rows in STATES.items():
+        back_up_changes(spark.createDataFrame(rows, SCHEMA), f"{scratch}/turn", month)
+    periods = [
+        (1, "a", 1.0, 0, 2), (1, "a", 1.0, 3, 5), (2, None, float("nan"), 0, 1), (2, None, float("nan"), 3, 5),
+        (3, "", None, 0, 1), (3, "", None, 3, 5), (3, None, None, 1, 2), (4, "b", 0.5, 1, 2),
+    ]
+    once = f"{scratch}/once"
+    numbers(spark, 7).write.parquet(f"{once}/added/backup=2021-01.0")  # made up: left by a stopped run
+    back_up_changes(spark.createDataFrame(periods, f"{SCHEMA}, since int, until int"), once, *STATES)
+    assert backup_summary(spark, once).collect() == backup_summary(spark, f"{scratch}/turn").collect()
+    schema = spark.createDataFrame([], SCHEMA).schema
+    for month, rows in STATES.items():
+        assert Counter(map(str, restore_state(spark, once, month, schema).collect())) == Counter(map(str, spark.createDataFrame(rows, SCHEMA).collect()))
+    assert spark.read.parquet(f"{once}/added").count() == 8
