@@ -17,6 +17,7 @@ from portolan import schemas as S
 from portolan.operators import quality as Q
 from portolan.operators import star
 from portolan.operators.decoding import Lookups, validate_dictionaries
+from portolan.operators.ids import repeated_ids
 from portolan.plans.arrivals import STAGED_ARRIVALS_SQL, stage_arrivals
 from portolan.plans.cities import STAGED_CITIES_SQL, stage_cities
 from portolan.sources.files import load_parquet_into, write_parquet
@@ -75,13 +76,17 @@ def new_warehouse(spark: SparkSession, purpose: str = "warehouse") -> tuple[Ware
 def stage_to_lake(inputs: Inputs, lake: Lake, lookups: Lookups | None = None) -> DataFrame:
     """Clean both inputs and write them as Parquet, replacing earlier contents.
 
-    Ids are made unique before anything is written. Returns ``(dataset, row_count)`` read back from the written files.
+    Ids are unique when this returns. Arrivals hardly ever share one, so they are written first and
+    checked by the ids written; only if some clash are they written again with those replaced.
+    Returns ``(dataset, row_count)`` read back from the written files.
     """
     if lookups is None:
         _, lookups = validate_dictionaries(inputs.dictionaries)
-    spark = inputs.arrivals.sparkSession
+    spark, arrivals = inputs.arrivals.sparkSession, lake.path("staging_immigrations")
     with passing_data(spark):
-        write_parquet(stage_arrivals(inputs.arrivals, lookups, check_ids=True), lake.path("staging_immigrations"))
+        write_parquet(stage_arrivals(inputs.arrivals, lookups, check_ids=False), arrivals)
+        if not repeated_ids(spark.read.parquet(arrivals), STAGING_IDS["staging_immigrations"]).isEmpty():
+            write_parquet(stage_arrivals(inputs.arrivals, lookups, check_ids=True), arrivals)
         write_parquet(stage_cities(inputs.cities, check_ids=True), lake.path("staging_cities"))
     counts = Q.table_row_counts(
         {name: spark.read.parquet(lake.path(name)) for name in ("staging_immigrations", "staging_cities")}

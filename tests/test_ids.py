@@ -73,6 +73,13 @@ def test_forced_clashes_leave_unique_ids_in_staging_and_lake(spark, sf_small, sc
         assert repeated_ids(written, id_col).isEmpty() and not written.isEmpty()
 
 
+def test_arrivals_without_clashes_are_staged_without_a_copy(spark, sf_small, scratch, monkeypatch):
+    monkeypatch.setattr("portolan.plans.arrivals.ensure_unique_ids", lambda *_: pytest.fail("no id clashes"))
+    stage_to_lake(Inputs.from_folder(spark, sf_small), Lake(scratch))
+    written = spark.read.parquet(f"{scratch}/staging_immigrations")
+    assert written.count() == distinct_arrivals(read_arrivals(spark, sf_small)).count()
+
+
 def test_repeated_rows_are_refused(spark, sf_small):
     rows = distinct_arrivals(read_arrivals(spark, sf_small)).orderBy(*ARRIVAL_COLUMNS).limit(3)
     with pytest.raises(ids.DuplicateIdError):
