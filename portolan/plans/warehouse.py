@@ -9,6 +9,7 @@ any star table is replaced.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -113,8 +114,9 @@ def check_staging(warehouse: Warehouse) -> None:
 
 
 def _replace_all(warehouse: Warehouse, frames: dict[str, DataFrame]) -> DataFrame:
-    for name, frame in frames.items():
-        warehouse.replace(S.LAYOUTS[name], frame)
+    """Replace the tables side by side, so that small ones and last tasks leave no core idle."""
+    with ThreadPoolExecutor(len(frames)) as pool:
+        list(pool.map(lambda name: warehouse.replace(S.LAYOUTS[name], frames[name]), frames))
     return warehouse.row_counts(list(frames))
 
 
@@ -155,8 +157,7 @@ def checked_star(warehouse: Warehouse) -> DataFrame:
 
 def rebuild_star(warehouse: Warehouse) -> None:
     """Replace all eight star tables from the staging tables."""
-    build_fact_tables(warehouse)
-    build_dimension_tables(warehouse)
+    _replace_all(warehouse, _star_frames(warehouse))
 
 
 def refresh(inputs: Inputs, warehouse: Warehouse, lake: Lake) -> DataFrame:
