@@ -92,9 +92,11 @@ def unstaged_rows(rows: DataFrame, earlier: DataFrame) -> DataFrame:
 
     A row whose id belongs to a different row gets a new one from its fingerprint, with the same
     upper bits, which stand for its month. ``earlier`` holds the months of ``rows``, so ids are
-    unique over all months.
+    unique over all months. Repeats are found from the fingerprints alone; as they are few, the
+    rows themselves are then filtered without a shuffle.
     """
-    fresh = rows.join(earlier.select(*FINGERPRINT), FINGERPRINT, "left_anti")
+    repeats = materialize(rows.select(*FINGERPRINT).join(earlier.select(*FINGERPRINT), FINGERPRINT, "left_semi"))
+    fresh = rows.join(repeats, FINGERPRINT, "left_anti")
     ids = fresh.select(ID_COLUMN).unionByName(earlier.select(ID_COLUMN))
     taken = materialize(repeated_ids(ids, ID_COLUMN).select(ID_COLUMN, F.lit(True).alias("_taken")))
     if taken.isEmpty():

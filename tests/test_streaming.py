@@ -83,3 +83,11 @@ def test_repeated_row_with_unreadable_month_is_staged_once(spark, scratch):
     ST.stage_batch(spark, batch, 0, lookups, targets)
     ST.stage_batch(spark, batch, 1, lookups, targets)
     assert ST.staged_rows(spark, targets).count() == 1
+
+
+def test_new_rows_are_told_apart_without_shuffling_them(spark):
+    columns = "value string, _fp_a long, _fp_b long, immigrant_id long"
+    staged = spark.createDataFrame([("old", 1, 1, 1)], columns)
+    fresh = ST.unstaged_rows(spark.createDataFrame([("old", 1, 1, 1), ("new", 2, 2, 2)], columns), staged)
+    assert [r["value"] for r in fresh.collect()] == ["new"]
+    assert "SortMergeJoin" not in fresh._jdf.queryExecution().executedPlan().toString()
