@@ -4,13 +4,15 @@ A line is bad if it has too few or too many fields, or a value that doesn't fit
 type. Bad lines go to a reject table with their reason. If there are more than allowed, nothing
 is loaded. The files are parsed twice, so that no copy of the good lines is needed in between.
 
-Quoted fields may hold line breaks, so Spark reads each file in one task: deliver large loads
-as many files.
+Large files are shared out among tasks. Only a file in which a quoted field holds a line break is
+read by one task, as its records don't end where its lines do: deliver such text as many files.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from portolan.schemas import LAYOUTS, TableLayout
@@ -33,16 +35,36 @@ def _text_options(delimiter: str) -> dict[str, str]:
     }
 
 
+def files_to_read_whole(spark: SparkSession, path: str, delimiter: str = ",") -> list[str]:
+    """The files in which some record may not be exactly one line.
+
+    These have a quote that isn't closed on its line, a carriage return that doesn't end every line,
+    or a line of blanks, which counts as a record only where a file is read whole.
+    """
+    line, sep = F.col("value"), re.escape(delimiter)
+    unquoted = F.regexp_replace(F.replace(line, F.lit('""'), F.lit("")), f'(^|{sep})"[^"]*"(?={sep}|$)', "")
+    unclear = (line.contains('"') & unquoted.contains('"')) | (line.contains("\r") & line.rlike(r"(?s)\r.")) | line.rlike(r"^[\x00-\x20]+$")
+    files = spark.read.text(path, lineSep="\n").groupBy(F.col("_metadata.file_path").alias(FILE)).agg(
+        F.max(unclear).alias("unclear"), F.min(line.endswith("\r")).alias("all_returns"), F.max(line.endswith("\r")).alias("any_return")
+    )
+    return [r[FILE] for r in files.where("unclear or all_returns <> any_return").collect()]
+
+
 def _parsed(warehouse: Warehouse, layout: TableLayout, path: str, delimiter: str, header: bool) -> DataFrame:
     """All fields as text, and the whole line where their number is wrong."""
     fields = ", ".join(f"`{name}` string" for name in layout.names)
     # Every line is split in full: with columns left out, a missing field would go unnoticed.
     options = _text_options(delimiter) | {
-        "nullValue": NO_TEXT, "emptyValue": "", "header": str(header), "enforceSchema": "true", "multiLine": "true", "mode": "PERMISSIVE",
+        "nullValue": NO_TEXT, "emptyValue": "", "header": str(header), "enforceSchema": "true", "mode": "PERMISSIVE",
         "columnNameOfCorruptRecord": WHOLE_LINE, "columnPruning": "false",
     }
-    rows = warehouse.spark.read.schema(f"{fields}, {WHOLE_LINE} string").options(**options).csv(path)
-    return rows.withColumn(FILE, F.col("_metadata.file_path"))
+    reader = warehouse.spark.read.schema(f"{fields}, {WHOLE_LINE} string").options(**options)
+    by_line = reader.csv(path).withColumn(FILE, F.col("_metadata.file_path"))
+    whole = files_to_read_whole(warehouse.spark, path, delimiter)
+    if not whole:
+        return by_line
+    by_file = reader.option("multiLine", True).csv(path).withColumn(FILE, F.col("_metadata.file_path"))
+    return by_line.where(~F.col(FILE).isin(whole)).unionByName(by_file.where(F.col(FILE).isin(whole)))
 
 
 def _reason(layout: TableLayout) -> Column:

@@ -6,7 +6,7 @@ import pytest
 
 from portolan.plans.warehouse import new_warehouse
 from portolan.schemas import Column, TableLayout
-from portolan.sources.rejects import TooManyRejects, load_with_rejects, rejected_lines
+from portolan.sources.rejects import TooManyRejects, files_to_read_whole, load_with_rejects, rejected_lines
 
 LAYOUT = TableLayout("visits", (Column("id", "bigint"), Column("note", "string"), Column("day", "date"), Column("score", "double")))
 #: Made up: good lines with quotes, line breaks and blanks, then one of each fault.
@@ -39,3 +39,30 @@ def test_too_many_bad_lines_load_nothing(visits, scratch):
     with pytest.raises(TooManyRejects):
         load_with_rejects(warehouse, "visits", path, scratch, allowed=len(BAD) - 1)
     assert warehouse.table("visits").isEmpty() and rejected_lines(warehouse, scratch).count() == len(BAD)
+
+
+def test_a_large_file_is_shared_out_among_tasks(spark, scratch, tmp_path):
+    # Made up: quotes, but no line breaks within them.
+    lines = [f'{i},"a ""{i}"", c",2020-01-01,{"n/a" if i % 10 == 0 else i}' for i in range(1000)]
+    (tmp_path / "large.csv").write_text("\n".join(["id,note,day,score", *lines]) + "\n")
+    warehouse, _ = new_warehouse(spark)
+    warehouse.recreate(LAYOUT)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8k")
+    try:
+        load_with_rejects(warehouse, "visits", str(tmp_path), scratch)
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    loaded = warehouse.table("visits")
+    assert {r["id"]: r["note"] for r in loaded.collect()} == {i: f'a "{i}", c' for i in range(1000) if i % 10}
+    assert loaded.count() == 900 and rejected_lines(warehouse, scratch).count() == 100
+    assert loaded.select("_metadata.file_path").distinct().count() >= 4
+
+
+@pytest.mark.parametrize("text, whole", [
+    ('1,"a ""b"", c",""\n2,"""x""",y\n', False), ("1,a\r\n2,b\r\n", False), ('1,"a\nb"\n', True), ('1,x"y,"a\nb"\n', True),
+    ("1,a\rb\n", True), ("1,a\r\n2,b\n", True), ("1,a\n  \n", True),
+])
+def test_files_whose_records_may_span_lines_are_found(spark, tmp_path, text, whole):
+    # Made-up text with every kind of line end.
+    (tmp_path / "part.csv").write_bytes(text.encode())
+    assert bool(files_to_read_whole(spark, str(tmp_path))) == whole
