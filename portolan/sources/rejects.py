Let a further load take over the bad lines an earlier one found

Symptom: load_arrivals_with_rejects loads the same text with two limits, and each load searched all of it for bad lines.
Evidence: On 3.2 million lines the second search split and converted every field again: 38 CPU seconds, after 7 more to look for records that span lines.
Fix: load_with_rejects can be given the rejects of an earlier load of the same text. It copies them and parses the text only if good lines are to be loaded.
Effect: at 1 GB of input CPU 1905 -> 1243 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 22.37 -> 13.92 GB, longest task 30 -> 27 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 8238 -> 6138 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 135.50 -> 84.30 GB, longest task 33 -> 28 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 1601 -> 1354 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 22.37 -> 13.91 GB, longest task 27 -> 28 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -3,6 +3,7 @@
 A line is bad if it has too few or too many fields, or a value that doesn't fit its column's
 type. Bad lines go to a reject table with their reason. If there are more than allowed, nothing
 is loaded. The files are parsed twice, so that no copy of the good lines is needed in between.
+A further load of the same files, with another limit say, can take over the bad lines found before.
 
 Large files are shared out among tasks. Only a file in which a quoted field holds a line break is
 read by one task, as its records don't end where its lines do: deliver such text as many files.
@@ -82,18 +83,30 @@ def rejected_lines(warehouse: Warehouse, rejects: str) -> DataFrame:
     return warehouse.spark.read.schema("file string, line string, reason string").parquet(rejects)
 
 
+def _with_reasons(warehouse: Warehouse, layout: TableLayout, path: str, delimiter: str, header: bool) -> DataFrame:
+    return _parsed(warehouse, layout, path, delimiter, header).withColumn("reason", _reason(layout))
+
+
 def load_with_rejects(warehouse: Warehouse, table: str, path: str, rejects: str, delimiter: str = ",",
-                      header: bool = True, allowed: int | None = None) -> None:
+                      header: bool = True, allowed: int | None = None, known: str | None = None) -> None:
     """Append the good lines of the text at ``path`` to ``table``, by column position.
 
     Bad lines replace what the folder ``rejects`` held, with their text and reason. If there are more than
     ``allowed`` (None: any number), the table stays as it is and ``TooManyRejects`` is raised.
+
+    ``known`` is another folder, with the rejects of an earlier load of the same text into the same columns.
+    They are copied from there, so the text is parsed only if its good lines are loaded.
     """
     layout = LAYOUTS.get(table) or warehouse._layout_of(table)
-    lines = _parsed(warehouse, layout, path, delimiter, header).withColumn("reason", _reason(layout))
-    text = F.coalesce(WHOLE_LINE, F.to_csv(F.struct(*[f"`{name}`" for name in layout.names]), _text_options(delimiter)))
-    bad = lines.where("reason is not null").select(F.col(FILE).alias("file"), text.alias("line"), "reason")
+    if known is None:
+        lines = _with_reasons(warehouse, layout, path, delimiter, header)
+        text = F.coalesce(WHOLE_LINE, F.to_csv(F.struct(*[f"`{name}`" for name in layout.names]), _text_options(delimiter)))
+        bad = lines.where("reason is not null").select(F.col(FILE).alias("file"), text.alias("line"), "reason")
+    else:
+        bad = rejected_lines(warehouse, known)
     bad.write.mode("overwrite").parquet(rejects)
     if allowed is not None and (found := rejected_lines(warehouse, rejects).count()) > allowed:
         raise TooManyRejects(f"{found} bad lines in {path}, {allowed} allowed")
+    if known is not None:
+        lines = _with_reasons(warehouse, layout, path, delimiter, header)
     warehouse.append(table, lines.where("reason is null").select(*[f"`{name}`" for name in layout.names]))

@@ -6,6 +6,7 @@ import pytest
 
 from portolan.plans.warehouse import new_warehouse
 from portolan.schemas import Column, TableLayout
+from portolan.sources import rejects
 from portolan.sources.rejects import TooManyRejects, files_to_read_whole, load_with_rejects, rejected_lines
 
 LAYOUT = TableLayout("visits", (Column("id", "bigint"), Column("note", "string"), Column("day", "date"), Column("score", "double")))
@@ -41,6 +42,23 @@ def test_too_many_bad_lines_load_nothing(visits, scratch):
     assert warehouse.table("visits").isEmpty() and rejected_lines(warehouse, scratch).count() == len(BAD)
 
 
+@pytest.mark.parametrize("allowed", [len(BAD) - 1, len(BAD)])
+def test_a_further_load_takes_over_known_rejects_without_searching_the_text(visits, scratch, monkeypatch, allowed):
+    warehouse, path = visits
+    load_with_rejects(warehouse, "visits", path, f"{scratch}/first")
+    first = sorted(map(str, warehouse.table("visits").collect()))
+    warehouse.recreate(LAYOUT)
+    parsed = []
+    monkeypatch.setattr(rejects, "_parsed", lambda *a, f=rejects._parsed: parsed.append(a) or f(*a))
+    try:
+        load_with_rejects(warehouse, "visits", path, f"{scratch}/second", allowed=allowed, known=f"{scratch}/first")
+    except TooManyRejects:
+        assert not parsed
+    assert sorted(map(str, warehouse.table("visits").collect())) == (first if allowed == len(BAD) else [])
+    for folder in ("first", "second"):
+        assert {r["line"]: r["reason"] for r in rejected_lines(warehouse, f"{scratch}/{folder}").collect()} == BAD
+
+
 def test_a_large_file_is_shared_out_among_tasks(spark, scratch, tmp_path):
     # Made up: quotes, but no line breaks within them.
     lines = [f'{i},"a ""{i}"", c",2020-01-01,{"n/a" if i % 10 == 0 else i}' for i in range(1000)]
